@@ -202,3 +202,324 @@ SELECT visit_date, ch, CAST(count(*) AS BIGINT) AS active_devices,
        CAST(count_if(is_new IS DISTINCT FROM '1') AS BIGINT) AS returning_devices
 FROM firsts GROUP BY visit_date, ch
 """)
+
+
+# Change envelopes of one landed change log, each message once; images are
+# JSON objects (null when absent or not an object).
+def _changes(log: str, name: str = "cdc") -> str:
+    return f"""
+{name}_msg AS (SELECT DISTINCT seq, arrival, value FROM {log}),
+{name} AS (
+  SELECT seq, CAST(arrival AS TIMESTAMP) AS arrival, value, j->'source'->>'db' AS db, j->'source'->>'table' AS tbl,
+         j->>'op' AS op,
+         CASE WHEN json_type(j->'before') = 'OBJECT' THEN j->'before' END AS bf,
+         CASE WHEN json_type(j->'after') = 'OBJECT' THEN j->'after' END AS af,
+         CASE WHEN json_type(j->'ts_ms') IN ('UBIGINT', 'BIGINT') THEN CAST(j->>'ts_ms' AS BIGINT) END AS ts_ms
+  FROM (SELECT *, TRY_CAST(value AS JSON) AS j FROM {name}_msg) WHERE json_type(j) = 'OBJECT'
+)"""
+
+
+def _latest(name: str, table: str, key: str = "id", src: str = "cdc") -> str:
+    """Latest version per key of one shop table: the last change by seq; a delete removes it."""
+    return f"""
+{name} AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY seq DESC) AS rn FROM (
+      SELECT *, CASE WHEN op = 'd' THEN bf->>'{key}' ELSE af->>'{key}' END AS k FROM {src}
+      WHERE db = 'shop' AND tbl = '{table}' AND op IN ('r', 'c', 'u', 'd')
+        AND COALESCE(len(json_keys(CASE WHEN op = 'd' THEN bf ELSE af END)) > 0, false))
+    WHERE k IS NOT NULL)
+  WHERE rn = 1 AND op <> 'd'
+)"""
+
+
+# Current dimension source rows, merged cell by cell after the last delete.
+_MERGED_DIMS = _changes("dim_change_log", "dcdc") + """,
+drows AS (
+  SELECT seq, tbl, op, CASE WHEN op = 'd' THEN bf ELSE af END AS img,
+         CASE WHEN tbl = 'base_dic' THEN (CASE WHEN op = 'd' THEN bf ELSE af END)->>'dic_code'
+              ELSE (CASE WHEN op = 'd' THEN bf ELSE af END)->>'id' END AS row_key
+  FROM dcdc WHERE op IN ('r', 'c', 'u', 'd') AND tbl IS NOT NULL
+),
+dkeys AS (
+  SELECT tbl, row_key, max(seq) FILTER (WHERE op = 'd') AS last_d, max(seq) FILTER (WHERE op <> 'd') AS last_c
+  FROM drows WHERE row_key IS NOT NULL GROUP BY tbl, row_key
+),
+dcells AS (
+  SELECT r.tbl, r.row_key, k.key AS field, arg_max(r.img->>k.key, r.seq) AS value
+  FROM drows r, LATERAL (SELECT unnest(json_keys(r.img)) AS key) k
+  WHERE r.op <> 'd' AND r.row_key IS NOT NULL AND (r.img->>k.key) IS NOT NULL AND (r.img->>k.key) <> ''
+    AND r.seq > COALESCE((SELECT last_d FROM dkeys x WHERE x.tbl = r.tbl AND x.row_key = r.row_key), -1)
+  GROUP BY ALL
+),
+merged AS (
+  SELECT k.tbl AS source_table, k.row_key,
+         COALESCE(map_from_entries(list({'key': c.field, 'value': c.value}) FILTER (WHERE c.field IS NOT NULL)),
+                  MAP {}::MAP(VARCHAR, VARCHAR)) AS cells
+  FROM dkeys k LEFT JOIN dcells c ON c.tbl = k.tbl AND c.row_key = k.row_key
+  WHERE k.last_c IS NOT NULL AND (k.last_d IS NULL OR k.last_c > k.last_d)
+  GROUP BY k.tbl, k.row_key
+),
+dic AS (SELECT row_key AS dic_code, cells['dic_name'] AS dic_name FROM merged WHERE source_table = 'base_dic')"""
+
+MERGE_DIM_CHANGES = "WITH " + _MERGED_DIMS + "\nSELECT source_table, row_key, cells FROM merged"
+
+_RULES = _changes("rule_change_log", "rcdc") + """,
+rimg AS (SELECT seq, tbl, op, ts_ms, CASE WHEN op = 'd' THEN bf ELSE af END AS img FROM rcdc),
+dim_rules AS (
+  SELECT img->>'source_table' AS source_table, img->>'sink_table' AS sink_table,
+         img->>'sink_family' AS sink_family, img->>'sink_columns' AS sink_columns,
+         img->>'sink_row_key' AS sink_row_key
+  FROM (SELECT *, row_number() OVER (PARTITION BY img->>'source_table' ORDER BY seq DESC) AS rn
+        FROM rimg WHERE tbl = 'table_process_dim' AND img->>'source_table' IS NOT NULL)
+  WHERE rn = 1 AND op <> 'd'
+),
+fact_rule_changes AS (
+  SELECT seq, op, ts_ms AS rule_ts, img->>'source_table' AS source_table,
+         CASE img->>'source_type' WHEN 'insert' THEN 'c' WHEN 'update' THEN 'u' WHEN 'delete' THEN 'd'
+              ELSE img->>'source_type' END AS source_type,
+         img->>'sink_table' AS sink_table, img->>'sink_columns' AS sink_columns
+  FROM rimg WHERE tbl = 'table_process_dwd' AND img->>'source_table' IS NOT NULL
+),
+fact_rules AS (
+  SELECT source_table, source_type, sink_table, sink_columns FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_table, source_type ORDER BY seq DESC) AS rn
+    FROM fact_rule_changes) WHERE rn = 1 AND op <> 'd'
+)"""
+
+CURRENT_DIM_RULES = "WITH " + _RULES + "\nSELECT * FROM dim_rules"
+CURRENT_FACT_RULES = "WITH " + _RULES + "\nSELECT * FROM fact_rules"
+
+DIM_TABLES_FROM_CHANGES = "WITH " + _RULES + "," + _changes("dim_change_log", "dcdc") + "," + _changes(
+    "change_log", "bcdc") + """,
+both_logs AS (SELECT 0 AS log, * FROM dcdc UNION ALL SELECT 1 AS log, * FROM bcdc),
+routed AS (
+  SELECT c.log, c.seq, c.op, r.sink_table, (CASE WHEN c.op = 'd' THEN c.bf ELSE c.af END) AS img,
+         (CASE WHEN c.op = 'd' THEN c.bf ELSE c.af END)->>r.sink_row_key AS row_key, r.sink_columns
+  FROM both_logs c JOIN dim_rules r ON c.tbl = r.source_table
+  WHERE c.db = 'shop' AND c.op IN ('r', 'c', 'u', 'd')
+    AND COALESCE(len(json_keys(CASE WHEN c.op = 'd' THEN c.bf ELSE c.af END)) > 0, false)
+),
+keys AS (
+  SELECT sink_table, row_key, max((log, seq)) FILTER (WHERE op = 'd') AS last_d,
+         max((log, seq)) FILTER (WHERE op <> 'd') AS last_c
+  FROM routed WHERE row_key IS NOT NULL GROUP BY ALL
+),
+cells AS (
+  SELECT r.sink_table, r.row_key, k.key AS field, arg_max(r.img->>k.key, (r.log, r.seq)) AS value
+  FROM routed r, LATERAL (SELECT unnest(json_keys(r.img)) AS key) k, keys x
+  WHERE x.sink_table = r.sink_table AND x.row_key = r.row_key
+    AND r.op <> 'd' AND list_contains(string_split(r.sink_columns, ','), k.key)
+    AND (r.img->>k.key) IS NOT NULL AND (r.img->>k.key) <> ''
+    AND (x.last_d IS NULL OR (r.log, r.seq) > x.last_d)
+  GROUP BY ALL
+)
+SELECT k.sink_table, k.row_key,
+       COALESCE(map_from_entries(list({'key': c.field, 'value': c.value}) FILTER (WHERE c.field IS NOT NULL)),
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS cells
+FROM keys k LEFT JOIN cells c ON c.sink_table = k.sink_table AND c.row_key = k.row_key
+WHERE k.last_c IS NOT NULL AND (k.last_d IS NULL OR k.last_c > k.last_d)
+GROUP BY k.sink_table, k.row_key
+"""
+
+_ORDER_DETAIL = _changes("change_log") + "," + _latest("od", "order_detail") + "," + _latest(
+    "oi", "order_info") + "," + _latest("oda", "order_detail_activity", "order_detail_id") + "," + _latest(
+    "odc", "order_detail_coupon", "order_detail_id") + """,
+detail AS (
+  SELECT od.k AS id, od.af->>'order_id' AS order_id, oi.af->>'user_id' AS user_id, od.af->>'sku_id' AS sku_id,
+         od.af->>'sku_name' AS sku_name, oi.af->>'province_id' AS province_id,
+         oda.af->>'activity_id' AS activity_id, oda.af->>'activity_rule_id' AS activity_rule_id,
+         odc.af->>'coupon_id' AS coupon_id,
+         CAST(epoch_ms(TRY_CAST(od.af->>'create_time' AS BIGINT)) AS DATE) AS date_id,
+         epoch_ms(TRY_CAST(od.af->>'create_time' AS BIGINT)) AS create_time,
+         TRY_CAST(od.af->>'sku_num' AS INTEGER) AS sku_num,
+         CAST(TRY_CAST(od.af->>'sku_num' AS DECIMAL(16, 2)) * TRY_CAST(od.af->>'order_price' AS DECIMAL(16, 2))
+              AS DECIMAL(33, 4)) AS split_original_amount,
+         TRY_CAST(od.af->>'split_activity_amount' AS DECIMAL(16, 2)) AS split_activity_amount,
+         TRY_CAST(od.af->>'split_coupon_amount' AS DECIMAL(16, 2)) AS split_coupon_amount,
+         TRY_CAST(od.af->>'split_total_amount' AS DECIMAL(16, 2)) AS split_total_amount,
+         od.ts_ms, od.arrival
+  FROM od JOIN oi ON od.af->>'order_id' = oi.k
+  LEFT JOIN oda ON oda.k = od.k LEFT JOIN odc ON odc.k = od.k
+)"""
+
+_DETAIL_COLUMNS = """id, order_id, user_id, sku_id, sku_name, province_id, activity_id, activity_rule_id, coupon_id,
+       date_id, create_time, sku_num, split_original_amount, split_activity_amount, split_coupon_amount,
+       split_total_amount, ts_ms"""
+
+ORDER_DETAIL_FACTS = "WITH " + _ORDER_DETAIL + "\nSELECT " + _DETAIL_COLUMNS + " FROM detail"
+
+CART_ADD_FACTS = "WITH " + _changes("change_log") + """
+SELECT seq, af->>'id' AS id, af->>'user_id' AS user_id, af->>'sku_id' AS sku_id, sku_num, ts_ms AS ts FROM (
+  SELECT *, CASE WHEN op = 'c' THEN TRY_CAST(af->>'sku_num' AS INTEGER)
+                 ELSE TRY_CAST(af->>'sku_num' AS INTEGER) - TRY_CAST(bf->>'sku_num' AS INTEGER) END AS sku_num
+  FROM cdc WHERE db = 'shop' AND tbl = 'cart_info' AND op IN ('c', 'u') AND COALESCE(len(json_keys(af)) > 0, false))
+WHERE sku_num > 0
+"""
+
+_TRANSITIONS = """
+SELECT * FROM cdc WHERE db = 'shop' AND tbl = '{table}' AND op = 'u' AND COALESCE(len(json_keys(af)) > 0, false)
+  AND bf->>'{col}' IS NOT NULL AND af->>'{col}' IS NOT NULL AND bf->>'{col}' <> af->>'{col}' {extra}
+"""
+
+STATUS_TRANSITIONS = "WITH " + _changes("change_log") + ", t AS (" + _TRANSITIONS.format(
+    table="order_info", col="order_status", extra="") + """)
+SELECT seq, af->>'id' AS order_id, bf->>'order_status' AS from_status, af->>'order_status' AS to_status,
+       epoch_ms(TRY_CAST(af->>'operate_time' AS BIGINT)) AS operate_time, ts_ms FROM t
+"""
+
+USER_MEASUREMENTS = "WITH " + _changes("change_log") + """
+SELECT seq, af->>'uid' AS uid, af->>'height' AS height, af->>'unit_height' AS unit_height, af->>'weight' AS weight,
+       af->>'unit_weight' AS unit_weight, TRY_CAST(af->>'create_ts' AS BIGINT) AS create_ts, ts_ms
+FROM cdc WHERE db = 'shop' AND tbl = 'user_info_sup_msg' AND op IN ('r', 'c') AND af->>'uid' IS NOT NULL
+"""
+
+COMMENT_FACTS = "WITH " + _MERGED_DIMS + "," + _changes("change_log") + """
+SELECT af->>'id' AS id, af->>'user_id' AS user_id, af->>'sku_id' AS sku_id, af->>'appraise' AS appraise,
+       dic.dic_name AS appraise_name, af->>'comment_txt' AS comment_txt, ts_ms
+FROM cdc JOIN dic ON dic.dic_code = af->>'appraise'
+WHERE db = 'shop' AND tbl = 'comment_info' AND op = 'c' AND COALESCE(len(json_keys(af)) > 0, false)
+"""
+
+ORDER_CANCEL_FACTS = "WITH " + _ORDER_DETAIL + ", t AS (" + _TRANSITIONS.format(
+    table="order_info", col="order_status", extra="AND af->>'order_status' = '1003'") + """)
+SELECT d.id, d.order_id, d.user_id, d.sku_id, d.sku_name, d.province_id, d.activity_id, d.activity_rule_id,
+       d.coupon_id, CAST(epoch_ms(TRY_CAST(t.af->>'operate_time' AS BIGINT)) AS DATE) AS date_id,
+       epoch_ms(TRY_CAST(t.af->>'operate_time' AS BIGINT)) AS cancel_time, d.sku_num, d.split_original_amount,
+       d.split_activity_amount, d.split_coupon_amount, d.split_total_amount, t.ts_ms AS ts
+FROM detail d JOIN t ON d.order_id = t.af->>'id' WHERE abs(d.ts_ms - t.ts_ms) <= 1805000
+"""
+
+_PAYMENTS = "WITH " + _ORDER_DETAIL + "," + _MERGED_DIMS + ", t AS (" + _TRANSITIONS.format(
+    table="payment_info", col="payment_status", extra="AND af->>'payment_status' = '1602'") + """)
+SELECT d.id AS order_detail_id, d.order_id, d.user_id, d.sku_id, d.sku_name, d.province_id, d.activity_id,
+       d.activity_rule_id, d.coupon_id, t.af->>'payment_type' AS payment_type_code, dic.dic_name AS payment_type_name,
+       epoch_ms(TRY_CAST(t.af->>'callback_time' AS BIGINT)) AS callback_time, d.sku_num, d.split_original_amount,
+       d.split_activity_amount, d.split_coupon_amount, d.split_total_amount AS split_payment_amount, t.ts_ms
+FROM t JOIN detail d ON d.order_id = t.af->>'order_id' JOIN dic ON dic.dic_code = t.af->>'payment_type'
+"""
+
+PAYMENT_SUCCESS_FACTS = _PAYMENTS
+PAYMENT_WITHIN_WINDOW = _PAYMENTS + "WHERE d.ts_ms BETWEEN t.ts_ms - 1800000 AND t.ts_ms + 5000\n"
+
+_REFUNDS = _ORDER_DETAIL + "," + _MERGED_DIMS + "," + _latest("ori", "order_refund_info") + """,
+refunds AS (
+  SELECT r.k AS id, r.af->>'user_id' AS user_id, r.af->>'order_id' AS order_id, r.af->>'sku_id' AS sku_id,
+         oi.af->>'province_id' AS province_id,
+         CAST(epoch_ms(TRY_CAST(r.af->>'create_time' AS BIGINT)) AS DATE) AS date_id,
+         epoch_ms(TRY_CAST(r.af->>'create_time' AS BIGINT)) AS create_time,
+         r.af->>'refund_type' AS refund_type_code, t1.dic_name AS refund_type_name,
+         r.af->>'refund_reason_type' AS refund_reason_type_code, t2.dic_name AS refund_reason_type_name,
+         r.af->>'refund_reason_txt' AS refund_reason_txt, TRY_CAST(r.af->>'refund_num' AS INTEGER) AS refund_num,
+         TRY_CAST(r.af->>'refund_amount' AS DECIMAL(16, 2)) AS refund_amount, r.ts_ms
+  FROM ori r JOIN oi ON oi.k = r.af->>'order_id'
+  JOIN dic t1 ON t1.dic_code = r.af->>'refund_type' JOIN dic t2 ON t2.dic_code = r.af->>'refund_reason_type'
+)"""
+
+ORDER_REFUND_FACTS = "WITH " + _REFUNDS + "\nSELECT * FROM refunds"
+
+PROVINCE_ORDER_WINDOW = "WITH " + _ORDER_DETAIL + "," + _MERGED_DIMS + """
+SELECT strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(w + 10000), '%Y-%m-%d %H:%M:%S') AS edt,
+       CAST(epoch_ms(w) AS DATE) AS cur_date, a.province_id, m.cells['name'] AS province_name, order_count,
+       order_amount
+FROM (SELECT ts_ms - (ts_ms % 10000) AS w, province_id, CAST(count(DISTINCT order_id) AS BIGINT) AS order_count,
+             CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(38, 2)) AS order_amount
+      FROM detail GROUP BY ALL) a
+LEFT JOIN merged m ON m.source_table = 'base_province' AND m.row_key = a.province_id
+"""
+
+_SKU_NAMES = """,
+dim AS (SELECT source_table AS t, row_key AS id, cells FROM merged),
+sku_names AS (
+  SELECT s.id AS sku_id, s.cells['sku_name'] AS sku_name, s.cells['spu_id'] AS spu_id, s.cells['tm_id'] AS tm_id,
+         s.cells['category3_id'] AS category3_id, p.cells['spu_name'] AS spu_name, tm.cells['tm_name'] AS tm_name,
+         c3.cells['name'] AS category3_name, c3.cells['category2_id'] AS category2_id,
+         c2.cells['name'] AS category2_name, c2.cells['category1_id'] AS category1_id,
+         c1.cells['name'] AS category1_name
+  FROM (SELECT * FROM dim WHERE t = 'sku_info') s
+  LEFT JOIN (SELECT * FROM dim WHERE t = 'spu_info') p ON p.id = s.cells['spu_id']
+  LEFT JOIN (SELECT * FROM dim WHERE t = 'base_trademark') tm ON tm.id = s.cells['tm_id']
+  LEFT JOIN (SELECT * FROM dim WHERE t = 'base_category3') c3 ON c3.id = s.cells['category3_id']
+  LEFT JOIN (SELECT * FROM dim WHERE t = 'base_category2') c2 ON c2.id = c3.cells['category2_id']
+  LEFT JOIN (SELECT * FROM dim WHERE t = 'base_category1') c1 ON c1.id = c2.cells['category1_id']
+)"""
+
+SKU_ORDER_WINDOW = "WITH " + _ORDER_DETAIL + "," + _MERGED_DIMS + _SKU_NAMES + """
+SELECT strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(w + 10000), '%Y-%m-%d %H:%M:%S') AS edt,
+       CAST(epoch_ms(w) AS DATE) AS cur_date, n.tm_id AS trademark_id, n.tm_name AS trademark_name,
+       n.category1_id, n.category1_name, n.category2_id, n.category2_name, n.category3_id, n.category3_name,
+       a.sku_id, n.sku_name, n.spu_id, n.spu_name, original_amount, activity_reduce_amount, coupon_reduce_amount,
+       order_amount
+FROM (SELECT ts_ms - (ts_ms % 10000) AS w, sku_id,
+             CAST(COALESCE(sum(split_original_amount), 0) AS DECIMAL(38, 4)) AS original_amount,
+             CAST(COALESCE(sum(split_activity_amount), 0) AS DECIMAL(38, 2)) AS activity_reduce_amount,
+             CAST(COALESCE(sum(split_coupon_amount), 0) AS DECIMAL(38, 2)) AS coupon_reduce_amount,
+             CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(38, 2)) AS order_amount
+      FROM detail GROUP BY ALL) a
+LEFT JOIN sku_names n ON n.sku_id = a.sku_id
+"""
+
+SKU_ORDER_ARRIVAL_WINDOW = "WITH " + _ORDER_DETAIL + """
+SELECT strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(w + 10000), '%Y-%m-%d %H:%M:%S') AS edt,
+       sku_id, CAST(count(*) AS BIGINT) AS line_count,
+       CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(38, 2)) AS order_amount
+FROM (SELECT *, epoch_ms(arrival) - (epoch_ms(arrival) % 10000) AS w FROM detail) GROUP BY w, sku_id
+"""
+
+CATEGORY_HIERARCHY = "WITH " + _MERGED_DIMS + """
+SELECT CAST(c3.row_key AS BIGINT) AS id, c3.cells['name'] AS b3name, CAST(c2.row_key AS BIGINT) AS category2_id,
+       c2.cells['name'] AS b2name, CAST(c1.row_key AS BIGINT) AS category1_id, c1.cells['name'] AS b1name
+FROM merged c3 JOIN merged c2 ON c2.source_table = 'base_category2' AND c2.row_key = c3.cells['category2_id']
+JOIN merged c1 ON c1.source_table = 'base_category1' AND c1.row_key = c2.cells['category1_id']
+WHERE c3.source_table = 'base_category3'
+"""
+
+RETRACTED_ORDER_LINE_CHANGES = "WITH " + _changes("change_log") + """,
+v AS (
+  SELECT seq, af->>'id' AS id, af->>'sku_id' AS sku_id, TRY_CAST(af->>'split_total_amount' AS DECIMAL(16, 2)) AS amt,
+         ts_ms, lag(af->>'sku_id') OVER w AS p_sku, lag(TRY_CAST(af->>'split_total_amount' AS DECIMAL(16, 2))) OVER w AS p_amt,
+         lag(ts_ms) OVER w AS p_ts, lag(seq) OVER w AS p_seq
+  FROM cdc WHERE db = 'shop' AND tbl = 'order_detail' AND op IN ('r', 'c', 'u')
+    AND COALESCE(len(json_keys(af)) > 0, false) AND af->>'id' IS NOT NULL
+  WINDOW w AS (PARTITION BY af->>'id' ORDER BY seq)
+)
+SELECT seq, id, sku_id, 1 AS sign, CAST(COALESCE(amt, 0) AS DECIMAL(17, 2)) AS amount, ts_ms FROM v
+UNION ALL
+SELECT seq, id, p_sku, -1, CAST(-COALESCE(p_amt, 0) AS DECIMAL(17, 2)), p_ts FROM v WHERE p_seq IS NOT NULL
+"""
+
+ORDER_TO_PAYMENT_LATENCY = "WITH " + _changes("change_log") + "," + _latest("oi", "order_info") + ", t AS (" + \
+    _TRANSITIONS.format(table="payment_info", col="payment_status", extra="AND af->>'payment_status' = '1602'") + """),
+first_pay AS (
+  SELECT af->>'order_id' AS order_id,
+         arg_min(af->>'payment_type', (TRY_CAST(af->>'callback_time' AS BIGINT), seq)) AS payment_type,
+         min(TRY_CAST(af->>'callback_time' AS BIGINT)) AS paid
+  FROM t WHERE TRY_CAST(af->>'callback_time' AS BIGINT) IS NOT NULL GROUP BY 1
+)
+SELECT p.order_id, oi.af->>'user_id' AS user_id, p.payment_type,
+       epoch_ms(TRY_CAST(oi.af->>'create_time' AS BIGINT)) AS created_at, epoch_ms(p.paid) AS paid_at,
+       p.paid - TRY_CAST(oi.af->>'create_time' AS BIGINT) AS latency_ms
+FROM first_pay p JOIN oi ON oi.k = p.order_id
+"""
+
+COMMENT_RATING_BY_SKU = "WITH " + _MERGED_DIMS + "," + _changes("change_log") + """,
+c AS (SELECT af->>'sku_id' AS sku_id, af->>'appraise' AS appraise FROM cdc JOIN dic ON dic.dic_code = af->>'appraise'
+      WHERE db = 'shop' AND tbl = 'comment_info' AND op = 'c' AND COALESCE(len(json_keys(af)) > 0, false))
+SELECT sku_id, CAST(count(*) AS BIGINT) AS comment_ct, CAST(count_if(appraise = '1201') AS BIGINT) AS good_ct,
+       CAST(count_if(appraise = '1202') AS BIGINT) AS fair_ct, CAST(count_if(appraise = '1203') AS BIGINT) AS poor_ct,
+       CAST(count_if(appraise = '1204') AS BIGINT) AS auto_ct,
+       CAST(count_if(appraise = '1201') AS DOUBLE) / count(*) AS good_share
+FROM c GROUP BY sku_id
+"""
+
+PROVINCE_DAILY_NET_SALES = "WITH " + _REFUNDS + """,
+a AS (
+  SELECT date_id, province_id, CAST(COALESCE(sum(o), 0) AS DECIMAL(38, 2)) AS order_amount,
+         CAST(COALESCE(sum(r), 0) AS DECIMAL(38, 2)) AS refund_amount FROM (
+    SELECT date_id, province_id, split_total_amount AS o, NULL AS r FROM detail
+    UNION ALL SELECT date_id, province_id, NULL, refund_amount FROM refunds) GROUP BY ALL
+)
+SELECT a.date_id, a.province_id, m.cells['name'] AS province_name, order_amount, refund_amount,
+       CAST(order_amount - refund_amount AS DECIMAL(38, 2)) AS net_amount
+FROM a LEFT JOIN merged m ON m.source_table = 'base_province' AND m.row_key = a.province_id
+"""

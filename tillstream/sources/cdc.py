@@ -96,28 +96,34 @@ def status_transition(cdc: DataFrame, table: str, column: str, to: str | None =
     return table_changes(cdc, table, db, ops=("u",)).where(cond)
 
 
-def latest_rows(changes: DataFrame, key: str, columns: Iterable[str]) -> DataFrame:
+def latest_rows(changes: DataFrame, key: str | Iterable[str], columns: Iterable[str]) -> DataFrame:
     """Current version of each key of one table's changes.
 
-    Per key the last change by ``seq`` wins: the after image of ``r``/``c``/``u``
-    or a delete (keyed by its before image), which removes the key.  One hash
-    aggregate with a partial step, so a hot key never lands whole in one task.
-    ``columns`` are image fields lifted as text; the winner's ``seq``, ``ts_ms``
-    and ``arrival`` come along.
+    Per key (one image field, or several) the last change by ``seq`` wins: the
+    after image of ``r``/``c``/``u`` or a delete (keyed by its before image),
+    which removes the key.  One hash aggregate with a partial step, so a hot
+    key never lands whole in one task.  ``columns`` are image fields lifted as
+    text; the winner's ``seq``, ``ts_ms`` and ``arrival`` come along.
     """
-    columns = [c for c in columns if c != key]
-    k = F.when(F.col("op") == "d", F.col("before")[key]).otherwise(F.col("after")[key])
+    keys = [key] if isinstance(key, str) else list(key)
+    columns = [c for c in columns if c not in keys]
+    img = image()
+    key_cols = [img[k].alias(k) for k in keys]
     payload = [F.col("op")] + [F.col("after")[c].alias(c) for c in columns]
     payload += [F.col("seq"), F.col("ts_ms"), F.col("arrival")]
+    has_key = None
+    for k in keys:
+        c = img[k].isNotNull()
+        has_key = c if has_key is None else has_key & c
     last = (
-        changes.where(k.isNotNull())
-        .select(k.alias("_key"), F.struct(*payload).alias("v"), F.col("seq").alias("_ord"))
-        .groupBy("_key")
+        changes.where(has_key)
+        .select(*key_cols, F.struct(*payload).alias("v"), F.col("seq").alias("_ord"))
+        .groupBy(*keys)
         .agg(F.max_by("v", "_ord").alias("v"))
         .where(F.col("v.op") != "d")
     )
     return last.select(
-        F.col("_key").alias(key),
+        *keys,
         *[F.col(f"v.{c}").alias(c) for c in columns],
         F.col("v.seq").alias("seq"),
         F.col("v.ts_ms").alias("ts_ms"),
