@@ -523,3 +523,110 @@ SELECT a.date_id, a.province_id, m.cells['name'] AS province_name, order_amount,
        CAST(order_amount - refund_amount AS DECIMAL(38, 2)) AS net_amount
 FROM a LEFT JOIN merged m ON m.source_table = 'base_province' AND m.row_key = a.province_id
 """
+
+_AGE = """
+  CAST(year(DATE '2026-03-23') - year({b}) - CASE WHEN strftime(DATE '2026-03-23', '%m%d') < strftime({b}, '%m%d')
+       THEN 1 ELSE 0 END AS INTEGER) AS age,
+  CAST(year({b}) // 10 * 10 AS INTEGER) AS decade,
+  CASE WHEN {b} IS NULL THEN NULL
+       WHEN strftime({b}, '%m%d') >= '1222' THEN '摩羯座' WHEN strftime({b}, '%m%d') >= '1123' THEN '射手座'
+       WHEN strftime({b}, '%m%d') >= '1024' THEN '天蝎座' WHEN strftime({b}, '%m%d') >= '0923' THEN '天秤座'
+       WHEN strftime({b}, '%m%d') >= '0823' THEN '处女座' WHEN strftime({b}, '%m%d') >= '0723' THEN '狮子座'
+       WHEN strftime({b}, '%m%d') >= '0622' THEN '巨蟹座' WHEN strftime({b}, '%m%d') >= '0521' THEN '双子座'
+       WHEN strftime({b}, '%m%d') >= '0420' THEN '金牛座' WHEN strftime({b}, '%m%d') >= '0321' THEN '白羊座'
+       WHEN strftime({b}, '%m%d') >= '0219' THEN '双鱼座' WHEN strftime({b}, '%m%d') >= '0120' THEN '水瓶座'
+       ELSE '摩羯座' END AS zodiac_sign"""
+
+USER_DEMOGRAPHIC_LABELS = "WITH " + _changes("change_log") + "," + _latest("u", "user_info") + """,
+l AS (SELECT k AS uid, COALESCE(af->>'gender', 'home') AS gender,
+             CAST(DATE '1970-01-01' + TRY_CAST(af->>'birthday' AS INTEGER) AS DATE) AS birthday FROM u)
+SELECT uid, gender, birthday, """ + _AGE.format(b="birthday") + "\nFROM l"
+
+USER_DEMOGRAPHIC_PROFILE = "WITH " + _changes("change_log") + """,
+users AS (SELECT seq AS user_seq, af->>'id' AS uid, af, ts_ms FROM cdc
+          WHERE db = 'shop' AND tbl = 'user_info' AND op IN ('r', 'c', 'u') AND af->>'id' IS NOT NULL),
+msgs AS (SELECT seq AS msg_seq, af->>'uid' AS uid, af AS m, ts_ms AS msg_ts FROM cdc
+         WHERE db = 'shop' AND tbl = 'user_info_sup_msg' AND op IN ('r', 'c') AND af->>'uid' IS NOT NULL),
+p AS (SELECT u.*, m.* EXCLUDE (uid), CAST(DATE '1970-01-01' + TRY_CAST(af->>'birthday' AS INTEGER) AS DATE) AS bday
+      FROM users u JOIN msgs m ON u.uid = m.uid AND abs(u.ts_ms - m.msg_ts) <= 300000)
+SELECT user_seq, msg_seq, uid, af->>'name' AS uname, af->>'user_level' AS user_level,
+       af->>'login_name' AS login_name, af->>'phone_num' AS phone_num, af->>'email' AS email,
+       COALESCE(af->>'gender', 'home') AS gender, bday AS birthday, ts_ms, decade, age, zodiac_sign,
+       m->>'height' AS height, m->>'unit_height' AS unit_height, m->>'weight' AS weight,
+       m->>'unit_weight' AS unit_weight
+FROM (SELECT *, """ + _AGE.format(b="bday") + """ FROM p)
+"""
+
+_CONTEXT = """,
+ctx AS (
+  SELECT seq, COALESCE(uid, 'home') AS uid, ar, ba, ch, md, split_part(os, ' ', 1) AS os, vc,
+         CASE WHEN last_page_id = 'search' AND item_type = 'keyword' THEN item END AS search_item, ts
+  FROM pages WHERE uid IS NULL OR uid <> ''
+),
+records AS (SELECT min(seq) AS seq, uid, ar, ba, ch, md, os, vc, search_item, ts FROM ctx GROUP BY ALL),
+running AS (
+  SELECT seq, uid, ts, CAST(count(*) OVER w AS BIGINT) AS pv,
+         array_to_string(list_sort(list_distinct(list(NULLIF(os, '')) OVER w)), ',') AS os,
+         array_to_string(list_sort(list_distinct(list(NULLIF(ch, '')) OVER w)), ',') AS ch,
+         array_to_string(list_sort(list_distinct(list(NULLIF(md, '')) OVER w)), ',') AS md,
+         array_to_string(list_sort(list_distinct(list(NULLIF(ba, '')) OVER w)), ',') AS ba,
+         array_to_string(list_sort(list_distinct(list(NULLIF(search_item, '')) OVER w)), ',') AS search_item
+  FROM records
+  WINDOW w AS (PARTITION BY uid ORDER BY ts, seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+"""
+
+DEVICE_SEARCH_CONTEXT = _with(_CONTEXT + "SELECT * FROM ctx")
+DEDUPE_REPEATED_RECORDS = _with(_CONTEXT + "SELECT * FROM records")
+RUNNING_USER_PROFILE = _with(_CONTEXT + "SELECT * FROM running")
+LATEST_PROFILE_PER_WINDOW = _with(_CONTEXT + """
+SELECT epoch_ms(w) AS window_start, uid, v.seq, v.pv, v.os, v.ch, v.md, v.ba, v.search_item FROM (
+  SELECT ts - (ts % 120000) AS w, uid, arg_max(running, (ts, seq)) AS v FROM running GROUP BY ALL)
+""")
+
+_SEARCH_LOOKUP = _CONTEXT.rstrip() + "," + _MERGED_DIMS + """,
+hier AS (
+  SELECT CAST(c3.row_key AS BIGINT) AS id, c3.cells['name'] AS b3name, c1.cells['name'] AS b1name
+  FROM merged c3 JOIN merged c2 ON c2.source_table = 'base_category2' AND c2.row_key = c3.cells['category2_id']
+  JOIN merged c1 ON c1.source_table = 'base_category1' AND c1.row_key = c2.cells['category1_id']
+  WHERE c3.source_table = 'base_category3'
+),
+names AS (SELECT b3name, arg_max(b1name, id) AS b1name FROM hier GROUP BY b3name),
+classes AS (SELECT category_name, arg_min(search_category, id) AS search_category FROM category_compare
+            GROUP BY category_name),
+final AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY ts DESC, seq DESC) AS rn
+                         FROM running) WHERE rn = 1),
+phr AS (SELECT uid, unnest(string_split(search_item, ',')) AS phrase FROM final),
+matched AS (SELECT uid, min(phrase) AS phrase FROM phr JOIN names ON phrase = b3name GROUP BY uid),
+lookup AS (
+  SELECT f.uid, m.phrase AS matched_keyword, n.b1name AS b1_category, c.search_category
+  FROM final f LEFT JOIN matched m ON m.uid = f.uid LEFT JOIN names n ON n.b3name = m.phrase
+  LEFT JOIN classes c ON c.category_name = n.b1name
+)
+"""
+
+SEARCH_CATEGORY_LOOKUP = _with(_SEARCH_LOOKUP + "SELECT * FROM lookup")
+
+
+def _band_scores(prefix: str, signal: str, rate: str, weights: dict, default: str) -> str:
+    bands = ("18_24", "25_29", "30_34", "35_39", "40_49", "50")
+    cols = []
+    for i, b in enumerate(bands):
+        cases = " ".join(f"WHEN {signal} = '{k}' THEN CAST(round(CAST({w[i]} AS DECIMAL(4, 2)) * "
+                         f"CAST({rate} AS DECIMAL(4, 2)), 3) AS DOUBLE)" for k, w in weights.items())
+        cols.append(f"CASE {cases} ELSE {default} END AS {prefix}_{b}")
+    return ",\n  ".join(cols)
+
+
+_DEVICE_W = {"iOS": (0.7, 0.6, 0.5, 0.4, 0.3, 0.2), "Android": (0.8, 0.7, 0.6, 0.5, 0.4, 0.3)}
+_SEARCH_W = {"时尚与潮流": (0.9, 0.7, 0.5, 0.3, 0.2, 0.1), "性价比": (0.2, 0.4, 0.6, 0.7, 0.8, 0.8),
+             "健康与养生": (0.1, 0.2, 0.4, 0.6, 0.8, 0.7), "家庭与育儿": (0.1, 0.2, 0.4, 0.6, 0.8, 0.7),
+             "科技与数码": (0.8, 0.6, 0.4, 0.3, 0.2, 0.1), "学习与发展": (0.4, 0.5, 0.6, 0.7, 0.8, 0.7)}
+
+USER_AGE_BAND_SCORES = _with(_SEARCH_LOOKUP + """
+SELECT f.uid, f.pv, f.os, f.ch, f.md, f.ba, f.search_item, COALESCE(split_part(f.os, ',', 1), '') AS judge_os,
+  l.b1_category, l.search_category,
+  """ + _band_scores("device", "split_part(f.os, ',', 1)", "0.1", _DEVICE_W, "NULL") + """,
+  """ + _band_scores("search", "l.search_category", "0.15", _SEARCH_W, "0.0") + """
+FROM final f LEFT JOIN lookup l ON l.uid = f.uid
+""")
