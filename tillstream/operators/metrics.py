@@ -114,3 +114,33 @@ def daily_device_mix(pages: DataFrame) -> DataFrame:
         F.count_if(F.col("is_new") == "1").alias("new_devices"),
         F.count_if(~(F.col("is_new") == "1") | F.col("is_new").isNull()).alias("returning_devices"),
     )
+
+
+def late_rows(pages: DataFrame, size_ms: int = 10_000, delay_ms: int = 1_000, block: int = 100_000) -> DataFrame:
+    """Page rows an event-time window of ``size_ms`` with ``delay_ms`` watermark
+    delay would drop: the watermark before a row is the greatest event time of
+    earlier rows (by ``seq``) minus the delay; a row is late when its window
+    ends at or before it."""
+    from tillstream.operators.state import prior_max
+
+    rows = prior_max(pages.select("seq", F.col("ts").alias("et_ms")), "et_ms", "seq", block=block)
+    end = window_start_ms("et_ms", size_ms) + size_ms
+    out = rows.select("seq", "et_ms", end.alias("window_end_ms"),
+                      (F.col("prior_max") - delay_ms).alias("watermark_ms"))
+    return out.where(F.col("window_end_ms") <= F.col("watermark_ms")).select(
+        "seq", "et_ms", "window_end_ms", "watermark_ms",
+        (F.col("watermark_ms") + delay_ms - F.col("et_ms")).alias("delay_ms"))
+
+
+def approx_top_keywords(tokens: DataFrame, share: float = 0.01) -> DataFrame:
+    """Keywords holding at least ``share`` of a day's tokens, with their counts.
+
+    Counts are per (day, keyword) partial aggregates (exact, so well inside
+    any error bound); the day total comes from the same aggregate, and the
+    cut keeps only heavy hitters, so the output stays small.
+    """
+    per_kw = tokens.groupBy(utc_date("ts").alias("visit_date"), "keyword").agg(
+        F.count(F.lit(1)).alias("approx_count"))
+    totals = per_kw.groupBy("visit_date").agg(F.sum("approx_count").alias("n"))
+    return per_kw.join(totals, "visit_date").where(F.col("approx_count") >= share * F.col("n")).select(
+        "visit_date", "keyword", "approx_count")

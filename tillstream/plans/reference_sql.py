@@ -630,3 +630,59 @@ SELECT f.uid, f.pv, f.os, f.ch, f.md, f.ba, f.search_item, COALESCE(split_part(f
   """ + _band_scores("search", "l.search_category", "0.15", _SEARCH_W, "0.0") + """
 FROM final f LEFT JOIN lookup l ON l.uid = f.uid
 """)
+
+LATE_ROW_REPORT = _with(""",
+wm AS (SELECT seq, ts AS et_ms, ts - (ts % 10000) + 10000 AS window_end_ms,
+              max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1000 AS watermark_ms
+       FROM pages)
+SELECT seq, et_ms, window_end_ms, watermark_ms, watermark_ms + 1000 - et_ms AS delay_ms
+FROM wm WHERE window_end_ms <= watermark_ms
+""")
+
+CART_ADD_USER_WINDOW = "WITH " + _changes("change_log") + """,
+adds AS (
+  SELECT seq, af->>'user_id' AS user_id, ts_ms AS ts FROM (
+    SELECT *, CASE WHEN op = 'c' THEN TRY_CAST(af->>'sku_num' AS INTEGER)
+                   ELSE TRY_CAST(af->>'sku_num' AS INTEGER) - TRY_CAST(bf->>'sku_num' AS INTEGER) END AS n
+    FROM cdc WHERE db = 'shop' AND tbl = 'cart_info' AND op IN ('c', 'u') AND COALESCE(len(json_keys(af)) > 0, false))
+  WHERE n > 0
+),
+firsts AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id, CAST(epoch_ms(ts) AS DATE)
+                                                       ORDER BY ts, seq) AS rn FROM adds) WHERE rn = 1)
+SELECT strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(w + 5000), '%Y-%m-%d %H:%M:%S') AS edt,
+       CAST(epoch_ms(w) AS DATE) AS cur_date, CAST(count(*) AS BIGINT) AS cart_add_uu_ct
+FROM (SELECT ts - (ts % 5000) AS w FROM firsts) GROUP BY w
+"""
+
+_MESSAGE_DAYS = """
+WITH msg AS (SELECT DISTINCT seq, msg_key, value FROM app_log),
+p AS (SELECT *, TRY_CAST(value AS JSON) AS j FROM msg),
+d AS (
+  SELECT seq, msg_key, value,
+         CASE WHEN json_type(j) = 'OBJECT' AND json_type(j->'ts') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+              THEN strftime(epoch_ms(CAST(trunc(CASE WHEN CAST(j->>'ts' AS DOUBLE) < 1e10
+                   THEN CAST(j->>'ts' AS DOUBLE) * 1000 ELSE CAST(j->>'ts' AS DOUBLE) END) AS BIGINT)), '%Y%m%d')
+              ELSE 'error_bucket' END AS day
+  FROM p
+)
+"""
+
+DAY_PARTITIONED_LOG_ARCHIVE = _MESSAGE_DAYS + "SELECT day, CAST(count(*) AS BIGINT) AS row_count FROM d GROUP BY day"
+DAY_RANGE_SCAN = _MESSAGE_DAYS + "SELECT seq, day FROM d WHERE day BETWEEN '20260305' AND '20260311'"
+
+HASH_BUCKETED_ARCHIVE = """
+WITH msg AS (SELECT DISTINCT seq, msg_key FROM app_log),
+b AS (SELECT CASE WHEN msg_key IS NULL THEN 'none' WHEN lower(msg_key) = 'mid_1' THEN '9001'
+                  ELSE lpad(CAST(CAST(('0x' || right(md5(msg_key), 3)) AS INTEGER) % 128 AS VARCHAR), 4, '0')
+             END AS bucket FROM msg)
+SELECT bucket, CAST(count(*) AS BIGINT) AS row_count FROM b GROUP BY bucket
+"""
+
+REPLAY_LOG_FILE = """
+WITH msg AS (SELECT DISTINCT seq, value FROM app_log WHERE value IS NOT NULL),
+p AS (SELECT seq, TRY_CAST(value AS JSON) AS j FROM msg)
+SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS line_no, seq,
+       CASE WHEN json_type(j) = 'OBJECT' AND json_type(j->'common') = 'OBJECT' THEN j->'common'->>'mid' END AS mid,
+       COALESCE(json_type(j) = 'OBJECT' AND json_type(j->'common') = 'OBJECT', false) AS parsed
+FROM p
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.operators import dims as D
+from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
 from tillstream.session import use_utc
@@ -209,3 +210,8 @@ def refund_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_rating_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
     return TR.rating_by_sku(comment_facts(spark, data_dir))
+
+
+def cart_add_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users making their first cart addition of the day, per 5-second window."""
+    return M.first_of_day_window(cart_add_facts(spark, data_dir), "user_id", 5_000, "cart_add_uu_ct")

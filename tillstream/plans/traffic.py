@@ -119,3 +119,13 @@ def approx_page_duration_quantiles(spark: SparkSession, data_dir: str, accuracy:
         F.count(F.lit(1)).alias("n"), q.alias("q")).select(
         "visit_date", "page_id", "n", F.col("q")[0].cast("double").alias("p50_ms"),
         F.col("q")[1].cast("double").alias("p95_ms"))
+
+
+def late_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page rows a 10-second window with a 1-second watermark delay would drop as late."""
+    return M.late_rows(L.page_rows(_logs(spark, data_dir), repair=False))
+
+
+def approx_top_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keywords holding at least 1% of a day's search tokens."""
+    return M.approx_top_keywords(M.keyword_tokens_rows(L.page_rows(_logs(spark, data_dir), repair=False)))
