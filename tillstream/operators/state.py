@@ -31,8 +31,13 @@ def prior_max(df: DataFrame, value_col: str, order_col: str = "seq", keys=(), bl
     prefix = per_block.select(*keys, "_blk", F.max("_bmax").over(earlier_blocks).alias("_before"))
     earlier_rows = Window.partitionBy(*keys, "_blk").orderBy(order_col).rangeBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("_inside", F.max(value_col).over(earlier_rows))
-    return inside.join(prefix, [*keys, "_blk"]).withColumn(out_col, F.greatest("_before", "_inside")).drop(
-        "_blk", "_before", "_inside")
+    prefix = prefix.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_blk").alias("_p_blk"), "_before")
+    cond = inside["_blk"] == prefix["_p_blk"]
+    for k in keys:
+        cond = cond & inside[k].eqNullSafe(prefix[f"_p_{k}"])
+    joined = inside.join(prefix, cond)
+    return joined.withColumn(out_col, F.greatest("_before", "_inside")).drop(
+        "_blk", "_before", "_inside", "_p_blk", *[f"_p_{k}" for k in keys])
 
 
 def rank_by(df: DataFrame, order_col: str = "seq", block: int = 100_000, out_col: str = "rank") -> DataFrame:
