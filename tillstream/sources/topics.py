@@ -24,8 +24,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed topic with its message columns."""
-    return read_table(spark, data_dir, name).select(*TOPIC_COLUMNS)
+    """A landed topic with its message columns, spread over the cluster's cores."""
+    return spread(read_table(spark, data_dir, name).select(*TOPIC_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    Landed topics are parsed message by message (JSON), which is the costly
+    step; a few large files with one row group each would otherwise be parsed
+    by a few tasks.  Large inputs already have more splits than cores and are
+    left untouched, so no full-data shuffle is ever added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def once_per_seq(df: DataFrame, key: str | list[str] = "seq") -> DataFrame:
