@@ -1,8 +1,8 @@
 """Log layer: split raw app events into page, start, error, display and action
 rows, and repair the client's new-visitor flag.
 
-Inputs are flattened log rows (``sources.applog.flat_log``).  Every output
-drops message copies on its own narrow projection.
+Inputs are flattened log rows (``sources.applog.flat_log``), each message
+once.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def repair_new_visitor(rows: DataFrame, logs: DataFrame) -> DataFrame:
 
 def page_rows(logs: DataFrame, repair: bool = True) -> DataFrame:
     """The page output: rows with ``page`` and no ``start``, with or without ``err``."""
-    pages = once_per_seq(logs.where(F.col("has_page") & ~F.col("has_start")).select(*PAGE_COLUMNS))
+    pages = logs.where(F.col("has_page") & ~F.col("has_start")).select(*PAGE_COLUMNS)
     if repair:
         pages = repair_new_visitor(pages, logs).select(*PAGE_COLUMNS)
     return pages
@@ -60,7 +60,7 @@ def page_rows(logs: DataFrame, repair: bool = True) -> DataFrame:
 
 def repaired_flags(logs: DataFrame) -> DataFrame:
     """Every log row (start rows included) with its sent and repaired flag."""
-    rows = once_per_seq(logs.select("seq", "mid", "is_new", "ts"))
+    rows = logs.select("seq", "mid", "is_new", "ts")
     out = repair_new_visitor(rows, logs)
     return out.select("seq", "mid", "is_new_sent", "is_new",
                       (~F.col("is_new_sent").eqNullSafe(F.col("is_new"))).alias("changed"))
@@ -77,7 +77,7 @@ def start_rows(logs: DataFrame) -> DataFrame:
         F.col("start.open_ad_skip_ms").try_cast("bigint").alias("open_ad_skip_ms"),
         "ts",
     )
-    return once_per_seq(rows)
+    return rows
 
 
 def error_rows(logs: DataFrame) -> DataFrame:
@@ -90,14 +90,13 @@ def error_rows(logs: DataFrame) -> DataFrame:
         F.col("err.msg").alias("msg"),
         "ts",
     )
-    return once_per_seq(rows)
+    return rows
 
 
 def display_rows(logs: DataFrame) -> DataFrame:
     """One row per product exposure of a non-start row, with its 0-based index."""
-    rows = once_per_seq(
-        logs.where(~F.col("has_start") & (F.size("displays") > 0)).select(
-            "seq", "mid", "uid", "page_id", "last_page_id", "displays", "ts"))
+    rows = logs.where(~F.col("has_start") & (F.size("displays") > 0)).select(
+        "seq", "mid", "uid", "page_id", "last_page_id", "displays", "ts")
     return rows.select(
         "seq", F.posexplode("displays").alias("display_index", "d"), "mid", "uid", "page_id", "last_page_id", "ts",
     ).select(
@@ -109,8 +108,7 @@ def display_rows(logs: DataFrame) -> DataFrame:
 
 def action_rows(logs: DataFrame) -> DataFrame:
     """One row per user action of a non-start row; the action's own time is kept."""
-    rows = once_per_seq(
-        logs.where(~F.col("has_start") & (F.size("actions") > 0)).select("seq", "mid", "uid", "page_id", "actions"))
+    rows = logs.where(~F.col("has_start") & (F.size("actions") > 0)).select("seq", "mid", "uid", "page_id", "actions")
     return rows.select(
         "seq", F.posexplode("actions").alias("action_index", "a"), "mid", "uid", "page_id",
     ).select(
@@ -147,8 +145,8 @@ def first_page_per_day(pages: DataFrame, keys=("mid",), carry=("page_id",)) -> D
 
 def session_stats(logs: DataFrame) -> DataFrame:
     """Per session id: device, first non-empty user, entry page, span, counts and dwell."""
-    rows = once_per_seq(logs.where(F.col("sid").isNotNull()).select(
-        "seq", "sid", "mid", "uid", "ts", "page_id", "during_time", "has_page", "has_start"))
+    rows = logs.where(F.col("sid").isNotNull()).select(
+        "seq", "sid", "mid", "uid", "ts", "page_id", "during_time", "has_page", "has_start")
     order = F.struct("ts", "seq")
     is_page = F.col("has_page") & ~F.col("has_start")
     return rows.groupBy("sid").agg(

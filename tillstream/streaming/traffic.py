@@ -51,9 +51,8 @@ def _key_state(tables: BatchTables, name: str, batch_id: int, key: str) -> DataF
 def traffic_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms: int = 10_000,
                   delay_ms: int = 1_000) -> None:
     """One micro-batch of raw app-log messages."""
-    logs = once_per_seq(flat_log(batch).select("seq", "mid", "is_new", "ts", "has_page", "has_start"))
-    pages = once_per_seq(flat_log(batch).where(F.col("has_page") & ~F.col("has_start")).select(
-        *PAGE_COLUMNS)).persist()
+    logs = flat_log(batch).select("seq", "mid", "is_new", "ts", "has_page", "has_start")
+    pages = flat_log(batch).where(F.col("has_page") & ~F.col("has_start")).select(*PAGE_COLUMNS).persist()
     prev_max = _global_before(tables, batch_id)
     state = _key_state(tables, "devices", batch_id, "mid").withColumnRenamed("mid", "_smid")
     # the first log row (page or start) of a device never seen before fixes its first-visit date
