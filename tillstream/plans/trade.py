@@ -9,18 +9,25 @@ from tillstream.operators import dims as D
 from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
+from tillstream.plans.layers import materialized, topic_inputs
 from tillstream.session import use_utc
 from tillstream.sources.cdc import ROW_OPS, image, nonempty, parse_changes
 from tillstream.sources.topics import once_per_seq, read_topic
 
 
 def changes(spark: SparkSession, data_dir: str, name: str = "change_log") -> DataFrame:
+    """The parsed change layer of one change log: each message once, partitioned
+    by source table so a job reads only the tables it joins."""
     use_utc(spark)
-    return parse_changes(read_topic(spark, data_dir, name))
+    return materialized(spark, f"changes_{name}", topic_inputs(data_dir, name),
+                        lambda: once_per_seq(parse_changes(read_topic(spark, data_dir, name)).drop("value")),
+                        partition_by=["source_table"]).withColumn("value", F.lit(None).cast("string"))
 
 
 def merged_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.merge_dim_changes(changes(spark, data_dir, "dim_change_log"))
+    use_utc(spark)
+    return materialized(spark, "merged_dims", topic_inputs(data_dir, "dim_change_log"),
+                        lambda: D.merge_dim_changes(changes(spark, data_dir, "dim_change_log")))
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,8 @@ def category_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dirty_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change messages that cannot be routed, with the reason, verbatim."""
-    cdc = changes(spark, data_dir)
+    use_utc(spark)
+    cdc = parse_changes(read_topic(spark, data_dir, "change_log"))
     op = F.col("op")
     reason = (
         F.when(~F.col("is_object"), F.lit("unparsable"))
@@ -119,7 +127,10 @@ def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.order_detail(changes(spark, data_dir))
+    """The order-detail layer: latest order lines joined to orders, activities and coupons."""
+    use_utc(spark)
+    return materialized(spark, "order_detail", topic_inputs(data_dir, "change_log"),
+                        lambda: X.order_detail(changes(spark, data_dir)))
 
 
 def cart_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,19 +138,17 @@ def cart_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_cancel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cdc = changes(spark, data_dir)
-    return X.order_cancellations(cdc, X.order_detail(cdc))
+    return X.order_cancellations(changes(spark, data_dir), order_detail_facts(spark, data_dir))
 
 
 def payment_success_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    cdc = changes(spark, data_dir)
-    return X.payment_success(cdc, X.order_detail(cdc), dictionary(spark, data_dir))
+    return X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
+                             dictionary(spark, data_dir))
 
 
 def payment_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    cdc = changes(spark, data_dir)
-    return X.payment_success(cdc, X.order_detail(cdc), dictionary(spark, data_dir), before_ms=1_800_000,
-                             after_ms=5_000)
+    return X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
+                             dictionary(spark, data_dir), before_ms=1_800_000, after_ms=5_000)
 
 
 def order_refund_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,9 +180,8 @@ def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_order_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    cdc = changes(spark, data_dir)
-    lines = X.order_lines(cdc).select("id", "order_id", "arrival")
-    detail = X.order_detail(cdc).join(lines.select("id", "arrival"), "id")
+    lines = X.order_lines(changes(spark, data_dir)).select("id", "arrival")
+    detail = order_detail_facts(spark, data_dir).join(lines, "id")
     return TR.sku_arrival_window(detail)
 
 

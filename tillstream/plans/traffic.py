@@ -8,19 +8,24 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import as_timestamp, utc_date
 from tillstream.operators import logs as L
 from tillstream.operators import metrics as M
+from tillstream.plans.layers import materialized, topic_inputs
 from tillstream.session import use_utc
 from tillstream.sources.applog import dirty_messages, flat_log
 from tillstream.sources.topics import once_per_seq, read_topic
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log layer: every log row once, typed (built once from the raw topic)."""
     use_utc(spark)
-    return flat_log(read_topic(spark, data_dir, "app_log"))
+    return materialized(spark, "log_rows", topic_inputs(data_dir, "app_log"),
+                        lambda: flat_log(read_topic(spark, data_dir, "app_log")))
 
 
 def page_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page rows of the log with the repaired new-visitor flag."""
-    return L.page_rows(_logs(spark, data_dir))
+    """The page layer: page rows with the repaired new-visitor flag."""
+    use_utc(spark)
+    return materialized(spark, "page_rows", topic_inputs(data_dir, "app_log"),
+                        lambda: L.page_rows(_logs(spark, data_dir)))
 
 
 def traffic_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
