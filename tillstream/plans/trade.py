@@ -9,6 +9,7 @@ from tillstream.operators import dims as D
 from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
+from tillstream.operators.joins import bounded_broadcast
 from tillstream.plans.layers import materialized, topic_inputs
 from tillstream.session import use_utc
 from tillstream.sources.cdc import ROW_OPS, image, nonempty, parse_changes
@@ -117,7 +118,8 @@ def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = D.fact_rule_versions(changes(spark, data_dir, "rule_change_log")).where(F.col("op") != "d")
     rows = cdc.where((F.col("db") == "shop") & F.col("op").isNotNull() & ~F.col("op").startswith("bootstrap-"))
     rows = rows.select("seq", "source_table", "op", image().alias("img"), "ts_ms")
-    j = rows.join(F.broadcast(versions.drop("op")),
+    versions = bounded_broadcast(versions.drop("op"), 10_000)
+    j = rows.join(versions,
                   (rows["source_table"] == versions["source_table"]) & (rows["op"] == versions["source_type"])
                   & (rows["ts_ms"] >= versions["valid_from"])
                   & (versions["valid_to"].isNull() | (rows["ts_ms"] < versions["valid_to"])))
