@@ -686,3 +686,168 @@ SELECT CAST(row_number() OVER (ORDER BY seq) AS BIGINT) AS line_no, seq,
        COALESCE(json_type(j) = 'OBJECT' AND json_type(j->'common') = 'OBJECT', false) AS parsed
 FROM p
 """
+
+ROUTE_FACT_CHANGES = "WITH " + _RULES + "," + _changes("change_log") + """,
+versions AS (
+  SELECT *, min(rule_ts) OVER (PARTITION BY source_table, source_type ORDER BY seq DESC
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS valid_to
+  FROM fact_rule_changes
+),
+m AS (
+  SELECT c.seq, c.tbl AS source_table, c.op, v.sink_table, v.sink_columns,
+         CASE WHEN c.op = 'd' THEN c.bf ELSE c.af END AS img, c.ts_ms
+  FROM cdc c JOIN versions v ON v.source_table = c.tbl AND v.source_type = c.op
+    AND c.ts_ms >= v.rule_ts AND (v.valid_to IS NULL OR c.ts_ms < v.valid_to)
+  WHERE c.db = 'shop' AND c.op IS NOT NULL AND NOT starts_with(c.op, 'bootstrap-') AND v.op <> 'd'
+)
+SELECT seq, source_table, op, sink_table,
+       COALESCE(map_from_entries(list({'key': k.key, 'value': m.img->>k.key}) FILTER (WHERE k.key IS NOT NULL)),
+                MAP {}::MAP(VARCHAR, VARCHAR)) AS data,
+       ts_ms
+FROM m LEFT JOIN LATERAL (SELECT unnest(json_keys(m.img)) AS key) k
+  ON list_contains(string_split(m.sink_columns, ','), k.key)
+GROUP BY seq, source_table, op, sink_table, ts_ms
+"""
+
+DIRTY_CHANGE_QUARANTINE = """
+WITH msg AS (SELECT DISTINCT seq, value FROM change_log),
+p AS (SELECT seq, value, TRY_CAST(value AS JSON) AS j FROM msg),
+f AS (SELECT seq, value, json_type(j) AS top, j->>'op' AS op, j->'source'->>'table' AS tbl, j->'source'->>'db' AS db,
+             COALESCE(json_type(j->'before') = 'OBJECT' AND len(json_keys(j->'before')) > 0, false) AS has_before,
+             COALESCE(json_type(j->'after') = 'OBJECT' AND len(json_keys(j->'after')) > 0, false) AS has_after
+      FROM p),
+r AS (
+  SELECT seq, value,
+    CASE WHEN top IS DISTINCT FROM 'OBJECT' THEN 'unparsable'
+         WHEN op IS NULL OR tbl IS NULL THEN 'incomplete'
+         WHEN db IS DISTINCT FROM 'shop' OR op NOT IN ('r', 'c', 'u', 'd') THEN NULL
+         WHEN op = 'd' AND NOT has_before THEN 'empty_image'
+         WHEN op <> 'd' AND NOT has_after THEN 'empty_image'
+    END AS reason
+  FROM f
+)
+SELECT seq, reason, value FROM r WHERE reason IS NOT NULL
+"""
+
+_DIM_TABLES_BODY = DIM_TABLES_FROM_CHANGES.split("\nSELECT k.sink_table, k.row_key,")[0] + """,
+dim_tables AS (
+  SELECT k.sink_table, k.row_key,
+         COALESCE(map_from_entries(list({'key': c.field, 'value': c.value}) FILTER (WHERE c.field IS NOT NULL)),
+                  MAP {}::MAP(VARCHAR, VARCHAR)) AS cells
+  FROM keys k LEFT JOIN cells c ON c.sink_table = k.sink_table AND c.row_key = k.row_key
+  WHERE k.last_c IS NOT NULL AND (k.last_d IS NULL OR k.last_c > k.last_d)
+  GROUP BY k.sink_table, k.row_key
+)"""
+
+REBUILD_DIMS_ON_RULE_CHANGE = _DIM_TABLES_BODY + """,
+named AS (SELECT DISTINCT t AS sink_table FROM (
+  SELECT bf->>'sink_table' AS t FROM rcdc WHERE tbl = 'table_process_dim'
+  UNION ALL SELECT af->>'sink_table' FROM rcdc WHERE tbl = 'table_process_dim') WHERE t IS NOT NULL),
+counts AS (SELECT sink_table, count(*) AS n FROM dim_tables GROUP BY 1)
+SELECT n.sink_table, r.sink_columns IS NOT NULL AS live, r.sink_columns AS columns,
+       CAST(CASE WHEN r.sink_columns IS NOT NULL THEN COALESCE(c.n, 0) ELSE 0 END AS BIGINT) AS row_count
+FROM named n LEFT JOIN dim_rules r ON r.sink_table = n.sink_table LEFT JOIN counts c ON c.sink_table = n.sink_table
+"""
+
+DIM_KEY_LOOKUP = _DIM_TABLES_BODY + """,
+keys2 AS (SELECT DISTINCT af->>'sku_id' AS sku_id FROM bcdc
+          WHERE db = 'shop' AND tbl = 'order_detail' AND op IN ('c', 'u') AND af->>'sku_id' IS NOT NULL)
+SELECT k.sku_id, d.cells IS NOT NULL AS found, d.cells['sku_name'] AS sku_name,
+       TRY_CAST(d.cells['price'] AS DECIMAL(16, 2)) AS price, d.cells['spu_id'] AS spu_id,
+       d.cells['category3_id'] AS category3_id
+FROM keys2 k LEFT JOIN dim_tables d ON d.sink_table = 'dim_sku_info' AND d.row_key = k.sku_id
+"""
+
+HASHED_KEY_DIM = "WITH " + _changes("dim_change_log", "dcdc") + """,
+r AS (SELECT seq, md5(af->>'id') AS row_key, af->>'id' AS id, af FROM dcdc
+      WHERE tbl = 'sku_info' AND op IN ('r', 'c', 'u') AND COALESCE(len(json_keys(af)) > 0, false)
+        AND af->>'id' IS NOT NULL),
+ids AS (SELECT row_key, arg_max(id, seq) AS id FROM r GROUP BY row_key),
+cells AS (
+  SELECT r.row_key, k.key AS field, arg_max(r.af->>k.key, r.seq) AS value
+  FROM r, LATERAL (SELECT unnest(json_keys(r.af)) AS key) k
+  WHERE (r.af->>k.key) IS NOT NULL AND (r.af->>k.key) <> '' GROUP BY ALL
+)
+SELECT i.row_key, i.id, COALESCE(map_from_entries(list({'key': c.field, 'value': c.value})
+                                 FILTER (WHERE c.field IS NOT NULL)), MAP {}::MAP(VARCHAR, VARCHAR)) AS cells
+FROM ids i LEFT JOIN cells c ON c.row_key = i.row_key GROUP BY i.row_key, i.id
+"""
+
+REFUND_PAYMENT_SUCCESS_FACTS = "WITH " + _changes("change_log") + "," + _MERGED_DIMS + """,
+pays AS (""" + _TRANSITIONS.format(table="refund_payment", col="refund_status",
+                                   extra="AND af->>'refund_status' = '1602'") + """),
+lines_done AS (SELECT DISTINCT af->>'order_id' AS order_id, af->>'sku_id' AS sku_id FROM (""" + _TRANSITIONS.format(
+    table="order_refund_info", col="refund_status", extra="AND af->>'refund_status' = '0705'") + """)),
+orders_done AS (SELECT DISTINCT af->>'id' AS order_id FROM (""" + _TRANSITIONS.format(
+    table="order_info", col="order_status", extra="AND af->>'order_status' = '1006'") + """)),
+rl AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k1, k2 ORDER BY seq DESC) AS rn FROM (
+    SELECT *, CASE WHEN op = 'd' THEN bf->>'order_id' ELSE af->>'order_id' END AS k1,
+              CASE WHEN op = 'd' THEN bf->>'sku_id' ELSE af->>'sku_id' END AS k2 FROM cdc
+    WHERE db = 'shop' AND tbl = 'order_refund_info' AND op IN ('r', 'c', 'u', 'd')
+      AND COALESCE(len(json_keys(CASE WHEN op = 'd' THEN bf ELSE af END)) > 0, false))
+    WHERE k1 IS NOT NULL AND k2 IS NOT NULL) WHERE rn = 1 AND op <> 'd'
+)
+SELECT p.af->>'id' AS id, p.af->>'order_id' AS order_id, p.af->>'sku_id' AS sku_id, rl.af->>'user_id' AS user_id,
+       p.af->>'payment_type' AS payment_type_code, dic.dic_name AS payment_type_name,
+       epoch_ms(TRY_CAST(p.af->>'callback_time' AS BIGINT)) AS callback_time,
+       CAST(epoch_ms(TRY_CAST(p.af->>'callback_time' AS BIGINT)) AS DATE) AS date_id,
+       TRY_CAST(rl.af->>'refund_num' AS INTEGER) AS refund_num,
+       TRY_CAST(rl.af->>'refund_amount' AS DECIMAL(16, 2)) AS refund_amount, p.ts_ms
+FROM pays p
+JOIN dic ON dic.dic_code = p.af->>'payment_type'
+LEFT JOIN rl ON rl.k1 = p.af->>'order_id' AND rl.k2 = p.af->>'sku_id'
+WHERE EXISTS (SELECT 1 FROM lines_done l WHERE l.order_id = p.af->>'order_id' AND l.sku_id = p.af->>'sku_id')
+  AND EXISTS (SELECT 1 FROM orders_done o WHERE o.order_id = p.af->>'order_id')
+"""
+
+SKU_DAILY_TOP_SALES = "WITH " + _ORDER_DETAIL + "," + _MERGED_DIMS + """,
+a AS (SELECT date_id, sku_id, CAST(COALESCE(sum(split_total_amount), 0) AS DECIMAL(38, 2)) AS order_amount,
+             CAST(count(*) AS BIGINT) AS line_count FROM detail GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY date_id ORDER BY order_amount DESC, sku_id) AS rank FROM a)
+SELECT date_id, CAST(rank AS INTEGER) AS rank, r.sku_id, m.cells['sku_name'] AS sku_name, order_amount, line_count
+FROM r LEFT JOIN merged m ON m.source_table = 'sku_info' AND m.row_key = r.sku_id WHERE rank <= 10
+"""
+
+DAILY_TRADE_FUNNEL = "WITH " + _REFUNDS + """,
+pays AS (""" + _TRANSITIONS.format(table="payment_info", col="payment_status",
+                                   extra="AND af->>'payment_status' = '1602'") + """),
+paid AS (SELECT CAST(epoch_ms(TRY_CAST(p.af->>'callback_time' AS BIGINT)) AS DATE) AS date_id, d.user_id
+         FROM pays p JOIN detail d ON d.order_id = p.af->>'order_id' JOIN dic ON dic.dic_code = p.af->>'payment_type'),
+carts AS (
+  SELECT CAST(epoch_ms(ts_ms) AS DATE) AS date_id, af->>'user_id' AS user_id FROM (
+    SELECT *, CASE WHEN op = 'c' THEN TRY_CAST(af->>'sku_num' AS INTEGER)
+                   ELSE TRY_CAST(af->>'sku_num' AS INTEGER) - TRY_CAST(bf->>'sku_num' AS INTEGER) END AS n
+    FROM cdc WHERE db = 'shop' AND tbl = 'cart_info' AND op IN ('c', 'u') AND COALESCE(len(json_keys(af)) > 0, false))
+  WHERE n > 0
+),
+steps AS (SELECT date_id, 1 AS step, user_id FROM carts UNION ALL SELECT date_id, 2, user_id FROM detail
+          UNION ALL SELECT date_id, 3, user_id FROM paid UNION ALL SELECT date_id, 4, user_id FROM refunds)
+SELECT date_id, CAST(count(DISTINCT user_id) FILTER (WHERE step = 1) AS BIGINT) AS cart_users,
+       CAST(count(DISTINCT user_id) FILTER (WHERE step = 2) AS BIGINT) AS order_users,
+       CAST(count(DISTINCT user_id) FILTER (WHERE step = 3) AS BIGINT) AS paying_users,
+       CAST(count(DISTINCT user_id) FILTER (WHERE step = 4) AS BIGINT) AS refund_users
+FROM steps WHERE date_id IS NOT NULL GROUP BY date_id
+"""
+
+REFUND_RATE_BY_CATEGORY = "WITH " + _REFUNDS + """,
+hier AS (
+  SELECT CAST(c3.row_key AS BIGINT) AS c3id, CAST(c1.row_key AS BIGINT) AS c1id, c1.cells['name'] AS b1name
+  FROM merged c3 JOIN merged c2 ON c2.source_table = 'base_category2' AND c2.row_key = c3.cells['category2_id']
+  JOIN merged c1 ON c1.source_table = 'base_category1' AND c1.row_key = c2.cells['category1_id']
+  WHERE c3.source_table = 'base_category3'
+),
+sku_cat AS (SELECT s.row_key AS sku_id, CAST(h.c1id AS VARCHAR) AS category1_id, h.b1name AS category1_name
+            FROM merged s JOIN hier h ON h.c3id = TRY_CAST(s.cells['category3_id'] AS BIGINT)
+            WHERE s.source_table = 'sku_info'),
+amounts AS (SELECT sku_id, split_total_amount AS o, NULL AS r FROM detail
+            UNION ALL SELECT sku_id, NULL, refund_amount FROM refunds),
+a AS (SELECT s.category1_id, any_value(s.category1_name) AS category1_name,
+             CAST(COALESCE(sum(o), 0) AS DECIMAL(38, 2)) AS ordered_amount,
+             CAST(COALESCE(sum(r), 0) AS DECIMAL(38, 2)) AS refunded_amount
+      FROM amounts x LEFT JOIN sku_cat s ON s.sku_id = x.sku_id GROUP BY s.category1_id)
+SELECT category1_id, category1_name, ordered_amount, refunded_amount,
+       CASE WHEN ordered_amount = 0 THEN NULL ELSE CAST(refunded_amount AS DOUBLE) / CAST(ordered_amount AS DOUBLE) END
+         AS refund_rate
+FROM a
+"""
