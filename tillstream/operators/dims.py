@@ -76,27 +76,33 @@ def keep_listed(img: Column, columns_csv: Column) -> Column:
     return F.map_filter(img, lambda k, v: F.array_contains(F.split(columns_csv, ","), k))
 
 
-def merge_cells(changes: DataFrame, keys, apply_deletes: bool = True) -> DataFrame:
+def merge_cells(changes: DataFrame, keys, apply_deletes: bool = True, keep_markers: bool = False) -> DataFrame:
     """Merge keyed change images cell by cell.
 
     ``changes`` has the key columns, ``op``, ``img`` (``map<string,string>``)
     and an order column ``ord``.  Returns the keys and ``cells``; with
-    ``apply_deletes`` a delete removes the row and forgets its cells.
+    ``apply_deletes`` a delete removes the row and forgets its cells.  With
+    ``keep_markers`` deleted keys stay as rows flagged ``deleted`` (empty
+    cells), so a replay of older changes cannot revive them.
     """
     keys = list(keys)
     is_delete = (F.col("op") == "d") if apply_deletes else F.lit(False)
     per_key = changes.groupBy(*keys).agg(
         F.max(F.when(is_delete, F.col("ord"))).alias("last_delete"),
         F.max(F.when(~is_delete, F.col("ord"))).alias("last_change"),
-    ).where(F.col("last_change").isNotNull()
-            & (F.col("last_delete").isNull() | (F.col("last_change") > F.col("last_delete"))))
+    ).withColumn("deleted", F.col("last_change").isNull() | (
+        F.col("last_delete").isNotNull() & (F.col("last_delete") > F.col("last_change"))))
+    if not keep_markers:
+        per_key = per_key.where(~F.col("deleted"))
     cells = changes.where(~is_delete).select(*keys, "ord", F.explode("img").alias("field", "value")).where(
         F.col("value").isNotNull() & (F.col("value") != "")).groupBy(*keys, "field").agg(
         F.max_by(F.struct("ord", "value"), "ord").alias("v"))
     joined = per_key.join(cells, keys, "left")
     live = F.col("v").isNotNull() & (F.col("last_delete").isNull() | (F.col("v.ord") > F.col("last_delete")))
+    live = live & ~F.col("deleted")
     merged = joined.groupBy(*keys).agg(F.map_from_entries(F.collect_list(
-        F.when(live, F.struct(F.col("field").alias("key"), F.col("v.value").alias("value"))))).alias("cells"))
+        F.when(live, F.struct(F.col("field").alias("key"), F.col("v.value").alias("value"))))).alias("cells"),
+        F.first("deleted").alias("deleted"))
     return merged
 
 
@@ -106,13 +112,19 @@ def source_key(table_col: Column) -> Column:
     return F.when(table_col == "base_dic", img["dic_code"]).otherwise(img["id"])
 
 
-def merge_dim_changes(dim_cdc: DataFrame) -> DataFrame:
-    """Current state of every dimension source row: ``source_table, row_key, cells``."""
+def merge_dim_state(dim_cdc: DataFrame) -> DataFrame:
+    """Every dimension source key with its merged cells and a delete marker."""
     rows = dim_cdc.where(F.col("is_object") & F.col("op").isin(*ROW_OPS)).select(
         "source_table", source_key(F.col("source_table")).alias("row_key"), "op",
         image().alias("img"), F.col("seq").alias("ord"))
     rows = rows.where(F.col("row_key").isNotNull() & F.col("source_table").isNotNull())
-    return merge_cells(rows, ["source_table", "row_key"]).select("source_table", "row_key", "cells")
+    return merge_cells(rows, ["source_table", "row_key"], keep_markers=True).select(
+        "source_table", "row_key", "cells", "deleted")
+
+
+def merge_dim_changes(dim_cdc: DataFrame) -> DataFrame:
+    """Current state of every dimension source row: ``source_table, row_key, cells``."""
+    return merge_dim_state(dim_cdc).where(~F.col("deleted")).select("source_table", "row_key", "cells")
 
 
 def dim_rows(merged: DataFrame, table: str, fields) -> DataFrame:

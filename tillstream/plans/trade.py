@@ -11,6 +11,7 @@ from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
 from tillstream.operators.joins import bounded_broadcast
 from tillstream.plans.layers import materialized, topic_inputs
+from tillstream.plans.outputs import dead_letters_and_read, publish_and_read, routed_and_read, serve_and_read
 from tillstream.session import use_utc
 from tillstream.sources.cdc import ROW_OPS, image, nonempty, parse_changes
 from tillstream.sources.topics import once_per_seq, read_topic
@@ -26,9 +27,12 @@ def changes(spark: SparkSession, data_dir: str, name: str = "change_log") -> Dat
 
 
 def merged_dims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current dimension source rows, read from the keyed dimension table (which
+    keeps delete markers)."""
     use_utc(spark)
-    return materialized(spark, "merged_dims", topic_inputs(data_dir, "dim_change_log"),
-                        lambda: D.merge_dim_changes(changes(spark, data_dir, "dim_change_log")))
+    state = materialized(spark, "dim_state", topic_inputs(data_dir, "dim_change_log"),
+                         lambda: D.merge_dim_state(changes(spark, data_dir, "dim_change_log")))
+    return state.where(~F.col("deleted")).select("source_table", "row_key", "cells")
 
 
 def dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +59,17 @@ def all_dim_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_tables_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-routed dimension tables, one folder per live rule's sink table.
+
+    The tables are rebuilt from the whole change history under the current
+    rules, so a rule that gained columns fills them for old rows, and a
+    deleted rule's table is simply not there any more.
+    """
     rules = current_dim_rules(spark, data_dir)
-    return D.dim_tables(all_dim_source_changes(spark, data_dir), rules)
+    return materialized(spark, "dim_tables", topic_inputs(data_dir, "dim_change_log", "change_log",
+                                                           "rule_change_log"),
+                        lambda: D.dim_tables(all_dim_source_changes(spark, data_dir), rules),
+                        partition_by=["sink_table"]).select("sink_table", "row_key", "cells")
 
 
 def rebuild_dims_on_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +122,8 @@ def dirty_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.coalesce(F.col("db") == "shop", F.lit(False)) | ~op.isin(*ROW_OPS), F.lit(None))
         .when(~nonempty(image()), F.lit("empty_image"))
     )
-    return once_per_seq(cdc.select("seq", reason.alias("reason"), "value").where(F.col("reason").isNotNull()))
+    dirty = once_per_seq(cdc.select("seq", reason.alias("reason"), "value").where(F.col("reason").isNotNull()))
+    return dead_letters_and_read(spark, "change_log", dirty)
 
 
 def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +139,8 @@ def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                   & (versions["valid_to"].isNull() | (rows["ts_ms"] < versions["valid_to"])))
     out = j.select("seq", rows["source_table"], "op", "sink_table",
                    D.keep_listed(F.col("img"), F.col("sink_columns")).alias("data"), "ts_ms")
-    return once_per_seq(out)
+    return routed_and_read(spark, "facts", once_per_seq(out), "sink_table", "seq").select(
+        "seq", "source_table", "op", "sink_table", "data", "ts_ms")
 
 
 def order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,17 +150,25 @@ def order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: X.order_detail(changes(spark, data_dir)))
 
 
-def cart_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.cart_additions(changes(spark, data_dir))
 
 
+def cart_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions, published to their topic."""
+    return publish_and_read(spark, "cart_add", cart_additions(spark, data_dir), "id")
+
+
 def order_cancel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.order_cancellations(changes(spark, data_dir), order_detail_facts(spark, data_dir))
+    rows = X.order_cancellations(changes(spark, data_dir), order_detail_facts(spark, data_dir))
+    return publish_and_read(spark, "order_cancel", rows, "id")
 
 
 def payment_success_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
+    """Paid order lines, published to their topic."""
+    rows = X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
                              dictionary(spark, data_dir))
+    return publish_and_read(spark, "payment_success", rows, "order_detail_id")
 
 
 def payment_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,18 +176,30 @@ def payment_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
                              dictionary(spark, data_dir), before_ms=1_800_000, after_ms=5_000)
 
 
-def order_refund_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.order_refunds(changes(spark, data_dir), dictionary(spark, data_dir))
 
 
+def order_refund_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refund requests, published to their topic."""
+    return publish_and_read(spark, "order_refund", order_refunds(spark, data_dir), "id")
+
+
 def refund_payment_success_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return X.refund_payments_done(changes(spark, data_dir), dictionary(spark, data_dir))
+    """Completed refund payments, published to their topic."""
+    rows = X.refund_payments_done(changes(spark, data_dir), dictionary(spark, data_dir))
+    return publish_and_read(spark, "refund_payment_success", rows, "id")
 
 
-def comment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.comments(changes(spark, data_dir), dictionary(spark, data_dir))
 
 
+def comment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New reviews, published to their topic."""
+    return publish_and_read(spark, "comment", comments(spark, data_dir), "id")
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.status_changes(changes(spark, data_dir))
 
@@ -178,7 +213,9 @@ def order_to_payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.sku_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
+    """SKU order windows, loaded into their serving table."""
+    rows = TR.sku_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
+    return serve_and_read(spark, "sku_order_window", rows, topic_inputs(data_dir, "change_log", "dim_change_log"))
 
 
 def sku_order_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,7 +225,10 @@ def sku_order_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.province_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
+    """Province order windows, loaded into their serving table."""
+    rows = TR.province_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
+    return serve_and_read(spark, "province_order_window", rows,
+                          topic_inputs(data_dir, "change_log", "dim_change_log"))
 
 
 def retracted_order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,24 +244,31 @@ def sku_daily_top_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def province_daily_net_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.province_net_sales(order_detail_facts(spark, data_dir), order_refund_facts(spark, data_dir),
+    return TR.province_net_sales(order_detail_facts(spark, data_dir), order_refunds(spark, data_dir),
                                  merged_dims(spark, data_dir))
 
 
 def daily_trade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.trade_funnel(cart_add_facts(spark, data_dir), order_detail_facts(spark, data_dir),
-                           payment_success_facts(spark, data_dir), order_refund_facts(spark, data_dir))
+    pays = X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
+                             dictionary(spark, data_dir))
+    return TR.trade_funnel(cart_additions(spark, data_dir), order_detail_facts(spark, data_dir), pays,
+                           order_refunds(spark, data_dir))
 
 
 def refund_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.refund_rate_by_category(order_detail_facts(spark, data_dir), order_refund_facts(spark, data_dir),
+    return TR.refund_rate_by_category(order_detail_facts(spark, data_dir), order_refunds(spark, data_dir),
                                       merged_dims(spark, data_dir))
 
 
 def comment_rating_by_sku(spark: SparkSession, data_dir: str) -> DataFrame:
-    return TR.rating_by_sku(comment_facts(spark, data_dir))
+    return TR.rating_by_sku(comments(spark, data_dir))
 
 
 def cart_add_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users making their first cart addition of the day, per 5-second window."""
-    return M.first_of_day_window(cart_add_facts(spark, data_dir), "user_id", 5_000, "cart_add_uu_ct")
+    """Users making their first cart addition of the day, per 5-second window.
+
+    Reads the cart additions from their topic and loads the windows into a
+    serving table.
+    """
+    rows = M.first_of_day_window(cart_add_facts(spark, data_dir), "user_id", 5_000, "cart_add_uu_ct")
+    return serve_and_read(spark, "cart_add_user_window", rows, topic_inputs(data_dir, "change_log"))

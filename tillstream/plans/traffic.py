@@ -9,6 +9,7 @@ from tillstream.functions.times import as_timestamp, utc_date
 from tillstream.operators import logs as L
 from tillstream.operators import metrics as M
 from tillstream.plans.layers import materialized, topic_inputs
+from tillstream.plans.outputs import serve_and_read
 from tillstream.session import use_utc
 from tillstream.sources.applog import dirty_messages, flat_log
 from tillstream.sources.topics import once_per_seq, read_topic
@@ -29,14 +30,20 @@ def page_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log job's page output (its other outputs are separate jobs below)."""
+    """The whole log job: dead letters, start, error, display and action outputs
+    are written beside the page output, which is returned."""
+    dirty_log_quarantine(spark, data_dir)
+    for name, split in (("start_rows", L.start_rows), ("error_rows", L.error_rows),
+                        ("display_rows", L.display_rows), ("action_rows", L.action_rows)):
+        materialized(spark, name, topic_inputs(data_dir, "app_log"), lambda s=split: s(_logs(spark, data_dir)))
     return page_output(spark, data_dir)
 
 
 def dirty_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw event that cannot be used, verbatim."""
     use_utc(spark)
-    return once_per_seq(dirty_messages(read_topic(spark, data_dir, "app_log")))
+    dirty = once_per_seq(dirty_messages(read_topic(spark, data_dir, "app_log")))
+    return materialized(spark, "dirty_log", topic_inputs(data_dir, "app_log"), lambda: dirty)
 
 
 def start_log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,16 +77,23 @@ def first_visit_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return firsts.select("mid", "visit_date", "seq", as_timestamp("ts").alias("et"), "page_id")
 
 
+def _serve(spark: SparkSession, name: str, rows: DataFrame, data_dir: str) -> DataFrame:
+    return serve_and_read(spark, name, rows, topic_inputs(data_dir, "app_log"))
+
+
 def traffic_channel_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.traffic_channel_window(page_output(spark, data_dir))
+    """Reads the page output; loads the windows into their serving table."""
+    return _serve(spark, "traffic_channel_window", M.traffic_channel_window(page_output(spark, data_dir)), data_dir)
 
 
 def home_detail_visitor_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.home_detail_window(L.page_rows(_logs(spark, data_dir), repair=False))
+    rows = M.home_detail_window(L.page_rows(_logs(spark, data_dir), repair=False))
+    return _serve(spark, "home_detail_visitor_window", rows, data_dir)
 
 
 def user_login_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.login_window(L.page_rows(_logs(spark, data_dir), repair=False))
+    return _serve(spark, "user_login_window", M.login_window(L.page_rows(_logs(spark, data_dir), repair=False)),
+                  data_dir)
 
 
 def returning_login_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +106,8 @@ def search_keyword_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return M.keyword_window(M.keyword_tokens_rows(L.page_rows(_logs(spark, data_dir), repair=False)))
+    rows = M.keyword_window(M.keyword_tokens_rows(L.page_rows(_logs(spark, data_dir), repair=False)))
+    return _serve(spark, "keyword_window_counts", rows, data_dir)
 
 
 def page_path_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
