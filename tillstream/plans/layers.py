@@ -14,8 +14,10 @@ never read a half-written layer.
 from __future__ import annotations
 
 import hashlib
+import pathlib
 import uuid
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,9 +31,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Hash of the paths, total sizes, file counts and newest modification times."""
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Hash of this package's source, so a new release never reuses old layers."""
     h = hashlib.sha256()
+    root = pathlib.Path(__file__).resolve().parents[1]
+    for f in sorted(root.rglob("*.py")):
+        h.update(f.relative_to(root).as_posix().encode())
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Hash of the code version and of the inputs' paths, total sizes, file
+    counts and newest modification times."""
+    h = hashlib.sha256(code_version().encode())
     for path in paths:
         fs, p = _fs(spark, path)
         summary = fs.getContentSummary(p)
