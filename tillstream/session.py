@@ -16,9 +16,12 @@ from pyspark.sql import SparkSession
 _LOCAL_FALLBACK: dict[str, str] = {}
 
 
-def build_session(master: str | None = None, app_name: str = "tillstream", shuffle_partitions: int | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "tillstream", shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create or fetch a session with the settings these jobs assume."""
     builder = SparkSession.builder.appName(app_name)
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     builder = (
