@@ -150,8 +150,15 @@ def routed_dim_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def dim_tables(changes: DataFrame, rules: DataFrame) -> DataFrame:
-    """Rule-routed dimension tables: ``sink_table, row_key, cells``."""
-    routed = routed_dim_changes(changes, rules)
+    """Rule-routed dimension tables: ``sink_table, row_key, cells``.
+
+    Changes join rules on the source table, a key with a handful of values
+    of which one may carry a third of all changes; the rules (one row per
+    table) are therefore broadcast after a size check, never shuffled against.
+    """
+    from tillstream.operators.joins import bounded_broadcast
+
+    routed = routed_dim_changes(changes, bounded_broadcast(rules, 10_000))
     return merge_cells(routed, ["sink_table", "row_key"]).select("sink_table", "row_key", "cells")
 
 

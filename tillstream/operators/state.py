@@ -15,16 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+MAX_BLOCKS = 100_000
+
+
+def block_size(df: DataFrame, order_col: str, minimum: int) -> int:
+    """Block width so the order column's span makes at most ``MAX_BLOCKS``
+    blocks (one cheap aggregate), and at least ``minimum``."""
+    lo, hi = df.agg(F.min(order_col), F.max(order_col)).first()
+    if lo is None:
+        return minimum
+    return max(minimum, -(-(int(hi) - int(lo) + 1) // MAX_BLOCKS))
+
 
 def prior_max(df: DataFrame, value_col: str, order_col: str = "seq", keys=(), block: int = 100_000,
               out_col: str = "prior_max") -> DataFrame:
     """Add the greatest ``value_col`` over rows of the same keys with a smaller
     ``order_col`` (null for the first row of a key).
 
-    Rows are cut into blocks of ``block`` consecutive order values.  Ties in
-    ``order_col`` count as earlier only when strictly smaller.
+    Rows are cut into blocks of at least ``block`` consecutive order values
+    (wider when the span would make too many blocks).  Ties in ``order_col``
+    count as earlier only when strictly smaller.
     """
     keys = list(keys)
+    block = block_size(df, order_col, block)
     rows = df.withColumn("_blk", F.floor(F.col(order_col) / block))
     per_block = rows.groupBy(*keys, "_blk").agg(F.max(value_col).alias("_bmax"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,6 +59,7 @@ def rank_by(df: DataFrame, order_col: str = "seq", block: int = 100_000, out_col
     Block counts are prefixed over one row per block; rows add their
     position inside the block.
     """
+    block = block_size(df, order_col, block)
     rows = df.withColumn("_blk", F.floor(F.col(order_col) / block))
     per_block = rows.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
     earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
