@@ -244,3 +244,20 @@ def test_keyword_windows_ignore_case_and_width(spark):
     pages = L.page_rows(flat_log(topic(spark, values)), repair=False)
     got = {(r.stt, r.keyword): r.keyword_count for r in M.keyword_window(M.keyword_tokens_rows(pages)).collect()}
     assert got == {("2026-03-02 00:00:00", "red"): 2, ("2026-03-02 00:00:00", "tea"): 3}
+
+
+def test_read_dim_by_keys_and_limit(spark):
+    rows = [("dim_sku_info", str(i), {"id": str(i)}) for i in range(10)] + [("dim_other", "1", {"id": "1"})]
+    tables = spark.createDataFrame(rows, "sink_table string, row_key string, cells map<string,string>")
+    keys = spark.createDataFrame([("3",), ("3",), ("42",)], "sku_id string")
+    assert [r.row_key for r in D.read_dim(tables, "dim_sku_info", keys=keys).collect()] == ["3"]
+    assert [r.row_key for r in D.read_dim(tables, "dim_sku_info", limit=2).collect()] == ["0", "1"]
+    assert D.dim_row_count(tables, "dim_sku_info") == 10
+
+
+def test_split_by_terms(spark):
+    df = spark.createDataFrame([("milum",), ("tea",), (None,)], "keyword string")
+    terms = spark.createDataFrame([("milum",)], "term string")
+    listed, clean = PR.split_by_terms(df, "keyword", terms)
+    assert [r.keyword for r in listed.collect()] == ["milum"]
+    assert sorted(r.keyword or "" for r in clean.collect()) == ["", "tea"]

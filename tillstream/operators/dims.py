@@ -187,3 +187,20 @@ def category_hierarchy(merged: DataFrame) -> DataFrame:
         F.col("id").try_cast("bigint").alias("category1_id"), F.col("name").alias("b1name"))
     return c3.join(c2, "category2_id").join(c1, "category1_id").select(
         "id", "b3name", "category2_id", "b2name", "category1_id", "b1name")
+
+
+def read_dim(tables: DataFrame, sink_table: str, keys: DataFrame | None = None, limit: int | None = None
+             ) -> DataFrame:
+    """Rows of one routed dimension table: those whose key is in ``keys`` (a
+    one-column frame, semi-joined, so only matching rows move), or the first
+    ``limit`` rows by key."""
+    rows = tables.where(F.col("sink_table") == sink_table).select("row_key", "cells")
+    if keys is not None:
+        rows = rows.join(keys.select(F.col(keys.columns[0]).alias("row_key")).distinct(), "row_key", "left_semi")
+    if limit is not None:
+        rows = rows.orderBy("row_key").limit(limit)
+    return rows
+
+
+def dim_row_count(tables: DataFrame, sink_table: str) -> int:
+    return tables.where(F.col("sink_table") == sink_table).count()

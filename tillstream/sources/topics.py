@@ -97,3 +97,20 @@ def write_kafka_topic(df: DataFrame, servers: str, topic: str | None = None, key
     if topic:
         writer = writer.option("topic", topic)
     return writer.save()
+
+
+def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None = None,
+              partition_column: str | None = None, lower: int | None = None, upper: int | None = None,
+              partitions: int = 1) -> DataFrame:
+    """Rule or lookup tables loaded by SQL from a database.
+
+    With a numeric ``partition_column`` and bounds the read is split into
+    ``partitions`` parallel range queries.
+    """
+    reader = spark.read.format("jdbc").option("url", url)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    if partition_column is None:
+        return reader.option("query", query).load()
+    return (reader.option("dbtable", f"({query}) q").option("partitionColumn", partition_column)
+            .option("lowerBound", lower).option("upperBound", upper).option("numPartitions", partitions).load())
