@@ -45,3 +45,21 @@ def test_order_detail_replay_is_idempotent_and_keyed(spark):
     rows = once.collect()
     assert len({r.id for r in rows}) == len(rows)
     assert normalized_rows(rows) == normalized_rows(twice.collect())
+
+
+def test_log_split_stream_keeps_every_row_once(spark):
+    from tests.conftest import duckdb_rows
+    from tillstream.plans import reference_sql as R
+    from tillstream.streaming import logsplit as LS
+
+    batches = _batches(spark, "app_log")
+    tables = _run(spark, LS.log_split_batch, batches, replay_last=True)
+    pages = LS.log_split_output(tables, "pages").select(*[c for c in LS.L.PAGE_COLUMNS])
+    # the stream repairs the flag in arrival (seq) order
+    sql = ("WITH " + R.LOG_ROWS.replace("row_number() OVER (PARTITION BY mid ORDER BY ts, seq)",
+                                        "row_number() OVER (PARTITION BY mid ORDER BY seq)")
+           + "SELECT " + ", ".join(LS.L.PAGE_COLUMNS) + " FROM pages")
+    _, want = duckdb_rows(sql, data_dir("sf0.001"))
+    assert normalized_rows(pages.collect()) == normalized_rows(want)
+    dirty = LS.log_split_output(tables, "dirty").collect()
+    assert len({r.seq for r in dirty}) == len(dirty)

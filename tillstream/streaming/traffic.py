@@ -48,6 +48,21 @@ def _key_state(tables: BatchTables, name: str, batch_id: int, key: str) -> DataF
                                    F.max("last_date").alias("last_date"))
 
 
+def device_first_dates(logs: DataFrame, state: DataFrame) -> DataFrame:
+    """First-visit date and latest page day of each device in this batch.
+
+    A device already in ``state`` keeps its date; for a new one its first
+    log row of the batch in arrival order (page or start) fixes it: its own
+    day when it says new, else the day before.
+    """
+    first_new = logs.groupBy("mid").agg(F.min_by(F.struct(utc_date("ts").alias("d"), "is_new"), "seq").alias(
+        "f")).select(F.col("mid").alias("_fmid"), F.when(F.col("f.is_new") == "1", F.col("f.d")).otherwise(
+        F.date_sub(F.col("f.d"), 1)).alias("_fd"))
+    firsts = first_new.join(state, first_new["_fmid"].eqNullSafe(state["_smid"]), "left").select(
+        F.col("_fmid").alias("_kmid"), F.coalesce("first_date", "_fd").alias("first_date"), "last_date")
+    return firsts
+
+
 def traffic_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms: int = 10_000,
                   delay_ms: int = 1_000) -> None:
     """One micro-batch of raw app-log messages."""
@@ -55,14 +70,7 @@ def traffic_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms:
     pages = flat_log(batch).where(F.col("has_page") & ~F.col("has_start")).select(*PAGE_COLUMNS).persist()
     prev_max = _global_before(tables, batch_id)
     state = _key_state(tables, "devices", batch_id, "mid").withColumnRenamed("mid", "_smid")
-    # the first log row (page or start) of a device never seen before fixes its first-visit date
-    first_new = logs.groupBy("mid").agg(F.min_by(F.struct(utc_date("ts").alias("d"), "is_new"), "seq").alias(
-        "f")).select(F.col("mid").alias("_fmid"), F.when(F.col("f.is_new") == "1", F.col("f.d")).otherwise(
-        F.date_sub(F.col("f.d"), 1)).alias("_fd"))
-    firsts = first_new.join(state, first_new["_fmid"].eqNullSafe(state["_smid"]), "full").select(
-        F.coalesce("_fmid", "_smid").alias("_kmid"), F.coalesce("first_date", "_fd").alias("first_date"),
-        "last_date", F.coalesce(F.col("_fmid").isNotNull(), F.lit(False)).alias("_in_batch"))
-    firsts = firsts.where("_in_batch").drop("_in_batch").persist()
+    firsts = device_first_dates(logs, state).persist()
     rows = _late_flags(pages, prev_max, size_ms, delay_ms).withColumn("d", utc_date("ts"))
     rows = rows.join(firsts, rows["mid"].eqNullSafe(firsts["_kmid"]), "left").drop("_kmid")
     # latest day of the device's earlier rows: earlier batches, then earlier rows of this batch
