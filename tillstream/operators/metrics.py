@@ -123,7 +123,7 @@ def late_rows(pages: DataFrame, size_ms: int = 10_000, delay_ms: int = 1_000, bl
     ends at or before it."""
     from tillstream.operators.state import prior_max
 
-    rows = prior_max(pages.select("seq", F.col("ts").alias("et_ms")), "et_ms", "seq", block=block)
+    rows = prior_max(pages.select("seq", F.col("ts").alias("et_ms")), "et_ms", "seq", block=block, adaptive=True)
     end = window_start_ms("et_ms", size_ms) + size_ms
     out = rows.select("seq", "et_ms", end.alias("window_end_ms"),
                       (F.col("prior_max") - delay_ms).alias("watermark_ms"))

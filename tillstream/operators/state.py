@@ -28,16 +28,18 @@ def block_size(df: DataFrame, order_col: str, minimum: int) -> int:
 
 
 def prior_max(df: DataFrame, value_col: str, order_col: str = "seq", keys=(), block: int = 100_000,
-              out_col: str = "prior_max") -> DataFrame:
+              out_col: str = "prior_max", adaptive: bool = False) -> DataFrame:
     """Add the greatest ``value_col`` over rows of the same keys with a smaller
     ``order_col`` (null for the first row of a key).
 
-    Rows are cut into blocks of at least ``block`` consecutive order values
-    (wider when the span would make too many blocks).  Ties in ``order_col``
+    Rows are cut into blocks of ``block`` consecutive order values; with
+    ``adaptive`` (for whole tables) wider when the span would make too many
+    blocks.  Ties in ``order_col``
     count as earlier only when strictly smaller.
     """
     keys = list(keys)
-    block = block_size(df, order_col, block)
+    if adaptive:
+        block = block_size(df, order_col, block)
     rows = df.withColumn("_blk", F.floor(F.col(order_col) / block))
     per_block = rows.groupBy(*keys, "_blk").agg(F.max(value_col).alias("_bmax"))
     earlier_blocks = Window.partitionBy(*keys).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,13 +55,15 @@ def prior_max(df: DataFrame, value_col: str, order_col: str = "seq", keys=(), bl
         "_blk", "_before", "_inside", "_p_blk", *[f"_p_{k}" for k in keys])
 
 
-def rank_by(df: DataFrame, order_col: str = "seq", block: int = 100_000, out_col: str = "rank") -> DataFrame:
+def rank_by(df: DataFrame, order_col: str = "seq", block: int = 100_000, out_col: str = "rank",
+            adaptive: bool = True) -> DataFrame:
     """Add the 1-based position of each row in ``order_col`` order (distinct values).
 
     Block counts are prefixed over one row per block; rows add their
     position inside the block.
     """
-    block = block_size(df, order_col, block)
+    if adaptive:
+        block = block_size(df, order_col, block)
     rows = df.withColumn("_blk", F.floor(F.col(order_col) / block))
     per_block = rows.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
     earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
