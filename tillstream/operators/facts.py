@@ -225,3 +225,19 @@ def payment_latency(cdc: DataFrame) -> DataFrame:
     return joined.select("order_id", "user_id", F.col("p.payment_type").alias("payment_type"),
                          as_timestamp(created).alias("created_at"), as_timestamp(paid).alias("paid_at"),
                          (paid - created).alias("latency_ms"))
+
+
+def favourites_added(cdc: DataFrame) -> DataFrame:
+    """Products users added to favourites (new favourite rows)."""
+    rows = table_changes(cdc, "favor_info", ops=("c",)).where(nonempty(F.col("after")))
+    return once_per_seq(rows.select(
+        "seq", *[F.col("after")[c].alias(c) for c in ("id", "user_id", "sku_id", "spu_id")],
+        ms_time(F.col("after")["create_time"]).alias("create_time"), "ts_ms"))
+
+
+def user_sign_ups(cdc: DataFrame) -> DataFrame:
+    """New user accounts (user inserts), with their sign-up time and UTC date."""
+    rows = table_changes(cdc, "user_info", ops=("c",)).where(nonempty(F.col("after")))
+    return once_per_seq(rows.select(
+        "seq", F.col("after")["id"].alias("user_id"), ms_time(F.col("after")["create_time"]).alias("create_time"),
+        ms_date(F.col("after")["create_time"]).alias("date_id"), "ts_ms"))

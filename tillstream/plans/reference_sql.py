@@ -851,3 +851,15 @@ SELECT category1_id, category1_name, ordered_amount, refunded_amount,
          AS refund_rate
 FROM a
 """
+
+FAVOR_ADD_FACTS = "WITH " + _changes("change_log") + """
+SELECT seq, af->>'id' AS id, af->>'user_id' AS user_id, af->>'sku_id' AS sku_id, af->>'spu_id' AS spu_id,
+       epoch_ms(TRY_CAST(af->>'create_time' AS BIGINT)) AS create_time, ts_ms
+FROM cdc WHERE db = 'shop' AND tbl = 'favor_info' AND op = 'c' AND COALESCE(len(json_keys(af)) > 0, false)
+"""
+
+USER_REGISTER_FACTS = "WITH " + _changes("change_log") + """
+SELECT seq, af->>'id' AS user_id, epoch_ms(TRY_CAST(af->>'create_time' AS BIGINT)) AS create_time,
+       CAST(epoch_ms(TRY_CAST(af->>'create_time' AS BIGINT)) AS DATE) AS date_id, ts_ms
+FROM cdc WHERE db = 'shop' AND tbl = 'user_info' AND op = 'c' AND COALESCE(len(json_keys(af)) > 0, false)
+"""

@@ -272,3 +272,13 @@ def cart_add_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = M.first_of_day_window(cart_add_facts(spark, data_dir), "user_id", 5_000, "cart_add_uu_ct")
     return serve_and_read(spark, "cart_add_user_window", rows, topic_inputs(data_dir, "change_log"))
+
+
+def favor_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products added to favourites, published to their topic."""
+    return publish_and_read(spark, "favor_add", X.favourites_added(changes(spark, data_dir)), "id")
+
+
+def user_register_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New user sign-ups, published to their topic."""
+    return publish_and_read(spark, "user_register", X.user_sign_ups(changes(spark, data_dir)), "user_id")
