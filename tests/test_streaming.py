@@ -63,3 +63,31 @@ def test_log_split_stream_keeps_every_row_once(spark):
     assert normalized_rows(pages.collect()) == normalized_rows(want)
     dirty = LS.log_split_output(tables, "dirty").collect()
     assert len({r.seq for r in dirty}) == len(dirty)
+
+
+def test_streamed_scores_cover_every_window_and_replay_cleanly(spark):
+    from tillstream.operators import profiles as PR
+    from tillstream.operators.dims import category_hierarchy
+    from tillstream.plans.profiles import _compare, running_user_profile
+    from tillstream.plans.trade import merged_dims
+    from tillstream.streaming import profiles as SP
+
+    folder = data_dir("sf0.001")
+    hierarchy = category_hierarchy(merged_dims(spark, folder))
+    compare = _compare(spark, folder)
+    batches = _batches(spark, "app_log")
+
+    def run(replay):
+        tables = BatchTables(spark, tempfile.mkdtemp(prefix="stream-test-"))
+        for i, b in enumerate(batches):
+            SP.score_batch(b, i, tables, hierarchy, compare)
+        if replay:
+            SP.score_batch(batches[1], 1, tables, hierarchy, compare)
+        return SP.latest_scores(tables)
+
+    once, twice = run(False), run(True)
+    assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
+    keys = ["window_start", "uid"]
+    want = PR.latest_per_window(running_user_profile(spark, folder)).select(*keys)
+    assert normalized_rows(once.select(*keys).collect()) == normalized_rows(want.collect())
+    assert once.where("pv < 1").count() == 0

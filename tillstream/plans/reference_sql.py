@@ -751,7 +751,7 @@ FROM named n LEFT JOIN dim_rules r ON r.sink_table = n.sink_table LEFT JOIN coun
 
 DIM_KEY_LOOKUP = _DIM_TABLES_BODY + """,
 keys2 AS (SELECT DISTINCT af->>'sku_id' AS sku_id FROM bcdc
-          WHERE db = 'shop' AND tbl = 'order_detail' AND op IN ('c', 'u') AND af->>'sku_id' IS NOT NULL)
+          WHERE tbl = 'order_detail' AND op IN ('c', 'u') AND af->>'sku_id' IS NOT NULL)
 SELECT k.sku_id, d.cells IS NOT NULL AS found, d.cells['sku_name'] AS sku_name,
        TRY_CAST(d.cells['price'] AS DECIMAL(16, 2)) AS price, d.cells['spu_id'] AS spu_id,
        d.cells['category3_id'] AS category3_id

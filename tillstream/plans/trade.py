@@ -91,8 +91,7 @@ def rebuild_dims_on_rule_change(spark: SparkSession, data_dir: str) -> DataFrame
 def dim_key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every SKU id order lines reference, looked up in the routed SKU dimension."""
     cdc = changes(spark, data_dir)
-    keys = cdc.where((F.col("db") == "shop") & (F.col("source_table") == "order_detail")
-                     & F.col("op").isin("c", "u")).select(F.col("after")["sku_id"].alias("sku_id")).where(
+    keys = cdc.where((F.col("source_table") == "order_detail") & F.col("op").isin("c", "u")).select(F.col("after")["sku_id"].alias("sku_id")).where(
         F.col("sku_id").isNotNull()).distinct()
     sku = dim_tables_from_changes(spark, data_dir).where(F.col("sink_table") == "dim_sku_info").select(
         F.col("row_key").alias("sku_id"), "cells")
