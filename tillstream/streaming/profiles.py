@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillstream.functions.times import window_start_ms
 from tillstream.operators import logs as L
 from tillstream.operators import profiles as PR
 from tillstream.sources.applog import flat_log

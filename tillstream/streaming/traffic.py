@@ -20,7 +20,6 @@ from tillstream.operators.logs import PAGE_COLUMNS
 from tillstream.operators.state import prior_max
 from tillstream.sources.applog import flat_log
 from tillstream.sources.cdc import parse_changes
-from tillstream.sources.topics import once_per_seq
 from tillstream.streaming.batches import BatchTables
 
 TRAFFIC_DIMS = ["vc", "ch", "ar", "is_new"]
