@@ -91,3 +91,21 @@ def test_streamed_scores_cover_every_window_and_replay_cleanly(spark):
     want = PR.latest_per_window(running_user_profile(spark, folder)).select(*keys)
     assert normalized_rows(once.select(*keys).collect()) == normalized_rows(want.collect())
     assert once.where("pv < 1").count() == 0
+
+
+def test_dimension_stream_equals_batch_tables(spark):
+    from tillstream.plans import trade
+    from tillstream.streaming import dims as SD
+
+    folder = data_dir("sf0.001")
+    rules = trade.current_dim_rules(spark, folder)
+    tables = BatchTables(spark, tempfile.mkdtemp(prefix="stream-test-"))
+    batch_id = 0
+    for log, name in ((0, "dim_change_log"), (1, "change_log")):
+        for b in _batches(spark, name, parts=2):
+            SD.dim_batch(b, batch_id, tables, rules, log)
+            batch_id += 1
+    SD.dim_batch(_batches(spark, "change_log", parts=2)[1], batch_id - 1, tables, rules, 1)  # a replay
+    got = SD.dim_state(tables, rules)
+    want = trade.dim_tables_from_changes(spark, folder)
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
