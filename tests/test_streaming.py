@@ -109,3 +109,16 @@ def test_dimension_stream_equals_batch_tables(spark):
     got = SD.dim_state(tables, rules)
     want = trade.dim_tables_from_changes(spark, folder)
     assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+
+
+def test_fact_routing_stream_equals_batch(spark):
+    from tillstream.plans import trade
+    from tillstream.streaming import facts as SF
+
+    folder = data_dir("sf0.001")
+    rule_cdc = trade.changes(spark, folder, "rule_change_log")
+    batches = _batches(spark, "change_log")
+    tables = _run(spark, lambda b, i, t: SF.route_batch(b, i, t, rule_cdc), batches, replay_last=True)
+    got = SF.routed_output(tables)
+    want = trade.route_changes(trade.changes(spark, folder), rule_cdc)
+    assert normalized_rows(got.collect()) == normalized_rows(want.collect())

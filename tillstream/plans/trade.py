@@ -125,10 +125,13 @@ def dirty_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters_and_read(spark, "change_log", dirty)
 
 
-def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business changes matched to the fact rule live at their time, pruned to its columns."""
-    cdc = changes(spark, data_dir)
-    versions = D.fact_rule_versions(changes(spark, data_dir, "rule_change_log")).where(F.col("op") != "d")
+def route_changes(cdc: DataFrame, rule_cdc: DataFrame) -> DataFrame:
+    """Business changes matched to the fact rule live at their time, pruned to its columns.
+
+    The rule versions (a handful per source table and change type) are
+    broadcast after a size check; each change meets at most one version.
+    """
+    versions = D.fact_rule_versions(rule_cdc).where(F.col("op") != "d")
     rows = cdc.where((F.col("db") == "shop") & F.col("op").isNotNull() & ~F.col("op").startswith("bootstrap-"))
     rows = rows.select("seq", "source_table", "op", image().alias("img"), "ts_ms")
     versions = bounded_broadcast(versions.drop("op"), 10_000)
@@ -138,7 +141,13 @@ def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
                   & (versions["valid_to"].isNull() | (rows["ts_ms"] < versions["valid_to"])))
     out = j.select("seq", rows["source_table"], "op", "sink_table",
                    D.keep_listed(F.col("img"), F.col("sink_columns")).alias("data"), "ts_ms")
-    return routed_and_read(spark, "facts", once_per_seq(out), "sink_table", "seq").select(
+    return once_per_seq(out)
+
+
+def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business changes routed by the live fact rules, written to the topic each rule names."""
+    routed = route_changes(changes(spark, data_dir), changes(spark, data_dir, "rule_change_log"))
+    return routed_and_read(spark, "facts", routed, "sink_table", "seq").select(
         "seq", "source_table", "op", "sink_table", "data", "ts_ms")
 
 
