@@ -31,11 +31,20 @@ def page_output(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log job: dead letters, start, error, display and action outputs
-    are written beside the page output, which is returned."""
-    dirty_log_quarantine(spark, data_dir)
-    for name, split in (("start_rows", L.start_rows), ("error_rows", L.error_rows),
-                        ("display_rows", L.display_rows), ("action_rows", L.action_rows)):
-        materialized(spark, name, topic_inputs(data_dir, "app_log"), lambda s=split: s(_logs(spark, data_dir)))
+    are written beside the page output, which is returned.
+
+    The outputs are independent jobs over the parsed log, so they are
+    submitted together and share the cluster.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    _logs(spark, data_dir)
+    builds = [lambda: dirty_log_quarantine(spark, data_dir), lambda: page_output(spark, data_dir)]
+    for output in (start_log_facts, error_log_facts, display_facts, action_facts):
+        builds.append(lambda o=output: o(spark, data_dir))
+    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
+        for f in [pool.submit(b) for b in builds]:
+            f.result()
     return page_output(spark, data_dir)
 
 
@@ -46,20 +55,28 @@ def dirty_log_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialized(spark, "dirty_log", topic_inputs(data_dir, "app_log"), lambda: dirty)
 
 
+def _split_output(spark: SparkSession, data_dir: str, name: str, split) -> DataFrame:
+    return materialized(spark, name, topic_inputs(data_dir, "app_log"), lambda: split(_logs(spark, data_dir)))
+
+
 def start_log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.start_rows(_logs(spark, data_dir))
+    """The log job's start output."""
+    return _split_output(spark, data_dir, "start_rows", L.start_rows)
 
 
 def error_log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.error_rows(_logs(spark, data_dir))
+    """The log job's error output."""
+    return _split_output(spark, data_dir, "error_rows", L.error_rows)
 
 
 def display_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.display_rows(_logs(spark, data_dir))
+    """The log job's display output."""
+    return _split_output(spark, data_dir, "display_rows", L.display_rows)
 
 
 def action_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return L.action_rows(_logs(spark, data_dir))
+    """The log job's action output."""
+    return _split_output(spark, data_dir, "action_rows", L.action_rows)
 
 
 def repair_new_visitor_flag(spark: SparkSession, data_dir: str) -> DataFrame:
