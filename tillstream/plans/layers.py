@@ -78,3 +78,15 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
 
 def topic_inputs(data_dir: str, *names: str) -> list[str]:
     return [table_path(data_dir, n) for n in names]
+
+
+def build_together(*builds: Callable[[], object]) -> list:
+    """Run independent builds (each one or more Spark jobs) at the same time.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    independent layers share the cluster instead of waiting in line.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, len(builds))) as pool:
+        return [f.result() for f in [pool.submit(b) for b in builds]]

@@ -10,7 +10,7 @@ from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
 from tillstream.operators.joins import bounded_broadcast
-from tillstream.plans.layers import materialized, topic_inputs
+from tillstream.plans.layers import build_together, materialized, topic_inputs
 from tillstream.plans.outputs import dead_letters_and_read, publish_and_read, routed_and_read, serve_and_read
 from tillstream.session import use_utc
 from tillstream.sources.cdc import ROW_OPS, image, nonempty, parse_changes
@@ -65,6 +65,8 @@ def dim_tables_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rules, so a rule that gained columns fills them for old rows, and a
     deleted rule's table is simply not there any more.
     """
+    build_together(*[lambda n=name: changes(spark, data_dir, n)
+                     for name in ("dim_change_log", "change_log", "rule_change_log")])
     rules = current_dim_rules(spark, data_dir)
     return materialized(spark, "dim_tables", topic_inputs(data_dir, "dim_change_log", "change_log",
                                                            "rule_change_log"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.times import as_timestamp, utc_date
 from tillstream.operators import logs as L
 from tillstream.operators import metrics as M
-from tillstream.plans.layers import materialized, topic_inputs
+from tillstream.plans.layers import build_together, materialized, topic_inputs
 from tillstream.plans.outputs import serve_and_read
 from tillstream.session import use_utc
 from tillstream.sources.applog import dirty_messages, flat_log
@@ -36,15 +36,9 @@ def traffic_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
     The outputs are independent jobs over the parsed log, so they are
     submitted together and share the cluster.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     _logs(spark, data_dir)
-    builds = [lambda: dirty_log_quarantine(spark, data_dir), lambda: page_output(spark, data_dir)]
-    for output in (start_log_facts, error_log_facts, display_facts, action_facts):
-        builds.append(lambda o=output: o(spark, data_dir))
-    with ThreadPoolExecutor(max_workers=len(builds)) as pool:
-        for f in [pool.submit(b) for b in builds]:
-            f.result()
+    build_together(*[lambda o=output: o(spark, data_dir) for output in (
+        dirty_log_quarantine, page_output, start_log_facts, error_log_facts, display_facts, action_facts)])
     return page_output(spark, data_dir)
 
 
