@@ -212,14 +212,17 @@ def test_running_profile_blocks_match_brute_force(spark):
                      "m", "b", rng.choice(["tea", "tent", None, ""]), rng.randint(0, 10_000_000)))
     df = spark.createDataFrame(rows, "seq bigint, uid string, os string, ch string, md string, ba string, "
                                      "search_item string, ts bigint")
-    got = {r.seq: r for r in PR.running_profile(df, block_ms=1_000_000).collect()}
     pdf = pd.DataFrame(rows, columns=["seq", "uid", "os", "ch", "md", "ba", "search_item", "ts"])
-    for _, r in pdf.iterrows():
-        hist = pdf[(pdf.uid == r.uid) & ((pdf.ts < r.ts) | ((pdf.ts == r.ts) & (pdf.seq <= r.seq)))]
-        assert got[r.seq].pv == len(hist)
-        for c in ("os", "ch", "search_item"):
-            vals = sorted({v for v in hist[c] if v is not None and v != ""})
-            assert getattr(got[r.seq], c) == ",".join(vals)
+    # the second run cuts every block holding more than 5 rows at time quantiles
+    for max_rows in (2_000_000, 5):
+        got = {r.seq: r for r in PR.running_profile(df, block_ms=1_000_000, max_block_rows=max_rows).collect()}
+        assert len(got) == len(rows)
+        for _, r in pdf.iterrows():
+            hist = pdf[(pdf.uid == r.uid) & ((pdf.ts < r.ts) | ((pdf.ts == r.ts) & (pdf.seq <= r.seq)))]
+            assert got[r.seq].pv == len(hist)
+            for c in ("os", "ch", "search_item"):
+                vals = sorted({v for v in hist[c] if v is not None and v != ""})
+                assert getattr(got[r.seq], c) == ",".join(vals)
 
 
 def test_interval_join_finds_every_pair(spark):
