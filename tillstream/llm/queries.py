@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, source_mixing, url_filter
+from tillstream.llm import decontamination, exact_dedup, lm_scoring, source_mixing, token_counts, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -15,7 +16,8 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a curriculum over all documents takes of each, in training order."""
-    mix = source_mixing.curriculum(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    sizes = _table(spark, folder, "documents").select("doc_id", "source", source_mixing.word_count(F.col("text")).alias("size"))
+    mix = source_mixing.curriculum(sizes, F.col("size"))
     return mix.select("row.doc_id", "size", "source_size", "target", "taken", "positions")
 
 
@@ -34,3 +36,21 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block each page by its address."""
     return url_filter.judge_urls(_table(spark, folder, "pages").select("page_id", "url"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probabilities of low quality and toxicity of each document, and whether it is rejected."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score_toxicity(documents, _table(spark, folder, "labels")).select(
+        "row.doc_id", "result.low_quality", F.col("result.toxic").alias("toxicity"), (F.col("result.toxic") >= toxicity.REJECT_FROM).alias("toxic"))
+
+
+def tokens_per_document(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of each document; ``vocabulary`` defaults to the 32k-piece model in the folder TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.count_tokens(_table(spark, folder, "documents").select("doc_id", "text"), path).select("row.doc_id", "result.*")
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Masked pseudo-likelihood of each document under a model of the whole corpus."""
+    return lm_scoring.score_documents(_table(spark, folder, "documents").select("doc_id", "text")).select("row.doc_id", "result.*")
