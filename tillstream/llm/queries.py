@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, lm_scoring, source_mixing, token_counts, toxicity, url_filter
+from tillstream.llm import decontamination, exact_dedup, lm_scoring, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,15 @@ def tokens_per_document(spark: SparkSession, folder: str, vocabulary: str | None
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Masked pseudo-likelihood of each document under a model of the whole corpus."""
     return lm_scoring.score_documents(_table(spark, folder, "documents").select("doc_id", "text")).select("row.doc_id", "result.*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document shares with earlier ones in passages of 50 words or more."""
+    cut = substring_dedup.drop_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", "kept_sha256", "n_spans")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes that each document shares with earlier ones in strings of 50 bytes or more."""
+    cut = suffix_dedup.drop_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
