@@ -72,17 +72,19 @@ def _contexts(kinds: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _forward(weights: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden layer and log-probability of each class."""
-    hidden = np.tanh(weights[0][contexts].sum(axis=1) + weights[1])
-    scores = hidden @ weights[2] + weights[3]
-    scores -= scores.max(axis=1, keepdims=True)
-    return hidden, scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+    """Hidden layer and score of each class; tanh keeps the scores small enough to be raised as they are."""
+    total = weights[0][contexts[:, 0]]
+    for place in contexts.T[1:]:
+        total += weights[0][place]
+    hidden = np.tanh(total + weights[1])
+    return hidden, hidden @ weights[2] + weights[3]
 
 
 def _step(weights: list[np.ndarray], contexts: np.ndarray, kinds: np.ndarray, rate: float) -> None:
     """One gradient step on the masked words' classes."""
-    hidden, logs = _forward(weights, contexts)
-    error = np.exp(logs)
+    hidden, scores = _forward(weights, contexts)
+    error = np.exp(scores)
+    error /= error.sum(axis=1, keepdims=True)
     error[np.arange(len(kinds)), kinds] -= 1
     error /= len(kinds)
     back = (error @ weights[2].T) * (1 - hidden * hidden)
@@ -141,8 +143,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
             logs = np.zeros(len(kinds) + 1)
             for at in range(0, len(kinds), BATCH):
                 part = slice(at, at + BATCH)
-                found = _forward(weights, contexts[part])[1]
-                logs[at + 1:at + 1 + len(found)] = found[np.arange(len(found)), kinds[part]] + within[cells[part]]
+                scores = _forward(weights, contexts[part])[1]
+                chosen = scores[np.arange(len(scores)), kinds[part]] + within[cells[part]]
+                logs[at + 1:at + 1 + len(scores)] = chosen - np.log(np.exp(scores).sum(axis=1))
             words.append(np.diff(first))
             sums.append(np.diff(np.cumsum(logs)[first]))
         n, total = np.concatenate(words), np.concatenate(sums)

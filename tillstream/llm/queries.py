@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, lm_scoring, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
+from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +66,8 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes that each document shares with earlier ones in strings of 50 bytes or more."""
     cut = suffix_dedup.drop_repeated_strings(_table(spark, folder, "documents").select("doc_id", "text"))
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", "kept_sha256")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates of each document."""
+    return order_minhash.near_duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text")).select("row.doc_id", "class_id", "class_size")

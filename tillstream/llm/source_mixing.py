@@ -93,8 +93,9 @@ def curriculum(docs: DataFrame, size: Column | None = None, weights: tuple[float
         F.filter(F.sequence(F.lit(0), F.lit(max_repeats)), lambda k: k < times),
         lambda k: moment((F.col("start") + k * F.col("source_size")) / F.col("demand"), first))
     return (
-        placed.select("row", "size", "source_size", "target", "taken", positions.alias("positions"))
-        .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+        placed.select("row", "size", "source_size", "target", "taken", positions.alias("positions"), "place")
+        # Documents that are not taken share the end; their hash places spread them over its partitions.
+        .orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "place").drop("place")
     )
 
 
