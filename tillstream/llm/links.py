@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.session import shared_dir
+
 
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every node of ``links`` (a, b): the least node of its component.
@@ -12,6 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node's greater neighbours move to its least neighbour,
     then its smaller ones do.  A node with very many links is only ever aggregated, never gathered.
     """
+    shared_dir(links.sparkSession)  # names the checkpoint folder of a local session without one
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     before = None
     while True:

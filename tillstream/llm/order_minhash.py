@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from tillstream.llm import texts
 from tillstream.llm.links import components
+from tillstream.session import shared_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -137,6 +138,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     it shares, and once more among those that differ from it.  Texts without words, null ones included, stay
     alone: their class is their own doc_id.  Repeated rows share a class; an empty table gives an empty result.
     """
+    shared_dir(docs.sparkSession)  # names the checkpoint folder of a local session without one
     sketch = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("packed", T.BinaryType())])
     rows = texts.annotate(docs, sketch, _sketch)
     nodes = rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")).checkpoint()

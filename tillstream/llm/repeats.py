@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm import texts
+from tillstream.session import shared_dir
 
 #: Second and third fingerprints, independent of the default one.
 _SECOND, _THIRD = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
@@ -185,6 +186,7 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, half: int) -> DataFr
     Null texts are empty.  Rows that share a doc_id never remove from each other; rows without a doc_id come
     after all others.  An empty table gives an empty result.
     """
+    shared_dir(docs.sparkSession)  # names the checkpoint folder of a local session without one
     rows = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
         F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
