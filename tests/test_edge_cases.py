@@ -19,6 +19,7 @@ from tillstream.operators import metrics as M
 from tillstream.operators import profiles as PR
 from tillstream.operators import trade as TR
 from tillstream.operators.state import prior_max, rank_by
+from tillstream.plans import outputs
 from tillstream.sources.applog import dirty_messages, flat_log
 from tillstream.sources.cdc import latest_rows, parse_changes, table_changes
 
@@ -264,3 +265,22 @@ def test_split_by_terms(spark):
     listed, clean = PR.split_by_terms(df, "keyword", terms)
     assert [r.keyword for r in listed.collect()] == ["milum"]
     assert sorted(r.keyword or "" for r in clean.collect()) == ["", "tea"]
+
+
+def test_no_message_stops_the_log_job(spark):
+    """Made-up broken messages: trailing text, times that are no numbers or no dates."""
+    good = '{"common":{"mid":"a"},"ts":1772409600000}'
+    bad = [good + " trailing", good + "]", good + "," + good] + [
+        '{"common":{"mid":"a"},"ts":%s}' % ts for ts in ('"NaN"', '"Infinity"', "1e17", "1e30", "null")]
+    messages = topic(spark, [good, *bad])
+    assert [r.ts for r in flat_log(messages).collect()] == [1772409600000]
+    assert sorted(r.value for r in dirty_messages(messages).collect()) == sorted(bad)
+    times = {r.seq: r.et for r in L.event_time_rows(messages).collect()}
+    assert len(times) == 6 and sum(t is not None for t in times.values()) == 1
+    assert not any(r.is_object for r in parse_changes(topic(spark, ['{"op":"c"} x', '{"op":"c"}]'])).collect())
+
+
+def test_outputs_take_empty_results(spark):
+    none = spark.createDataFrame([], "topic_name string, id long")
+    assert outputs.routed_and_read(spark, "none", none, "topic_name").collect() == []
+    assert outputs.dead_letters_and_read(spark, "none", none).collect() == []

@@ -35,3 +35,9 @@ def _tokens(texts: pd.Series) -> pd.Series:
 def keyword_tokens(text) -> Column:
     """``array<string>`` of the tokens of a phrase column (empty for null)."""
     return _tokens(F.col(text) if isinstance(text, str) else text)
+
+
+def is_one_object(value: Column) -> Column:
+    """Whether a text is exactly one JSON object, with nothing but white space around it."""
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    return F.coalesce(alone & value.rlike(r"^\s*\{") & value.rlike(r"\}\s*$"), F.lit(False))

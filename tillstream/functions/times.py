@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
 SECONDS_LIMIT = 10**10  # a numeric time below this is in seconds, else in milliseconds
+LAST_MS = 253_402_300_799_999  # the end of year 9999; later times are no event times
 TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -20,9 +21,10 @@ def col_(c) -> Column:
 
 
 def event_ms(ts) -> Column:
-    """Epoch milliseconds from a numeric time given in seconds or milliseconds."""
+    """Epoch milliseconds from a numeric time given in seconds or milliseconds; null beyond year 9999."""
     t = col_(ts)
-    return F.when(t < SECONDS_LIMIT, t * 1000).otherwise(t).cast("bigint")
+    ms = F.when(t < SECONDS_LIMIT, t * 1000).otherwise(t)
+    return F.when(F.abs(ms) <= LAST_MS, ms).cast("bigint")
 
 
 def time_unit(ts) -> Column:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.functions.text import is_one_object
 from tillstream.functions.times import as_timestamp, empty, time_unit, utc_date, event_ms
 from tillstream.sources.applog import COMMON_FIELDS, parse_log
 from tillstream.sources.topics import once_per_seq
@@ -121,8 +122,8 @@ def action_rows(logs: DataFrame) -> DataFrame:
 def event_time_rows(raw: DataFrame) -> DataFrame:
     """Every message that is a JSON object, with its time unit, event time and
     arrival lag; a message without a numeric ``ts`` has null time."""
-    parsed = parse_log(raw).where(F.json_object_keys("value").isNotNull()).select(
-        "seq", "arrival", F.col("j.ts").alias("ts_raw"))
+    parsed = parse_log(raw).where(is_one_object(F.col("value"))).select(
+        "seq", "arrival", F.when(event_ms("j.ts").isNotNull(), F.col("j.ts")).alias("ts_raw"))
     et_ms = event_ms("ts_raw")
     return once_per_seq(parsed.select(
         "seq",

@@ -30,13 +30,14 @@ def serve_and_read(spark: SparkSession, name: str, df: DataFrame, inputs: list[s
     path = f"{shared_dir(spark)}/serving/{name}"
     batch_id = int(fingerprint(spark, inputs)[:12], 16)
     sinks.load_serving(df, path, batch_id)
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).select(*df.columns)
+    stored = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema  # an empty result leaves no file to infer it from
+    return spark.read.schema(stored).parquet(path).where(F.col("batch_id") == batch_id).select(*df.columns)
 
 
 def dead_letters_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     path = run_dir(spark, f"dead_letters/{name}")
     sinks.write_dead_letters(df, path)
-    return spark.read.parquet(path).select(*df.columns)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def routed_and_read(spark: SparkSession, name: str, df: DataFrame, topic_col: str, key_col: str | None = None,
@@ -45,6 +46,6 @@ def routed_and_read(spark: SparkSession, name: str, df: DataFrame, topic_col: st
     path = run_dir(spark, f"routed/{name}")
     sinks.publish_routed(df, path, topic_col, key_col)
     schema = df.drop(topic_col).schema
-    raw = spark.read.parquet(path)
+    raw = spark.read.schema("key string, value string, topic string").parquet(path)
     return raw.select(F.col("topic").alias(topic_col), F.from_json("value", schema).alias("r")).select(
         "r.*", topic_col).select(*df.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.functions.text import is_one_object
 from tillstream.functions.times import event_ms
 
 COMMON_FIELDS = ("ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc")
@@ -44,10 +45,13 @@ LOG_SCHEMA = T.StructType([
 
 
 def parse_log(raw: DataFrame) -> DataFrame:
-    """Add the parsed event ``j`` and the ``is_log_row`` flag to raw messages."""
+    """Add the parsed event ``j`` and the ``is_log_row`` flag to raw messages.
+
+    A log row is one whole JSON object with ``common`` and a number ``ts`` that is a possible time.
+    """
     j = F.from_json(F.col("value"), LOG_SCHEMA)
     return raw.withColumn("j", j).withColumn(
-        "is_log_row", F.coalesce(F.col("j.common").isNotNull() & F.col("j.ts").isNotNull(), F.lit(False))
+        "is_log_row", is_one_object(F.col("value")) & F.col("j.common").isNotNull() & event_ms(F.col("j.ts")).isNotNull()
     )
 
 
@@ -86,7 +90,7 @@ def flat_log(raw: DataFrame) -> DataFrame:
 
 def dirty_messages(raw: DataFrame) -> DataFrame:
     """Messages that are not log rows, verbatim: null, not JSON, not an object,
-    no object ``common`` or no numeric ``ts``."""
+    no object ``common`` or no ``ts`` that is a possible time."""
     return parse_log(raw).where(~F.col("is_log_row")).select("seq", "value")
 
 

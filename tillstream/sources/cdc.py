@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillstream.functions.text import is_one_object
+
 _S = T.StringType()
 IMAGE = T.MapType(_S, _S)
 
@@ -40,12 +42,13 @@ def parse_changes(raw: DataFrame) -> DataFrame:
     ``is_object`` is false for null values and text that is not a JSON object;
     such rows have null envelope fields.
     """
-    e = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
+    whole = is_one_object(F.col("value"))
+    e = F.when(whole, F.from_json(F.col("value"), ENVELOPE_SCHEMA))
     return raw.select(
         "seq",
         "arrival",
         "value",
-        F.json_object_keys("value").isNotNull().alias("is_object"),
+        whole.alias("is_object"),
         e.alias("e"),
     ).select(
         "seq", "arrival", "value", "is_object",
