@@ -1,11 +1,12 @@
 """Find every stretch of text whose fixed-length windows occur in an earlier document.
 
-A window of ``length`` units (words or bytes) is looked for in two levels.  First only
-sampled windows of about half the length count: in each full window the half window with the
-least fingerprint, so equal full windows always share a sample and a few in a hundred
+A window of ``length`` units (words or bytes) is looked for in levels of growing length.
+First only sampled windows of about half the length count: in each full window the half window
+with the least fingerprint, so equal full windows always share a sample and a few in a hundred
 positions are enough.  Samples that occur once in the corpus end there.  Where a sample is
-repeated, the full windows around it are compared: as a whole run where the run is
-repeated too, and one by one where documents part.  The result is exact.
+repeated, the full windows around it are compared as a whole run.  Where documents part, the
+same is done with samples of four fifths of the length, and only what is left, at the very edges
+of shared passages, is compared window by window.  The result is exact.
 
 Each batch first settles what it can see itself and passes on one representative, so the
 most common passage puts a few rows per batch, not one per document, on any key.
@@ -18,8 +19,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.llm import texts
 from tillstream.session import shared_dir
@@ -43,8 +46,11 @@ def units(data: np.ndarray, bounds: np.ndarray, unit: str) -> tuple[np.ndarray,
     return texts.word_codes(data, starts, ends), first
 
 
-def _runs(codes: np.ndarray, first: np.ndarray, length: int, half: int) -> tuple[np.ndarray, ...]:
-    """Runs of window starts that share a sample: (text, start, number, sample code, run code)."""
+def _runs(codes: np.ndarray, first: np.ndarray, length: int, half: int, asked: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Runs of window starts that share a sample: (text, start, number, sample code, run code).
+
+    ``asked`` tells for every unit whether the window that starts there counts; without it all do.
+    """
     last = len(codes) - length + 1
     if last <= 0:
         return (np.zeros(0, dtype=np.int64),) * 5
@@ -61,8 +67,10 @@ def _runs(codes: np.ndarray, first: np.ndarray, length: int, half: int) -> tuple
     place = (least & _PLACE).astype(np.int64)
     text = np.repeat(np.arange(len(first) - 1), np.diff(first))[:last]
     valid = np.arange(last) + length <= first[text + 1]
+    if asked is not None:
+        valid &= asked[:last]
     opens = valid.copy()
-    opens[1:] &= (place[1:] != place[:-1]) | (text[1:] != text[:-1])
+    opens[1:] &= ~valid[:-1] | (place[1:] != place[:-1]) | (text[1:] != text[:-1])
     start = np.flatnonzero(opens)
     ends = np.flatnonzero(valid & ~np.append(valid[1:] & ~opens[1:], False)) + 1
     whole = texts.span_codes(codes, start, ends + length - 1, _SECOND) + (place[start] - start).astype(np.uint64)
@@ -95,16 +103,48 @@ def _settle(t: dict[str, np.ndarray], final: bool) -> dict[str, np.ndarray]:
     return {c: np.concatenate([v, v[asks]]) for c, v in (t | {"kind": kind}).items()} | {"asks": np.concatenate([kind == ASK, np.ones(len(asks), dtype=bool)])}
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compressed texts, so that joins move less than half."""
+    pack = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = pa.array([pack(t.as_buffer()) for t in batch.column("text")], pa.binary())
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", packed)
+
+
+def _texts(batch: pa.RecordBatch) -> pa.Array:
+    """The texts of a batch, packed or not."""
+    column = batch.column("text")
+    if not pa.types.is_binary(column.type):
+        return column
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(t.as_buffer()) for t in column], pa.large_binary()).cast(pa.large_string())
+
+
 def marked_runs(docs: DataFrame, unit: str, length: int, half: int) -> DataFrame:
-    """(row_key, start, n, kind) of repeated runs, from docs (row_key, doc, text)."""
+    """(row_key, start, n, kind) of repeated runs, from docs (row_key, doc, text).
+
+    With a column ``marks``, only windows of the runs that are to be compared count.
+    """
+    marked = "marks" in docs.columns
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, key = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "row_key"))
             found = []
-            for at, data, bounds in texts.pieces(batch.column("text")):
-                text, start, n, code, run = _runs(*units(data, bounds, unit), length, half)
+            if marked:
+                row, begin, many = _apart(batch.column("marks"))
+            for at, data, bounds in texts.pieces(_texts(batch)):
+                asked = None
+                if marked:
+                    here = slice(*np.searchsorted(row, (at, at + len(bounds) - 1)))
+                    if here.start == here.stop:
+                        continue
+                codes, first = units(data, bounds, unit)
+                if marked:
+                    asked = np.zeros(len(codes), dtype=bool)
+                    asked[_spread(first[row[here] - at] + begin[here], many[here])] = True
+                text, start, n, code, run = _runs(codes, first, length, half, asked)
                 found.append((code, run, doc[at + text], key[at + text], start, n, np.zeros(len(n))))
             if not found:
                 continue
@@ -142,15 +182,20 @@ def _marks(column: pa.Array) -> tuple[np.ndarray, ...]:
     return (np.repeat(np.arange(len(column)), counts), *(flat.field(k).to_numpy(zero_copy_only=False).astype(np.int64) for k in range(3)))
 
 
+def _apart(column: pa.Array) -> tuple[np.ndarray, ...]:
+    """Row, start and number of the runs of a batch that are to be compared, by row."""
+    row, start, n, kind = _marks(column)
+    return tuple(v[kind == APART] for v in (row, start, n))
+
+
 def repeated_windows(texts_and_marks: DataFrame, unit: str, length: int) -> DataFrame:
     """(row_key, start) of single windows that occur in an earlier document, among the runs to be compared."""
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, key = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "row_key"))
-            row, start, n, kind = _marks(batch.column("marks"))
-            row, start, n = (v[kind == APART] for v in (row, start, n))
+            row, start, n = _apart(batch.column("finer"))
             found = []
-            for at, data, bounds in texts.pieces(batch.column("text")):
+            for at, data, bounds in texts.pieces(_texts(batch)):
                 here = (row >= at) & (row < at + len(bounds) - 1)
                 if not here.any():
                     continue
@@ -190,24 +235,26 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, half: int) -> DataFr
     rows = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
         F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    marks = (
-        marked_runs(rows.select("row_key", "doc", "text"), unit, length, half)
-        .groupBy("row_key").agg(F.collect_list(F.struct("start", "n", "kind")).alias("marks")).checkpoint()
-    )
-    marked = rows.join(marks, "row_key", "left")
-    single = repeated_windows(marked.select("row_key", "doc", "text", "marks"), unit, length)
+    runs = F.collect_list(F.struct("start", "n", "kind"))
+    marks = marked_runs(rows.select("row_key", "doc", "text"), unit, length, half).groupBy("row_key").agg(runs.alias("marks")).checkpoint()
+    # All steps below read the same columns, so that Spark moves the packed texts once for all of them.
+    packed = rows.mapInArrow(_pack, T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in rows.schema]))
+    marked = packed.join(marks, "row_key", "left")
+    finer = marked_runs(marked, unit, length, length * 4 // 5).groupBy("row_key").agg(runs.alias("finer"))
+    marked = marked.join(finer, "row_key", "left")
+    single = repeated_windows(marked, unit, length)
     single = single.groupBy("row_key").agg(F.collect_list(F.struct("start", F.lit(1).alias("n"), F.lit(WHOLE).cast("tinyint").alias("kind"))).alias("single"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            marks = [np.concatenate(v) for v in zip(_marks(batch.column("marks")), _marks(batch.column("single")))]
+            marks = [np.concatenate(v) for v in zip(*(_marks(batch.column(c)) for c in ("marks", "finer", "single")))]
             row, start, n = (v[marks[3] == WHOLE] for v in marks[:3])
             order = np.argsort(row, kind="stable")
             row, start, n = row[order], start[order], n[order]
             found = []
-            for at, data, bounds in texts.pieces(batch.column("text")):
+            for at, data, bounds in texts.pieces(_texts(batch)):
                 here = slice(*np.searchsorted(row, (at, at + len(bounds) - 1)))
                 if unit == "byte":
                     starts, ends, first = None, None, bounds
@@ -231,5 +278,5 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, half: int) -> DataFr
                 [batch.column("doc_id"), *(pa.array(v, t) for v, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())))],
                 names=["doc_id", "n_units", "n_removed", "n_spans", "kept_sha256", "kept"])
 
-    return marked.join(single, "row_key", "left").select("doc_id", "text", "marks", "single").mapInArrow(
+    return marked.join(single, "row_key", "left").mapInArrow(
         cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_units long, n_removed long, n_spans long, kept_sha256 string, kept binary")
