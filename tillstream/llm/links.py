@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.session import shared_dir
+from tillstream.llm.checkpoints import settled
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,8 +14,7 @@ def components(links: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node's greater neighbours move to its least neighbour,
     then its smaller ones do.  A node with very many links is only ever aggregated, never gathered.
     """
-    shared_dir(links.sparkSession)  # names the checkpoint folder of a local session without one
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    edges = settled(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before = None
     while True:
         both = edges.union(edges.select("b", "a"))
@@ -23,7 +22,7 @@ def components(links: DataFrame) -> DataFrame:
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("root").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("root"))
         small = large.join(least, "a").select(F.col("b").alias("a"), F.col("root").alias("b")).union(least).where("a <> b")
-        edges = small.distinct().checkpoint()
+        edges = settled(small.distinct())
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
         if state == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select("b", "b").distinct())

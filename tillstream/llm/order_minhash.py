@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.llm import texts
+from tillstream.llm.checkpoints import settled
 from tillstream.llm.links import components
-from tillstream.session import shared_dir
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -138,18 +138,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     it shares, and once more among those that differ from it.  Texts without words, null ones included, stay
     alone: their class is their own doc_id.  Repeated rows share a class; an empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)  # names the checkpoint folder of a local session without one
     sketch = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("packed", T.BinaryType())])
     rows = texts.annotate(docs, sketch, _sketch)
-    nodes = rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")).checkpoint()
+    nodes = settled(rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")))
     links = None
     for _ in range(ROUNDS):
         shared = nodes.select("node", F.explode("sketches").alias("sketch"))
         heads = shared.groupBy("sketch").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
         pairs = shared.join(heads, "sketch").where("node <> head").groupBy("node", "head").agg(F.collect_set("sketch").alias("sketches"))
         packed = nodes.select(F.col("node").alias("head"), F.col("packed").alias("head_packed"))
-        compared = pairs.join(nodes.select("node", "packed"), "node").join(packed, "head").select("node", "head", "sketches", "packed", "head_packed").mapInArrow(
-            _compare, "node binary, head binary, similar boolean, sketches array<long>, packed binary").checkpoint()
+        compared = settled(pairs.join(nodes.select("node", "packed"), "node").join(packed, "head").select("node", "head", "sketches", "packed", "head_packed").mapInArrow(
+            _compare, "node binary, head binary, similar boolean, sketches array<long>, packed binary"))
         found = compared.where("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
         links = found if links is None else links.union(found)
         nodes = compared.where("not similar").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("sketches"))).alias("sketches"), F.first("packed").alias("packed"))

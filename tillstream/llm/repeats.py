@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstream.llm import texts
-from tillstream.session import shared_dir
+from tillstream.llm.checkpoints import settled
 
 #: Second and third fingerprints, independent of the default one.
 _SECOND, _THIRD = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
@@ -231,12 +231,11 @@ def remove_repeats(docs: DataFrame, unit: str, length: int, half: int) -> DataFr
     Null texts are empty.  Rows that share a doc_id never remove from each other; rows without a doc_id come
     after all others.  An empty table gives an empty result.
     """
-    shared_dir(docs.sparkSession)  # names the checkpoint folder of a local session without one
     rows = docs.select(
         "doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc"),
         F.xxhash64("doc_id", "text").alias("row_key"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
     runs = F.collect_list(F.struct("start", "n", "kind"))
-    marks = marked_runs(rows.select("row_key", "doc", "text"), unit, length, half).groupBy("row_key").agg(runs.alias("marks")).checkpoint()
+    marks = settled(marked_runs(rows.select("row_key", "doc", "text"), unit, length, half).groupBy("row_key").agg(runs.alias("marks")))
     # All steps below read the same columns, so that Spark moves the packed texts once for all of them.
     packed = rows.mapInArrow(_pack, T.StructType([T.StructField(f.name, T.BinaryType() if f.name == "text" else f.dataType) for f in rows.schema]))
     marked = packed.join(marks, "row_key", "left")
