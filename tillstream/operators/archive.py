@@ -78,11 +78,20 @@ def read_bucketed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(BUCKET_SCHEMA).parquet(path)
 
 
-def write_jsonl(messages: DataFrame, path: str, files: int = 8) -> None:
+def _one_line(value: Column) -> Column:
+    """A message without line breaks: each becomes a record separator (which JSON never holds) and ``n``."""
+    return F.replace(F.replace(value, F.lit("\x1e"), F.lit("\x1es")), F.lit("\n"), F.lit("\x1en"))
+
+
+def _as_sent(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\x1en"), F.lit("\n")), F.lit("\x1es"), F.lit("\x1e"))
+
+
+def write_jsonl(messages: DataFrame, path: str) -> None:
     """One line per message in ``seq`` order: files hold consecutive ``seq``
     ranges, and part numbers follow the ranges."""
-    (messages.where(F.col("value").isNotNull()).repartitionByRange(files, "seq").sortWithinPartitions("seq")
-     .select("value").write.mode("overwrite").option("lineSep", "\n").text(path))
+    (messages.where(F.col("value").isNotNull()).repartitionByRange("seq").sortWithinPartitions("seq")
+     .select(_one_line(F.col("value")).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path))
 
 
 def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +102,7 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     single-task sort of the lines.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        "value", F.col("_metadata.file_name").alias("f"), F.col("_metadata.file_block_start").alias("b"),
+        _as_sent(F.col("value")).alias("value"), F.col("_metadata.file_name").alias("f"), F.col("_metadata.file_block_start").alias("b"),
         F.monotonically_increasing_id().alias("m"))
     splits = lines.groupBy("f", "b").agg(F.count(F.lit(1)).alias("n"), F.min("m").alias("m0"))
     earlier = Window.orderBy("f", "b").rowsBetween(Window.unboundedPreceding, -1)

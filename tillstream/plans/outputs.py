@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans.layers import fingerprint
 from tillstream.session import run_dir, shared_dir
 from tillstream.sources import sinks
 
@@ -21,17 +20,10 @@ def publish_and_read(spark: SparkSession, name: str, df: DataFrame, key_col: str
     return sinks.read_messages(spark, path, df.schema)
 
 
-def serve_and_read(spark: SparkSession, name: str, df: DataFrame, inputs: list[str]) -> DataFrame:
-    """Load rows into the serving table ``name`` as the batch of this input version.
-
-    The batch id derives from the input fingerprint, so re-running the job on
-    the same input replaces its own rows and leaves every other batch alone.
-    """
-    path = f"{shared_dir(spark)}/serving/{name}"
-    batch_id = int(fingerprint(spark, inputs)[:12], 16)
-    sinks.load_serving(df, path, batch_id)
-    stored = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).schema  # an empty result leaves no file to infer it from
-    return spark.read.schema(stored).parquet(path).where(F.col("batch_id") == batch_id).select(*df.columns)
+def serve_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Make ``df`` the current content of the serving table ``name``; read it back."""
+    path = f"{shared_dir(spark)}/serving_tables/{name}"
+    return sinks.read_serving(spark, path, sinks.load_serving(df, path))
 
 
 def dead_letters_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -80,11 +80,12 @@ def rebuild_dims_on_rule_change(spark: SparkSession, data_dir: str) -> DataFrame
         F.col("is_object") & (F.col("source_table") == "table_process_dim"))
     named = rule_cdc.select(F.explode(F.array(F.col("before")["sink_table"], F.col("after")["sink_table"])).alias(
         "sink_table")).where(F.col("sink_table").isNotNull()).distinct()
-    rules = current_dim_rules(spark, data_dir)
+    rules = current_dim_rules(spark, data_dir).groupBy("sink_table").agg(
+        F.array_join(F.array_sort(F.collect_set("sink_columns")), ",").alias("sink_columns"), F.lit(True).alias("live"))
     counts = dim_tables_from_changes(spark, data_dir).groupBy("sink_table").agg(F.count(F.lit(1)).alias("n"))
-    out = named.join(rules.select("sink_table", "sink_columns"), "sink_table", "left").join(counts, "sink_table",
+    out = named.join(rules, "sink_table", "left").join(counts, "sink_table",
                                                                                               "left")
-    live = F.col("sink_columns").isNotNull()
+    live = F.coalesce("live", F.lit(False))
     return out.select("sink_table", live.alias("live"), F.col("sink_columns").alias("columns"),
                       F.when(live, F.coalesce(F.col("n"), F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias(
                           "row_count"))
@@ -225,7 +226,7 @@ def order_to_payment_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def sku_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKU order windows, loaded into their serving table."""
     rows = TR.sku_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
-    return serve_and_read(spark, "sku_order_window", rows, topic_inputs(data_dir, "change_log", "dim_change_log"))
+    return serve_and_read(spark, "sku_order_window", rows)
 
 
 def sku_order_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,8 +238,7 @@ def sku_order_arrival_window(spark: SparkSession, data_dir: str) -> DataFrame:
 def province_order_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Province order windows, loaded into their serving table."""
     rows = TR.province_order_window(order_detail_facts(spark, data_dir), merged_dims(spark, data_dir))
-    return serve_and_read(spark, "province_order_window", rows,
-                          topic_inputs(data_dir, "change_log", "dim_change_log"))
+    return serve_and_read(spark, "province_order_window", rows)
 
 
 def retracted_order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -281,7 +281,7 @@ def cart_add_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
     serving table.
     """
     rows = M.first_of_day_window(cart_add_facts(spark, data_dir), "user_id", 5_000, "cart_add_uu_ct")
-    return serve_and_read(spark, "cart_add_user_window", rows, topic_inputs(data_dir, "change_log"))
+    return serve_and_read(spark, "cart_add_user_window", rows)
 
 
 def favor_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def first_visit_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _serve(spark: SparkSession, name: str, rows: DataFrame, data_dir: str) -> DataFrame:
-    return serve_and_read(spark, name, rows, topic_inputs(data_dir, "app_log"))
+    return serve_and_read(spark, name, rows)
 
 
 def traffic_channel_window(spark: SparkSession, data_dir: str) -> DataFrame:

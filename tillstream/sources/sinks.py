@@ -2,13 +2,15 @@
 
 A topic is a folder of Parquet files holding ``(key, value)`` with ``value``
 the JSON text of a row (a Kafka topic in production: ``topics.write_kafka_topic``).
-A serving table is a Parquet folder partitioned by ``batch_id``; loading a
-batch overwrites only its own partition, so replaying a batch id leaves the
-same table.
+A serving table is a folder of versions and a list of those that are complete.
+Loading adds a version; readers see the newest one as a whole, so each row is
+there once, however often the job ran, and an empty result empties the table.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,14 +38,19 @@ def read_messages(spark: SparkSession, path: str, schema: T.StructType) -> DataF
     return raw.select(F.from_json("value", schema).alias("r")).select("r.*")
 
 
-def load_serving(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the rows of ``batch_id`` in a serving table (idempotent on replay)."""
-    (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+def load_serving(df: DataFrame, path: str) -> int:
+    """Make ``df`` the content of a serving table; returns its version."""
+    version = time.time_ns()
+    df.write.parquet(f"{path}/rows/{version}")
+    df.sparkSession.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{path}/versions")
+    return version
 
 
-def read_serving(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def read_serving(spark: SparkSession, path: str, version: int | None = None) -> DataFrame:
+    """The newest version of a serving table, or the one asked for."""
+    if version is None:
+        version = spark.read.schema("version long").parquet(f"{path}/versions").agg(F.max("version")).first()[0]
+    return spark.read.parquet(f"{path}/rows/{version}")
 
 
 def write_dead_letters(df: DataFrame, path: str) -> None:

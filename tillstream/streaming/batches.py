@@ -11,8 +11,6 @@ back per batch.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,22 +26,23 @@ class BatchTables:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame, batch_id: int) -> None:
-        (df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name)))
+        rows = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        # A batch without rows leaves no file, so the columns are kept beside the table.
+        rows.limit(0).write.mode("ignore").parquet(self.path(f"columns/{name}"))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(self.path(name))
 
     def exists(self, name: str) -> bool:
-        p = self.path(name)
-        if p.startswith("file:") or "://" not in p:
-            return os.path.exists(p.replace("file:", ""))
+        """Whether any batch has written the table; a path without a scheme is on the default file system."""
         jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(p)
-        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
 
     def before(self, name: str, batch_id: int, schema: str) -> DataFrame:
         """Rows written by batches before ``batch_id`` (empty with ``schema`` if none)."""
         if not self.exists(name):
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
-        return self.spark.read.parquet(self.path(name)).where(F.col("batch_id") < batch_id)
+        return self.all(name).where(F.col("batch_id") < batch_id)
 
     def all(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        columns = self.spark.read.parquet(self.path(f"columns/{name}")).schema
+        return self.spark.read.schema(columns).parquet(self.path(name))
