@@ -9,7 +9,7 @@ by aligning their k-mers within the band that the threshold allows.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,12 @@ from tillstream.llm.links import components
 
 WORDS = 5
 SIMILARITY = 0.8
-#: Sketches per text and k-mers per sketch: a pair at the threshold shares none with a chance under 1 in 1000.
-SKETCHES, PICKED = 12, 3
-#: A document that differs from the first one of a shared sketch is compared again among such documents.
-ROUNDS = 2
+#: Sketches per text and k-mers per sketch: a pair at the threshold shares none with a chance of about 1 in 1000.
+#: Texts that meet several unlike ones in a sketch get the next, finer kind, which unlike texts rarely share.
+LEVELS = ((12, 3), (24, 6), (100, 12))
 
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64)
-_TURNS = np.random.default_rng(6).integers(1, 2**63, PICKED, dtype=np.uint64) | np.uint64(1)
+_SEEDS = np.random.default_rng(5).integers(1, 2**63, max(n for n, _ in LEVELS), dtype=np.uint64)
+_TURNS = np.random.default_rng(6).integers(1, 2**63, max(k for _, k in LEVELS), dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,14 +50,18 @@ def labelled_kmers(codes: np.ndarray) -> np.ndarray:
     return texts.mixed(kmers + labels * _STEP)
 
 
-def sketches(kmers: np.ndarray) -> np.ndarray:
-    """Order MinHash sketches, one code each."""
+def sketches(kmers: np.ndarray, level: int = 0) -> np.ndarray:
+    """Order MinHash sketches of a level, one code each."""
     if not len(kmers):
         return np.zeros(0, dtype=np.int64)
-    picked = min(PICKED, len(kmers))
-    ranks = texts.mixed(kmers[None, :] ^ _SEEDS[:, None])
-    least = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
-    return texts.mixed((kmers[least] * _TURNS[:picked]).sum(axis=1, dtype=np.uint64) ^ _SEEDS).view(np.int64)
+    count, picked = LEVELS[level][0], min(LEVELS[level][1], len(kmers))
+    found = []
+    for first in range(0, count, 12):  # few at a time, for texts of millions of words
+        seeds = _SEEDS[first:min(first + 12, count)]
+        ranks = texts.mixed(kmers[None, :] ^ seeds[:, None])
+        least = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
+        found.append(texts.mixed((kmers[least] * _TURNS[:picked]).sum(axis=1, dtype=np.uint64) ^ seeds))
+    return np.concatenate(found).view(np.int64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -108,25 +111,62 @@ def _sketch(column: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(nodes, pa.binary()), lists, pa.array([pack((t or "").encode()) for t in column.to_pylist()], pa.binary())], names=["node", "sketches", "packed"])
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which pairs are similar; a pair that is not keeps its text for the next round."""
-    unpack = zstandard.ZstdDecompressor().decompress
-    last: tuple[bytes, np.ndarray] = (b"", np.zeros(0, dtype=np.uint64))
+def _kmers_of(packed: bytes) -> np.ndarray:
+    text = np.frombuffer(zstandard.decompress(packed), dtype=np.uint8)
+    return labelled_kmers(_words(text, np.array([0, len(text)]))[0])
+
 
-    def kmers(packed: bytes) -> np.ndarray:
-        text = np.frombuffer(unpack(packed), dtype=np.uint8)
-        return labelled_kmers(_words(text, np.array([0, len(text)]))[0])
+def _finer(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Sketches of a level for texts that are packed already."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = pa.array([sketches(_kmers_of(packed.as_py()), level) for packed in batch.column("packed")], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column("node"), found], names=["node", "sketches"])
+    return run
 
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which pairs are similar."""
+    last: tuple[bytes, np.ndarray] = (b"", np.zeros(0, dtype=np.uint64))
     for batch in batches:
         similar = []
         for packed, head in zip(batch.column("packed"), batch.column("head_packed")):
             head = head.as_py()
             if head != last[0]:
-                last = (head, kmers(head))
-            similar.append(aligned_similarity(kmers(packed.as_py()), last[1]) >= SIMILARITY)
-        rest = pa.array([None if s else p for s, p in zip(similar, batch.column("packed").to_pylist())], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("head"), pa.array(similar, pa.bool_()), batch.column("sketches"), rest],
-                                         names=["node", "head", "similar", "sketches", "packed"])
+                last = (head, _kmers_of(head))
+            similar.append(aligned_similarity(_kmers_of(packed.as_py()), last[1]) >= SIMILARITY)
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("head"), pa.array(similar, pa.bool_()), batch.column("sketches")],
+                                         names=["node", "head", "similar", "sketches"])
+
+
+def _connected(nodes: DataFrame) -> DataFrame:
+    """(node, root) for those of ``nodes`` (node, sketches, packed) that are similar to another.
+
+    Each text is compared with one text of every sketch it shares.  Those that differ from it get finer
+    sketches, which part them from most unlike texts, unless all that are left of the sketch are connected by
+    now.  In a large family whose texts are about as similar as the threshold, a text may stay apart although
+    one of the family is similar to it: comparing all of them would take the square of their number.
+    """
+    roots = None
+    packed = nodes.select("node", "packed")
+    sketched = nodes.select("node", "sketches")
+    for level in range(len(LEVELS)):
+        shared = sketched.select("node", F.explode("sketches").alias("sketch"))
+        # Finer levels take turns among three orders, so that a family is not held against a single text.
+        order = F.xxhash64("node", F.pmod("sketch", F.lit(3))) if level else F.col("node")
+        heads = shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node")).alias("least"), F.count("*").alias("n")).where("n > 1")
+        pairs = shared.join(heads.select("sketch", F.col("least.node").alias("head")), "sketch").where("node <> head").groupBy("node", "head").agg(F.collect_set("sketch").alias("sketches"))
+        compared = settled(pairs.join(packed, "node").join(packed.select(F.col("node").alias("head"), F.col("packed").alias("head_packed")), "head").mapInArrow(
+            _compare, "node binary, head binary, similar boolean, sketches array<long>"))
+        found = compared.where("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
+        roots = components(found if roots is None else found.union(roots))
+        if level + 1 < len(LEVELS):
+            unlike = compared.where("not similar").select("node", F.explode("sketches").alias("sketch"))
+            root = F.coalesce("root", "node")
+            crowded = unlike.join(roots, "node", "left").groupBy("sketch").agg(F.min(root).alias("a"), F.max(root).alias("b")).where("a < b").select("sketch")
+            left = unlike.join(crowded, "sketch").select("node").distinct()
+            sketched = settled(packed.join(left, "node", "left_semi").mapInArrow(_finer(level + 1), "node binary, sketches array<long>"))
+    return roots
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -134,25 +174,14 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     Documents are linked when at least 0.8 of the runs of five words (A-Z lower-cased, punctuation left out)
     of both texts align; classes are what links connect, named by their least doc_id.  Texts with the same
-    words are one node, however many there are.  Each node is compared with the first node of every sketch
-    it shares, and once more among those that differ from it.  Texts without words, null ones included, stay
+    words are one node, however many there are.  Nodes that share a sketch are
+    compared with one of them, and by finer sketches where several differ from it.  Texts without words, null ones included, stay
     alone: their class is their own doc_id.  Repeated rows share a class; an empty table gives an empty result.
     """
     sketch = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("packed", T.BinaryType())])
     rows = texts.annotate(docs, sketch, _sketch)
     nodes = settled(rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")))
-    links = None
-    for _ in range(ROUNDS):
-        shared = nodes.select("node", F.explode("sketches").alias("sketch"))
-        heads = shared.groupBy("sketch").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1").drop("n")
-        pairs = shared.join(heads, "sketch").where("node <> head").groupBy("node", "head").agg(F.collect_set("sketch").alias("sketches"))
-        packed = nodes.select(F.col("node").alias("head"), F.col("packed").alias("head_packed"))
-        compared = settled(pairs.join(nodes.select("node", "packed"), "node").join(packed, "head").select("node", "head", "sketches", "packed", "head_packed").mapInArrow(
-            _compare, "node binary, head binary, similar boolean, sketches array<long>, packed binary"))
-        found = compared.where("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
-        links = found if links is None else links.union(found)
-        nodes = compared.where("not similar").groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("sketches"))).alias("sketches"), F.first("packed").alias("packed"))
-    keyed = rows.select("row", "result.node").join(components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keyed = rows.select("row", "result.node").join(_connected(nodes), "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = keyed.where("root is not null").groupBy("root").agg(F.min("row.doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return keyed.join(classes, "root", "left").select(
         "row", F.when(F.col("root").isNull(), F.col("row.doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
