@@ -142,12 +142,12 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _connected(nodes: DataFrame) -> DataFrame:
     """(node, root) for those of ``nodes`` (node, sketches, packed) that are similar to another.
 
-    Each text is compared with one text of every sketch it shares.  Those that differ from it get finer
-    sketches, which part them from most unlike texts, unless all that are left of the sketch are connected by
-    now.  In a large family whose texts are about as similar as the threshold, a text may stay apart although
-    one of the family is similar to it: comparing all of them would take the square of their number.
+    Each text is compared with one text of every sketch it shares.  Those that differ from it, and are not alone
+    in that, get finer sketches, which part them from most unlike texts.  In a large family whose texts are
+    about as similar as the threshold, a text may stay apart although one of the family is similar to it:
+    comparing all of them would take the square of their number.
     """
-    roots = None
+    links = None
     packed = nodes.select("node", "packed")
     sketched = nodes.select("node", "sketches")
     for level in range(len(LEVELS)):
@@ -159,14 +159,13 @@ def _connected(nodes: DataFrame) -> DataFrame:
         compared = settled(pairs.join(packed, "node").join(packed.select(F.col("node").alias("head"), F.col("packed").alias("head_packed")), "head").mapInArrow(
             _compare, "node binary, head binary, similar boolean, sketches array<long>"))
         found = compared.where("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
-        roots = components(found if roots is None else found.union(roots))
+        links = found if links is None else links.union(found)
         if level + 1 < len(LEVELS):
             unlike = compared.where("not similar").select("node", F.explode("sketches").alias("sketch"))
-            root = F.coalesce("root", "node")
-            crowded = unlike.join(roots, "node", "left").groupBy("sketch").agg(F.min(root).alias("a"), F.max(root).alias("b")).where("a < b").select("sketch")
+            crowded = unlike.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
             left = unlike.join(crowded, "sketch").select("node").distinct()
             sketched = settled(packed.join(left, "node", "left_semi").mapInArrow(_finer(level + 1), "node binary, sketches array<long>"))
-    return roots
+    return components(links)
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
