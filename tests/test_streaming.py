@@ -38,6 +38,13 @@ def test_traffic_replay_is_idempotent(spark):
     assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
 
 
+def test_copies_in_a_later_batch_count_once(spark):
+    first, middle, last = _batches(spark, "app_log")
+    once = TS.traffic_result(_run(spark, TS.traffic_batch, [first, middle, last]))
+    twice = TS.traffic_result(_run(spark, TS.traffic_batch, [first, middle, last.union(first)]))
+    assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
+
+
 def test_order_detail_replay_is_idempotent_and_keyed(spark):
     batches = _batches(spark, "change_log")
     once = O.order_detail_result(_run(spark, O.order_detail_batch, batches))

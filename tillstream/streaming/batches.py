@@ -43,6 +43,15 @@ class BatchTables:
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
         return self.all(name).where(F.col("batch_id") < batch_id)
 
+    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Messages of a micro-batch whose ``seq`` no earlier one held: a topic may deliver copies much later.
+
+        What is kept is one number per message; a replayed batch is held against earlier batches only.
+        """
+        fresh = batch.join(self.before("seen", batch_id, "seq bigint").select("seq"), "seq", "left_anti")
+        self.write("seen", fresh.select("seq").distinct(), batch_id)
+        return fresh
+
     def all(self, name: str) -> DataFrame:
         columns = self.spark.read.parquet(self.path(f"columns/{name}")).schema
         return self.spark.read.schema(columns).parquet(self.path(name))

@@ -13,7 +13,7 @@ from tillstream.streaming.batches import BatchTables
 
 
 def route_batch(batch: DataFrame, batch_id: int, tables: BatchTables, rule_cdc: DataFrame) -> None:
-    tables.write("routed", route_changes(parse_changes(batch), rule_cdc), batch_id)
+    tables.write("routed", route_changes(parse_changes(tables.first_arrivals(batch, batch_id)), rule_cdc), batch_id)
 
 
 def routed_output(tables: BatchTables) -> DataFrame:

@@ -21,6 +21,7 @@ OUTPUTS = {"start": L.start_rows, "error": L.error_rows, "display": L.display_ro
 
 
 def log_split_batch(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
+    batch = tables.first_arrivals(batch, batch_id)
     logs = flat_log(batch).persist()
     tables.write("dirty", dirty_messages(batch).dropDuplicates(["seq"]), batch_id)
     for name, split in OUTPUTS.items():

@@ -29,7 +29,7 @@ def _clean(c: str) -> Column:
 
 def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy: DataFrame, compare: DataFrame,
                 size_ms: int = 120_000) -> None:
-    pages = L.page_rows(flat_log(batch), repair=False)
+    pages = L.page_rows(flat_log(tables.first_arrivals(batch, batch_id)), repair=False)
     records = PR.dedupe_records(PR.device_search_context(pages)).select(
         "seq", "uid", "ts", *[_clean(c).alias(c) for c in SETS]).persist()
     prior = tables.before("profiles", batch_id, STATE_SCHEMA).groupBy("uid").agg(

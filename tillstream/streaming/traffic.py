@@ -65,6 +65,7 @@ def device_first_dates(logs: DataFrame, state: DataFrame) -> DataFrame:
 def traffic_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms: int = 10_000,
                   delay_ms: int = 1_000) -> None:
     """One micro-batch of raw app-log messages."""
+    batch = tables.first_arrivals(batch, batch_id)
     logs = flat_log(batch).select("seq", "mid", "is_new", "ts", "has_page", "has_start")
     pages = flat_log(batch).where(F.col("has_page") & ~F.col("has_start")).select(*PAGE_COLUMNS).persist()
     prev_max = _global_before(tables, batch_id)
@@ -111,7 +112,7 @@ def late_rows_dropped(tables: BatchTables) -> int:
 def cart_user_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms: int = 5_000,
                     delay_ms: int = 0) -> None:
     """One micro-batch of raw change messages: first cart addition of a user's day, per window."""
-    adds = cart_additions(parse_changes(batch)).persist()
+    adds = cart_additions(parse_changes(tables.first_arrivals(batch, batch_id))).persist()
     prev_max = _global_before(tables, batch_id)
     state = _key_state(tables, "users", batch_id, "user_id").withColumnRenamed("user_id", "_suid")
     rows = _late_flags(adds, prev_max, size_ms, delay_ms).withColumn("d", utc_date("ts"))
