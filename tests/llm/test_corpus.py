@@ -112,6 +112,13 @@ def test_near_duplicates(docs, empty, rows):
     assert order_minhash.aligned_similarity(a, np.roll(a, 50)) == 0  # the same k-mers in another order
 
 
+def test_near_duplicates_of_a_text_that_repeats_a_line(spark):
+    rng = random.Random(4)
+    line, rest = made_up(rng, 10), made_up(rng, 200)  # made up for the test
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame([(1, f"{line} {rest} {line}"), (2, f"{line} {rest}")], "doc_id long, text string"))
+    assert [(r.class_id, r.class_size) for r in found.collect()] == [(1, 2)] * 2
+
+
 def test_benchmark_matches(spark, docs, empty, rows):
     long_item = " ".join(LETTERS.findall(rows[7][1])[5:40]).upper()
     items = [("b", long_item), ("a", "Word!"), ("c", None), (None, "absent entirely"), ("d", long_item)]

@@ -34,7 +34,10 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def labelled_kmers(codes: np.ndarray) -> np.ndarray:
-    """A distinct code for each k-mer of a text's words; a text of fewer words is one k-mer."""
+    """A distinct code for each k-mer of a text's words; a text of fewer words is one k-mer.
+
+    A k-mer's first occurrence has the same code in every text, whether or not the text repeats any.
+    """
     if not len(codes):
         return codes
     k = min(WORDS, len(codes))
@@ -47,7 +50,7 @@ def labelled_kmers(codes: np.ndarray) -> np.ndarray:
         return kmers
     labels = np.empty(len(order), dtype=np.uint64)
     labels[order] = at - np.flatnonzero(new)[np.cumsum(new) - 1]
-    return texts.mixed(kmers + labels * _STEP)
+    return np.where(labels, texts.mixed(kmers + labels * _STEP), kmers)
 
 
 def sketches(kmers: np.ndarray, level: int = 0) -> np.ndarray:
