@@ -119,6 +119,15 @@ def test_near_duplicates_of_a_text_that_repeats_a_line(spark):
     assert [(r.class_id, r.class_size) for r in found.collect()] == [(1, 2)] * 2
 
 
+def test_near_copies_are_dropped_by_document_not_by_id_alone(spark):
+    rng = random.Random(5)
+    a, b, c, d = (made_up(rng, 200) for _ in range(4))  # made up for the test
+    rows = [(1, a), (None, a + " end"), (None, b), (None, c), (None, c + " end"), (7, a + " more"), (7, d), (None, None)]
+    kept = [tuple(r) for r in order_minhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    first = min(c, c + " end", key=lambda t: hashlib.sha256(t.encode()).digest())
+    assert sorted(kept, key=str) == sorted([(1, a), (None, b), (None, first), (7, d), (None, None)], key=str)
+
+
 def test_benchmark_matches(spark, docs, empty, rows):
     long_item = " ".join(LETTERS.findall(rows[7][1])[5:40]).upper()
     items = [("b", long_item), ("a", "Word!"), ("c", None), (None, "absent entirely"), ("d", long_item)]

@@ -171,6 +171,14 @@ def _connected(nodes: DataFrame) -> DataFrame:
     return components(links)
 
 
+def _classes(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as struct ``row``, with the root of its class: null for a text without words."""
+    sketch = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("packed", T.BinaryType())])
+    rows = texts.annotate(docs, sketch, _sketch)
+    nodes = settled(rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")))
+    return rows.select("row", "result.node").join(_connected(nodes), "node", "left").select("row", F.coalesce("root", "node").alias("root"))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """Every row of ``docs`` (struct ``row`` with doc_id and text) with class_id and class_size.
 
@@ -180,18 +188,23 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     compared with one of them, and by finer sketches where several differ from it.  Texts without words, null ones included, stay
     alone: their class is their own doc_id.  Repeated rows share a class; an empty table gives an empty result.
     """
-    sketch = T.StructType([T.StructField("node", T.BinaryType()), T.StructField("sketches", T.ArrayType(T.LongType())), T.StructField("packed", T.BinaryType())])
-    rows = texts.annotate(docs, sketch, _sketch)
-    nodes = settled(rows.where("result.node is not null").groupBy("result.node").agg(F.first("result.sketches").alias("sketches"), F.first("result.packed").alias("packed")))
-    keyed = rows.select("row", "result.node").join(_connected(nodes), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    keyed = _classes(docs)
     classes = keyed.where("root is not null").groupBy("root").agg(F.min("row.doc_id").alias("class_id"), F.count("*").alias("class_size"))
     return keyed.join(classes, "root", "left").select(
         "row", F.when(F.col("root").isNull(), F.col("row.doc_id")).otherwise(F.col("class_id")).alias("class_id"), F.coalesce("class_size", F.lit(1)).alias("class_size"))
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, the one with the least doc_id, with all its columns."""
-    classes = near_duplicate_classes(docs.select("doc_id", "text")).where("class_size > 1").select("row.doc_id", "class_id").distinct()
-    others = classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id"))).select(F.col("doc_id").alias("dropped"))
+    """One document of each class, the one with the least doc_id, with all its columns.
+
+    A document is a doc_id with a text: other texts under the same doc_id, or without one, are judged on their
+    own.  A null doc_id stays only where the class has no other; of several texts under the least doc_id, the
+    one with the least SHA-256 stays.  Rows that repeat both the doc_id and the text of a document that stays are kept.
+    """
+    digest = F.unhex(F.sha2(F.coalesce("row.text", F.lit("")), 256))
+    document = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), F.col("row.doc_id").alias("doc_id"), digest.alias("digest"))
+    members = settled(_classes(docs.select("doc_id", "text")).where("root is not null").select("root", document.alias("document")).distinct())
+    stays = members.groupBy("root").agg(F.min("document").alias("stays"), F.count("*").alias("n")).where("n > 1")
+    others = members.join(stays, "root").where("document <> stays").select(F.col("document.doc_id").alias("dropped"), F.col("document.digest").alias("dropped_digest"))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return packed.join(others, F.col("row.doc_id").eqNullSafe(F.col("dropped")), "left_anti").select("row.*")
+    return packed.join(others, F.col("row.doc_id").eqNullSafe(F.col("dropped")) & (digest == F.col("dropped_digest")), "left_anti").select("row.*")
