@@ -119,6 +119,17 @@ def test_near_duplicates_of_a_text_that_repeats_a_line(spark):
     assert [(r.class_id, r.class_size) for r in found.collect()] == [(1, 2)] * 2
 
 
+def test_copies_that_only_resemble_their_original_share_its_class(spark):
+    rng = random.Random(6)
+    words = made_up(rng, 300).split(" ")
+    texts = [" ".join(words)]
+    for n in range(200):  # made up for the test: 6 words changed, so 0.82 to the original and about 0.67 to each other
+        places = rng.sample(range(5, 295, 10), 6)
+        texts.append(" ".join(f"changed{n}" if i in places else w for i, w in enumerate(words)))
+    found = order_minhash.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert found.groupBy("class_id").count().collect() == [(0, 201)]
+
+
 def test_near_copies_are_dropped_by_document_not_by_id_alone(spark):
     rng = random.Random(5)
     a, b, c, d = (made_up(rng, 200) for _ in range(4))  # made up for the test

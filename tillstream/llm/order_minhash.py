@@ -9,7 +9,7 @@ by aligning their k-mers within the band that the threshold allows.
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,14 @@ from tillstream.llm.links import components
 WORDS = 5
 SIMILARITY = 0.8
 #: Sketches per text and k-mers per sketch: a pair at the threshold shares none with a chance of about 1 in 1000.
-#: Texts that meet several unlike ones in a sketch get the next, finer kind, which unlike texts rarely share.
-LEVELS = ((12, 3), (24, 6), (100, 12))
-
-_SEEDS = np.random.default_rng(5).integers(1, 2**63, max(n for n, _ in LEVELS), dtype=np.uint64)
-_TURNS = np.random.default_rng(6).integers(1, 2**63, max(k for _, k in LEVELS), dtype=np.uint64) | np.uint64(1)
+SKETCHES, PICKED = 12, 3
+#: Texts that share a sketch are compared in blocks of about so many texts and packed bytes.
+BLOCK_TEXTS, BLOCK_BYTES = 512, 1 << 22
+#: k-mers counted at a time when two blocks are compared.
+COLUMNS = 8192
+
+_SEEDS = np.random.default_rng(5).integers(1, 2**63, SKETCHES, dtype=np.uint64)
+_TURNS = np.random.default_rng(6).integers(1, 2**63, PICKED, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -53,18 +56,14 @@ def labelled_kmers(codes: np.ndarray) -> np.ndarray:
     return np.where(labels, texts.mixed(kmers + labels * _STEP), kmers)
 
 
-def sketches(kmers: np.ndarray, level: int = 0) -> np.ndarray:
-    """Order MinHash sketches of a level, one code each."""
+def sketches(kmers: np.ndarray) -> np.ndarray:
+    """Order MinHash sketches, one code each."""
     if not len(kmers):
         return np.zeros(0, dtype=np.int64)
-    count, picked = LEVELS[level][0], min(LEVELS[level][1], len(kmers))
-    found = []
-    for first in range(0, count, 12):  # few at a time, for texts of millions of words
-        seeds = _SEEDS[first:min(first + 12, count)]
-        ranks = texts.mixed(kmers[None, :] ^ seeds[:, None])
-        least = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
-        found.append(texts.mixed((kmers[least] * _TURNS[:picked]).sum(axis=1, dtype=np.uint64) ^ seeds))
-    return np.concatenate(found).view(np.int64)
+    picked = min(PICKED, len(kmers))
+    ranks = texts.mixed(kmers[None, :] ^ _SEEDS[:, None])
+    least = np.sort(np.argpartition(ranks, picked - 1, axis=1)[:, :picked], axis=1)
+    return texts.mixed((kmers[least] * _TURNS[:picked]).sum(axis=1, dtype=np.uint64) ^ _SEEDS).view(np.int64)
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -119,17 +118,8 @@ def _kmers_of(packed: bytes) -> np.ndarray:
     return labelled_kmers(_words(text, np.array([0, len(text)]))[0])
 
 
-def _finer(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Sketches of a level for texts that are packed already."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([sketches(_kmers_of(packed.as_py()), level) for packed in batch.column("packed")], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("node"), found], names=["node", "sketches"])
-    return run
-
-
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Which pairs are similar."""
+    """The similar ones of given pairs."""
     last: tuple[bytes, np.ndarray] = (b"", np.zeros(0, dtype=np.uint64))
     for batch in batches:
         similar = []
@@ -138,37 +128,67 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if head != last[0]:
                 last = (head, _kmers_of(head))
             similar.append(aligned_similarity(_kmers_of(packed.as_py()), last[1]) >= SIMILARITY)
-        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("head"), pa.array(similar, pa.bool_()), batch.column("sketches")],
-                                         names=["node", "head", "similar", "sketches"])
+        yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("head")], names=["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+
+def _common(kmers: list[np.ndarray], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """How many k-mers each text of ``rows`` has in common with each of ``columns``."""
+    codes, owner = np.concatenate(kmers), np.repeat(np.arange(len(kmers)), [len(k) for k in kmers])
+    _, code, n = np.unique(codes, return_inverse=True, return_counts=True)
+    owner, code = owner[n[code] > 1], (np.cumsum(n > 1) - 1)[code[n[code] > 1]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    total = np.zeros((len(rows), len(columns)), dtype=np.float32)
+    for first in range(0, int(code[-1]) + 1 if len(code) else 0, COLUMNS):
+        a, b = np.searchsorted(code, (first, first + COLUMNS))
+        has = np.zeros((len(kmers), min(COLUMNS, int(code[-1]) + 1 - first)), dtype=np.float32)
+        has[owner[a:b], code[a:b] - first] = 1
+        total += has[rows] @ has[columns].T
+    return total
+
+
+def _compare_blocks(group: pa.Table) -> pa.Table:
+    """Links between texts of two blocks, or within one, that are not connected yet."""
+    nodes, root = group.column("node").to_pylist(), np.unique(np.array(group.column("root").to_pylist(), dtype=object), return_inverse=True)[1]
+    links = []
+    if root.any():
+        kmers = [_kmers_of(packed.as_py()) for packed in group.column("packed")]
+        size, block = np.array([len(k) for k in kmers]), group.column("block").to_numpy()
+        rows, columns = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        common = _common(kmers, rows, columns)
+        near = (common >= SIMILARITY * (size[rows][:, None] + size[columns] - common) - 0.01) & (root[rows][:, None] != root[columns])
+        for i, j in zip(*np.nonzero(near)):
+            a, b = rows[i], columns[j]
+            if root[a] != root[b] and (a < b or block[a] != block[b]) and aligned_similarity(kmers[a], kmers[b]) >= SIMILARITY:
+                links.append((nodes[a], nodes[b]))
+                root[root == root[b]] = root[a]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.binary()), "b": pa.array([b for _, b in links], pa.binary())})
 
 
 def _connected(nodes: DataFrame) -> DataFrame:
     """(node, root) for those of ``nodes`` (node, sketches, packed) that are similar to another.
 
-    Each text is compared with one text of every sketch it shares.  Those that differ from it, and are not alone
-    in that, get finer sketches, which part them from most unlike texts.  In a large family whose texts are
-    about as similar as the threshold, a text may stay apart although one of the family is similar to it:
-    comparing all of them would take the square of their number.
+    Each text is first compared with one text of every sketch it shares, which connects most families.  Where the
+    texts of a sketch are still not all connected, every two that are not are compared, block by block.
     """
-    links = None
     packed = nodes.select("node", "packed")
-    sketched = nodes.select("node", "sketches")
-    for level in range(len(LEVELS)):
-        shared = sketched.select("node", F.explode("sketches").alias("sketch"))
-        # Finer levels take turns among three orders, so that a family is not held against a single text.
-        order = F.xxhash64("node", F.pmod("sketch", F.lit(3))) if level else F.col("node")
-        heads = shared.groupBy("sketch").agg(F.min(F.struct(order.alias("order"), "node")).alias("least"), F.count("*").alias("n")).where("n > 1")
-        pairs = shared.join(heads.select("sketch", F.col("least.node").alias("head")), "sketch").where("node <> head").groupBy("node", "head").agg(F.collect_set("sketch").alias("sketches"))
-        compared = settled(pairs.join(packed, "node").join(packed.select(F.col("node").alias("head"), F.col("packed").alias("head_packed")), "head").mapInArrow(
-            _compare, "node binary, head binary, similar boolean, sketches array<long>"))
-        found = compared.where("similar").select(F.col("node").alias("a"), F.col("head").alias("b"))
-        links = found if links is None else links.union(found)
-        if level + 1 < len(LEVELS):
-            unlike = compared.where("not similar").select("node", F.explode("sketches").alias("sketch"))
-            crowded = unlike.groupBy("sketch").agg(F.count("*").alias("n")).where("n > 1").select("sketch")
-            left = unlike.join(crowded, "sketch").select("node").distinct()
-            sketched = settled(packed.join(left, "node", "left_semi").mapInArrow(_finer(level + 1), "node binary, sketches array<long>"))
-    return components(links)
+    shared = nodes.select("node", F.octet_length("packed").alias("bytes"), F.explode("sketches").alias("sketch"))
+    heads = shared.groupBy("sketch").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
+    pairs = shared.join(heads, "sketch").where("node <> head").select("node", "head").distinct()
+    found = components(pairs.join(packed, "node").join(packed.select(F.col("node").alias("head"), F.col("packed").alias("head_packed")), "head").mapInArrow(
+        _compare, "a binary, b binary"))
+
+    # A sketch of two texts is settled, and sketches with the same texts are compared once.
+    members = shared.join(heads.where("n > 2").select("sketch"), "sketch").join(found, "node", "left").select("sketch", "node", "bytes", F.coalesce("root", "node").alias("root"))
+    open_ = members.groupBy("sketch").agg(F.count("*").alias("n"), F.sum("bytes").alias("bytes"), F.bit_xor(F.xxhash64("node")).alias("texts"), F.sum(F.xxhash64("node") % 1000003).alias("sum"),
+                                          F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most")
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_TEXTS, F.col("bytes") / BLOCK_BYTES))
+    open_ = open_.groupBy("n", "texts", "sum").agg(F.min("sketch").alias("sketch"), F.first(blocks).alias("blocks"))
+    placed = members.select("sketch", "node", "root").join(open_.select("sketch", "blocks"), "sketch").withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).select(
+        "sketch", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "root")
+    more = met.join(packed, "node").groupBy("sketch", "low", "high").applyInArrow(_compare_blocks, "a binary, b binary")
+    return components(found.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more))
 
 
 def _classes(docs: DataFrame) -> DataFrame:
@@ -185,7 +205,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     Documents are linked when at least 0.8 of the runs of five words (A-Z lower-cased, punctuation left out)
     of both texts align; classes are what links connect, named by their least doc_id.  Texts with the same
     words are one node, however many there are.  Nodes that share a sketch are
-    compared with one of them, and by finer sketches where several differ from it.  Texts without words, null ones included, stay
+    compared until all of them are connected or every two are known to differ.  Texts without words, null ones included, stay
     alone: their class is their own doc_id.  Repeated rows share a class; an empty table gives an empty result.
     """
     keyed = _classes(docs)
