@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from tests.conftest import normalized_rows
 from tests.conftest import data_dir
+from tillstream.operators.logs import PAGE_COLUMNS
+from tillstream.sources.applog import flat_log
 from tillstream.sources.topics import TOPIC_COLUMNS, read_topic
+from tillstream.streaming import expiry as E
 from tillstream.streaming import orders as O
 from tillstream.streaming import traffic as TS
 from tillstream.streaming.batches import BatchTables
@@ -45,6 +48,16 @@ def test_copies_in_a_later_batch_count_once(spark):
     assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
 
 
+def test_expiring_visitor_state_returns_late_rows(spark):
+    batches = _batches(spark, "app_log")
+    once = E.expiry_result(_run(spark, E.expiry_batch, batches))
+    sent = flat_log(read_topic(spark, data_dir("sf0.001"), "app_log")).where("has_page and not has_start").select(*PAGE_COLUMNS)
+    assert sorted(r.seq for r in once.collect()) == sorted(r.seq for r in sent.select("seq").distinct().collect())
+    assert once.where("late").count() > 0
+    twice = E.expiry_result(_run(spark, E.expiry_batch, batches, replay_last=True))
+    assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
+
+
 def test_order_detail_replay_is_idempotent_and_keyed(spark):
     batches = _batches(spark, "change_log")
     once = O.order_detail_result(_run(spark, O.order_detail_batch, batches))

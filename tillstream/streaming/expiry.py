@@ -6,22 +6,27 @@ default, so a device idle past it is seen as new again), and the latest
 visit day expires a day after it was written.  Expiry is measured in event
 time, so a replay gives the same flags; the state of a device is dropped
 once the watermark passes its longest expiry, which bounds the state.
+
+Every page row is returned, however late it arrives: rows pass through their
+device's state in arrival order, and those behind the watermark are marked late.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstream.functions.times import MS_PER_DAY
+from tillstream.operators.logs import PAGE_COLUMNS
+from tillstream.sources.applog import flat_log
+from tillstream.streaming.batches import BatchTables
+from tillstream.streaming.traffic import _global_before, _late_flags
 
 OUTPUT_SCHEMA = ("seq long, mid string, ts long, visit_date date, is_new_sent string, is_new string, "
-                 "uv boolean, first_visit_expired boolean")
+                 "uv boolean, first_visit_expired boolean, late boolean")
 STATE_SCHEMA = "first_day long, first_written long, last_day long, last_written long"
+STATE_COLUMNS = ["first_day", "first_written", "last_day", "last_written"]
 
 FIRST_VISIT_TTL_MS = 10_000
 DAILY_VISITOR_TTL_MS = MS_PER_DAY
@@ -29,14 +34,10 @@ JOIN_STATE_TTL_MS = 1_805_000  # cancellation join state: 30 minutes 5 seconds
 
 
 def _expiring_state(first_ttl_ms: int, daily_ttl_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches)).sort_values("seq", kind="stable")
-        first_day = first_written = last_day = last_written = None
-        if state.exists:
-            first_day, first_written, last_day, last_written = state.get
+    def step(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("seq", kind="stable")
+        first_day, first_written, last_day, last_written = [
+            None if pd.isna(v) else int(v) for v in rows[STATE_COLUMNS].iloc[0]]
         out = []
         for r in rows.itertuples(index=False):
             day = int(r.ts // MS_PER_DAY)
@@ -51,19 +52,36 @@ def _expiring_state(first_ttl_ms: int, daily_ttl_ms: int):
                 last_day, last_written = day, r.ts
             repaired = "0" if (r.is_new == "1" and day != first_day) else r.is_new
             out.append((r.seq, r.mid, r.ts, pd.Timestamp(day * MS_PER_DAY, unit="ms").date(), r.is_new, repaired,
-                        uv, bool(expired)))
-        state.update((first_day, first_written, last_day, last_written))
-        state.setTimeoutTimestamp(max(first_written + first_ttl_ms, last_written + daily_ttl_ms))
-        yield pd.DataFrame(out, columns=["seq", "mid", "ts", "visit_date", "is_new_sent", "is_new", "uv",
-                                         "first_visit_expired"])
+                        uv, bool(expired), r.late, first_day, first_written, last_day, last_written))
+        return pd.DataFrame(out, columns=["seq", "mid", "ts", "visit_date", "is_new_sent", "is_new", "uv",
+                                          "first_visit_expired", "late", *STATE_COLUMNS])
     return step
 
 
-def visitor_flags_with_expiry(pages: DataFrame, first_ttl_ms: int = FIRST_VISIT_TTL_MS,
-                              daily_ttl_ms: int = DAILY_VISITOR_TTL_MS, delay: str = "1 second") -> DataFrame:
-    """Per page row of a stream: first-visit repair and daily-visitor flag under expiring state."""
-    rows = pages.select("seq", "mid", "is_new", "ts").withColumn("et", F.timestamp_millis("ts"))
-    rows = rows.withWatermark("et", delay).dropDuplicatesWithinWatermark(["seq"])
-    return rows.groupBy("mid").applyInPandasWithState(
-        _expiring_state(first_ttl_ms, daily_ttl_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+def expiry_batch(batch: DataFrame, batch_id: int, tables: BatchTables, first_ttl_ms: int = FIRST_VISIT_TTL_MS,
+                 daily_ttl_ms: int = DAILY_VISITOR_TTL_MS, delay_ms: int = 1_000) -> None:
+    """One micro-batch of raw app-log messages: first-visit repair and daily-visitor flag under expiring state."""
+    pages = flat_log(tables.first_arrivals(batch, batch_id)).where(F.col("has_page") & ~F.col("has_start")).select(
+        *PAGE_COLUMNS).select("seq", "mid", "is_new", "ts")
+    prev_max = _global_before(tables, batch_id)
+    state = tables.before("devices", batch_id, f"mid string, {STATE_SCHEMA}").groupBy(F.col("mid").alias("_smid")).agg(
+        F.max_by(F.struct(*STATE_COLUMNS), "batch_id").alias("s")).select("_smid", "s.*")
+    if prev_max is not None:
+        state = state.where(F.greatest(F.col("first_written") + first_ttl_ms, F.col("last_written") + daily_ttl_ms)
+                            > prev_max - delay_ms)
+    rows = _late_flags(pages, prev_max, 1, delay_ms)
+    rows = rows.join(state, rows["mid"].eqNullSafe(state["_smid"]), "left").drop("_smid")
+    rows = rows.groupBy("mid").applyInPandas(_expiring_state(first_ttl_ms, daily_ttl_ms),
+                                             f"{OUTPUT_SCHEMA}, {STATE_SCHEMA}").persist()
+    tables.write("flags", rows.drop(*STATE_COLUMNS), batch_id)
+    tables.write("devices", rows.groupBy("mid").agg(F.max_by(F.struct(*STATE_COLUMNS), "seq").alias("s")).select(
+        "mid", "s.*"), batch_id)
+    batch_max = rows.agg(F.max("ts")).first()[0]
+    clock = max([v for v in (prev_max, batch_max) if v is not None], default=None)
+    tables.write("clock", tables.spark.createDataFrame([(clock,)], "max_et bigint"), batch_id)
+    rows.unpersist()
+
+
+def expiry_result(tables: BatchTables) -> DataFrame:
+    """Every page row with its flags."""
+    return tables.all("flags").drop("batch_id")
