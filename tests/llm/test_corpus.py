@@ -234,3 +234,19 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, tmp_path, docs, rows)
     assert found.columns == [*docs.columns, "training"]
     kept = {r.doc_id for r in found.select(F.col("doc_id")).collect()}
     assert 7 not in kept and len(kept & {0, 1, 2}) <= 1
+
+
+def test_pipeline_returns_training_order(spark, tmp_path):
+    rng = random.Random(8)
+    rows = [(i, made_up(rng, rng.randint(5, 60)), f"s{i % 3}", "taken name") for i in range(600)]
+    folder = str(tmp_path)
+    spark.createDataFrame(rows, "doc_id long, text string, source string, training string").write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # so that the last stage has several files
+    try:
+        found = corpus_pipeline.run(spark, folder).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    positions = [r.training_.position for r in found]
+    assert len(found) >= 600 and positions == sorted(positions) and {r.training for r in found} == {"taken name"}

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
+from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, packing, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +71,10 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of each document."""
     return order_minhash.near_duplicate_classes(_table(spark, folder, "documents").select("doc_id", "text")).select("row.doc_id", "class_id", "class_size")
+
+
+def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """The pieces of all documents in training sequences; ``vocabulary`` defaults to the 50k byte-level file in TOKENIZER_DIR."""
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.packed_pieces(_table(spark, folder, "documents").select("doc_id", "text"), path).select(
+        "row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

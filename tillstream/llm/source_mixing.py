@@ -100,7 +100,15 @@ def curriculum(docs: DataFrame, size: Column | None = None, weights: tuple[float
 
 
 def training_order(docs: DataFrame) -> DataFrame:
-    """The documents as they are trained on: one row per pass with its position and words, in order of position."""
+    """The documents as they are trained on: one row per pass with its position and words, in order of position.
+
+    What the mix adds is one last column, the struct ``training``; if ``docs`` has a column of that name, underscores
+    are added until the name is free.  Documents without words (null, empty or blank texts) are never trained on
+    and are left out.  Repeated rows are trained on each; an empty table gives an empty result.
+    """
+    name = "training"
+    while name in docs.columns:
+        name += "_"
     passes = curriculum(docs).select("row", "size", "taken", F.posexplode("positions").alias("pass", "position"))
     words = F.least("size", F.col("taken") - F.col("pass") * F.col("size"))
-    return passes.select("row.*", F.struct("pass", "position", words.alias("words")).alias("training")).orderBy("training.position")
+    return passes.select("row.*", F.struct("pass", "position", words.alias("words")).alias(name)).orderBy(f"{name}.position")
