@@ -3,7 +3,10 @@
 Each stage takes what its predecessor kept and returns a DataFrame with the columns of
 ``documents``; the last returns the documents in training order, once per pass.
 ``run`` writes every stage as Parquet under the shared folder and reads it again, so a
-lost executor costs at most one stage.
+lost executor costs at most one stage.  Files are read in any order, so the result is sorted once more.
+
+Null texts count as empty, and empty texts are never trained on; see each operator for repeated and odd rows.
+An empty table ``documents`` gives an empty result.
 """
 
 from __future__ import annotations
@@ -56,4 +59,4 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
         path = f"{target}/{number}"
         stage(spark, docs, folder).write.parquet(path)
         docs = spark.read.parquet(path)
-    return docs
+    return docs.orderBy(f"{docs.columns[-1]}.position")
