@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, packing, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
+from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, packing, periodic_runs, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,14 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None =
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return packing.packed_pieces(_table(spark, folder, "documents").select("doc_id", "text"), path).select(
         "row.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def run_summaries(documents: DataFrame) -> DataFrame:
+    """What repeats itself in each document: the number of runs, the one with the most periods, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(documents.select("doc_id", "text")).select("row.doc_id", "result.*")
+    best = F.array_max(F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("periods"), (-r["start"]).alias("a"), (-r["period"]).alias("b"), r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.select("doc_id", F.size("runs").cast("long").alias("n_runs"), best.alias("best"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+                         F.sha2("collapsed", 256).alias("collapsed_sha256"))
+    return found.select("doc_id", "n_runs", (-F.col("best.a")).alias("start"), "best.length", (-F.col("best.b")).alias("period"),
+                        F.expr("1000 * best.length div -best.b").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
