@@ -8,7 +8,6 @@ crosses a window's border is recorded as one piece on either side.
 
 from __future__ import annotations
 
-import functools
 import os
 from collections.abc import Iterator
 
@@ -33,7 +32,6 @@ WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PLAIN_BYTES = 10_000
 
 
-@functools.lru_cache(maxsize=2)
 def _encoders(vocabulary: str):
     """The tokenizer, a faster encoder with the same vocabulary, and the bytes of each id."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs one task per core
@@ -96,7 +94,7 @@ def _word_ids(encoders, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.nda
     return np.concatenate([together, np.array([i for ids in alone for i in ids], dtype=np.uint32)]), start, n
 
 
-def token_ids(vocabulary: str, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(encoders, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in one row, each text ended by ``end_id``, and where each text's ids begin.
 
     Texts are cut before every space that follows a visible character: a byte-level tokenizer starts a new
@@ -106,7 +104,7 @@ def token_ids(vocabulary: str, data: np.ndarray, bounds: np.ndarray, end_id: int
     cut[bounds[:-1][bounds[:-1] < len(data)]] = True
     cuts = np.append(np.flatnonzero(cut), len(data))
     distinct = _binary(data, cuts).dictionary_encode()
-    flat, first, sizes = _word_ids(_encoders(vocabulary), distinct.dictionary)
+    flat, first, sizes = _word_ids(encoders, distinct.dictionary)
     chosen = distinct.indices.to_numpy()
     n = sizes[chosen]
     upto = np.append(0, np.cumsum(n))
@@ -121,15 +119,18 @@ def tokenized(docs: DataFrame, vocabulary: str, end_id: int = END_ID, text: str
     ``ids`` are little-endian 32-bit numbers; ``part`` is the partition and ``upto`` its tokens up to and with this row.
     """
     with open(vocabulary, encoding="utf-8") as file:
-        shared = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": file.read()})
     others = [F.col(f"`{c}`") for c in docs.columns if c != text]
     packed = docs.select(F.struct(*others).alias("row"), F.col(text).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, upto = TaskContext.get().partitionId(), 0
+        # The broadcast value is this worker's own copy: it keeps the encoders for later tasks.
+        if "encoders" not in shared.value:
+            shared.value["encoders"] = _encoders(shared.value["vocabulary"])
         for batch in batches:
             for first, data, bounds in texts.pieces(batch.column("text"), SHARED_BYTES):
-                ids, starts = token_ids(shared.value, data, bounds, end_id)
+                ids, starts = token_ids(shared.value["encoders"], data, bounds, end_id)
                 rows = batch.column("row").slice(first, len(starts) - 1)
                 column = _binary(ids, starts * 4).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(

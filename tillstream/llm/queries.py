@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm import decontamination, exact_dedup, lm_scoring, order_minhash, packing, periodic_runs, source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter
+from tillstream.llm import (decontamination, dialogue_repair, dialogue_reports, exact_dedup, lm_scoring, order_minhash, packing, periodic_runs,
+                            source_mixing, substring_dedup, suffix_dedup, token_counts, toxicity, url_filter)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +90,8 @@ def run_summaries(documents: DataFrame) -> DataFrame:
                          F.sha2("collapsed", 256).alias("collapsed_sha256"))
     return found.select("doc_id", "n_runs", (-F.col("best.a")).alias("start"), "best.length", (-F.col("best.b")).alias("period"),
                         F.expr("1000 * best.length div -best.b").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """What is wrong with each conversation, the cheapest edits that mend it and a digest of the result."""
+    return dialogue_reports.conversation_reports(dialogue_repair.repair_conversations(turns.select("conv_id", "turn", "role", "text")))
