@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from tillstream.functions.times import SECONDS_LIMIT
+from tillstream.functions.text import is_one_object
+from tillstream.functions.times import event_ms, utc_date
 from tillstream.operators.state import rank_by
 from tillstream.sources.applog import LOG_SCHEMA
 
@@ -28,12 +29,9 @@ HOT_KEYS = ["mid_1"]
 
 def message_day(value: Column) -> Column:
     """``yyyyMMdd`` (UTC) of a message's top-level numeric ``ts`` (seconds below
-    10^10, else ms); messages that are not objects or lack one get the error bucket."""
-    ts = F.from_json(value, T.StructType([T.StructField("ts", T.DoubleType())]))["ts"]
-    is_object = F.json_object_keys(value).isNotNull()
-    ms = F.when(ts < SECONDS_LIMIT, ts * 1000).otherwise(ts).cast("bigint")
-    day = F.date_format(F.timestamp_millis(ms), "yyyyMMdd")
-    return F.when(is_object & ts.isNotNull(), day).otherwise(F.lit(ERROR_BUCKET))
+    10^10, else ms); messages that are not one object, or whose ``ts`` is no possible time, get the error bucket."""
+    ms = event_ms(F.from_json(value, T.StructType([T.StructField("ts", T.DoubleType())]))["ts"])
+    return F.when(is_one_object(value) & ms.isNotNull(), F.date_format(utc_date(ms), "yyyyMMdd")).otherwise(F.lit(ERROR_BUCKET))
 
 
 def write_day_partitioned(messages: DataFrame, path: str) -> None:
@@ -118,7 +116,7 @@ def replayed_lines(spark: SparkSession, messages: DataFrame, path: str) -> DataF
     lines = read_jsonl_lines(spark, path)
     ranked = rank_by(messages.where(F.col("value").isNotNull()).select("seq"), "seq", out_col="line_no")
     parsed = lines.select("line_no", F.from_json("value", LOG_SCHEMA).alias("j"),
-                          F.json_object_keys("value").isNotNull().alias("obj"), "value")
+                          is_one_object(F.col("value")).alias("obj"), "value")
     out = parsed.join(ranked, "line_no")
     return out.select("line_no", "seq", F.col("j.common.mid").alias("mid"),
                       F.coalesce(F.col("obj") & F.col("j.common").isNotNull(), F.lit(False)).alias("parsed"),

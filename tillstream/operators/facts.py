@@ -167,15 +167,17 @@ def refund_payments_done(cdc: DataFrame, dic: DataFrame) -> DataFrame:
         "seq", F.col("after")["id"].alias("id"), F.col("after")["order_id"].alias("order_id"),
         F.col("after")["sku_id"].alias("sku_id"), F.col("after")["payment_type"].alias("payment_type_code"),
         F.col("after")["callback_time"].alias("callback_time"), "ts_ms"))
-    lines_done = status_transition(cdc, "order_refund_info", "refund_status", REFUND_LINE_DONE).select(
-        F.col("after")["order_id"].alias("order_id"), F.col("after")["sku_id"].alias("sku_id")).distinct()
     orders_done = status_transition(cdc, "order_info", "order_status", ORDER_REFUND_DONE).select(
         F.col("after")["id"].alias("order_id")).distinct()
-    refund_lines = latest_rows(table_changes(cdc, "order_refund_info"), ("order_id", "sku_id"),
-                               ("user_id", "refund_num", "refund_amount"))
-    joined = (pays.join(lines_done, ["order_id", "sku_id"], "left_semi")
+    # An order's SKU may have several refund lines: what was paid back belongs to the last that reached its done state.
+    done = status_transition(cdc, "order_refund_info", "refund_status", REFUND_LINE_DONE).select(
+        "seq", *[F.col("after")[c].alias(c) for c in ("id", "order_id", "sku_id")]).groupBy("order_id", "sku_id").agg(
+        F.max_by("id", "seq").alias("refund_id"))
+    lines = latest_rows(table_changes(cdc, "order_refund_info"), "id", ("user_id", "refund_num", "refund_amount")).select(
+        F.col("id").alias("refund_id"), "user_id", "refund_num", "refund_amount")
+    joined = (pays.join(done, ["order_id", "sku_id"])
               .join(orders_done, "order_id", "left_semi")
-              .join(refund_lines.drop("seq", "ts_ms", "arrival"), ["order_id", "sku_id"], "left")
+              .join(lines, "refund_id", "left")
               .join(dic, F.col("payment_type_code") == F.col("dic_code")))
     return joined.select(
         "id", "order_id", "sku_id", "user_id", "payment_type_code", F.col("dic_name").alias("payment_type_name"),

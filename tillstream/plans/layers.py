@@ -19,6 +19,7 @@ import uuid
 from collections.abc import Callable
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import shared_dir
@@ -33,10 +34,10 @@ def _fs(spark: SparkSession, path: str):
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Hash of this package's source, so a new release never reuses old layers."""
+    """Hash of the source that layers are built by, so a new release never reuses old ones."""
     h = hashlib.sha256()
     root = pathlib.Path(__file__).resolve().parents[1]
-    for f in sorted(root.rglob("*.py")):
+    for f in sorted(f for part in ("sources", "functions", "operators", "plans") for f in (root / part).glob("*.py")):
         h.update(f.relative_to(root).as_posix().encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:16]
@@ -73,7 +74,12 @@ def materialized(spark: SparkSession, name: str, inputs: list[str], build: Calla
             raise RuntimeError(f"could not publish layer {name}")
         if sfs.exists(sp):
             sfs.delete(sp, True)
-    return spark.read.parquet(target)
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.read.schema(build().schema).parquet(target)  # a partitioned layer without rows has no files
 
 
 def topic_inputs(data_dir: str, *names: str) -> list[str]:

@@ -776,17 +776,16 @@ FROM ids i LEFT JOIN cells c ON c.row_key = i.row_key GROUP BY i.row_key, i.id
 REFUND_PAYMENT_SUCCESS_FACTS = "WITH " + _changes("change_log") + "," + _MERGED_DIMS + """,
 pays AS (""" + _TRANSITIONS.format(table="refund_payment", col="refund_status",
                                    extra="AND af->>'refund_status' = '1602'") + """),
-lines_done AS (SELECT DISTINCT af->>'order_id' AS order_id, af->>'sku_id' AS sku_id FROM (""" + _TRANSITIONS.format(
-    table="order_refund_info", col="refund_status", extra="AND af->>'refund_status' = '0705'") + """)),
+lines_done AS (SELECT af->>'order_id' AS order_id, af->>'sku_id' AS sku_id, arg_max(af->>'id', seq) AS refund_id FROM (""" + _TRANSITIONS.format(
+    table="order_refund_info", col="refund_status", extra="AND af->>'refund_status' = '0705'") + """) GROUP BY ALL),
 orders_done AS (SELECT DISTINCT af->>'id' AS order_id FROM (""" + _TRANSITIONS.format(
     table="order_info", col="order_status", extra="AND af->>'order_status' = '1006'") + """)),
 rl AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k1, k2 ORDER BY seq DESC) AS rn FROM (
-    SELECT *, CASE WHEN op = 'd' THEN bf->>'order_id' ELSE af->>'order_id' END AS k1,
-              CASE WHEN op = 'd' THEN bf->>'sku_id' ELSE af->>'sku_id' END AS k2 FROM cdc
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY k1 ORDER BY seq DESC) AS rn FROM (
+    SELECT *, CASE WHEN op = 'd' THEN bf->>'id' ELSE af->>'id' END AS k1 FROM cdc
     WHERE db = 'shop' AND tbl = 'order_refund_info' AND op IN ('r', 'c', 'u', 'd')
       AND COALESCE(len(json_keys(CASE WHEN op = 'd' THEN bf ELSE af END)) > 0, false))
-    WHERE k1 IS NOT NULL AND k2 IS NOT NULL) WHERE rn = 1 AND op <> 'd'
+    WHERE k1 IS NOT NULL) WHERE rn = 1 AND op <> 'd'
 )
 SELECT p.af->>'id' AS id, p.af->>'order_id' AS order_id, p.af->>'sku_id' AS sku_id, rl.af->>'user_id' AS user_id,
        p.af->>'payment_type' AS payment_type_code, dic.dic_name AS payment_type_name,
@@ -796,9 +795,9 @@ SELECT p.af->>'id' AS id, p.af->>'order_id' AS order_id, p.af->>'sku_id' AS sku_
        TRY_CAST(rl.af->>'refund_amount' AS DECIMAL(16, 2)) AS refund_amount, p.ts_ms
 FROM pays p
 JOIN dic ON dic.dic_code = p.af->>'payment_type'
-LEFT JOIN rl ON rl.k1 = p.af->>'order_id' AND rl.k2 = p.af->>'sku_id'
-WHERE EXISTS (SELECT 1 FROM lines_done l WHERE l.order_id = p.af->>'order_id' AND l.sku_id = p.af->>'sku_id')
-  AND EXISTS (SELECT 1 FROM orders_done o WHERE o.order_id = p.af->>'order_id')
+JOIN lines_done l ON l.order_id = p.af->>'order_id' AND l.sku_id = p.af->>'sku_id'
+LEFT JOIN rl ON rl.k1 = l.refund_id
+WHERE EXISTS (SELECT 1 FROM orders_done o WHERE o.order_id = p.af->>'order_id')
 """
 
 SKU_DAILY_TOP_SALES = "WITH " + _ORDER_DETAIL + "," + _MERGED_DIMS + """,
