@@ -74,6 +74,11 @@ def order_detail(cdc: DataFrame) -> DataFrame:
     coupons = latest_rows(table_changes(cdc, "order_detail_coupon"), "order_detail_id", ("coupon_id",)).select(
         F.col("order_detail_id").alias("id"), "coupon_id")
     joined = lines.join(heads, "order_id").join(acts, "id", "left").join(coupons, "id", "left")
+    return order_fact(joined)
+
+
+def order_fact(joined: DataFrame) -> DataFrame:
+    """The order-detail columns, typed, from the texts of an order line and what belongs to it."""
     sku_num = F.col("sku_num").try_cast("int")
     return joined.select(
         "id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id",

@@ -58,6 +58,15 @@ def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return h.hexdigest()[:24]
 
 
+def log_identity(spark: SparkSession, path: str) -> str:
+    """What stays the same while a log grows by new files: its path and its oldest file (and the code version)."""
+    fs, p = _fs(spark, path)
+    status = fs.getFileStatus(p)
+    files = [f for f in fs.listStatus(p) if not f.getPath().getName().startswith(("_", "."))] if status.isDirectory() else [status]
+    oldest = min(((f.getModificationTime(), f.getPath().getName(), f.getLen()) for f in files), default=None)
+    return hashlib.sha256(f"{code_version()}|{fs.makeQualified(p).toString()}|{oldest}".encode()).hexdigest()[:24]
+
+
 def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame],
                  partition_by: list[str] | None = None) -> DataFrame:
     """Read layer ``name`` built from ``inputs``, building it first if absent."""

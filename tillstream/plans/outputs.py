@@ -11,13 +11,22 @@ from pyspark.sql import functions as F
 
 from tillstream.session import run_dir, shared_dir
 from tillstream.sources import sinks
+from tillstream.sources.topic_store import Topic
 
 
-def publish_and_read(spark: SparkSession, name: str, df: DataFrame, key_col: str | None = None) -> DataFrame:
-    """Publish rows as JSON messages to a topic folder of this run; read them back typed."""
-    path = run_dir(spark, f"topics/{name}")
-    sinks.publish(df, path, key_col)
-    return sinks.read_messages(spark, path, df.schema)
+def lasting_topic(spark: SparkSession, name: str) -> Topic:
+    """The topic that jobs publish to and follow under ``name``."""
+    return Topic(spark, f"{shared_dir(spark)}/topics/{name}")
+
+
+def publish_and_read(spark: SparkSession, name: str, df: DataFrame, key_col: str | None, batch: str) -> DataFrame:
+    """Publish rows as one batch of a lasting topic and read that batch back.
+
+    ``batch`` names the input version: a job that runs again on the same input publishes nothing more.
+    """
+    topic = lasting_topic(spark, name)
+    topic.publish(df, batch, key_col)
+    return topic.read(df.schema, batch)
 
 
 def serve_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:

@@ -9,11 +9,13 @@ from tillstream.operators import dims as D
 from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
 from tillstream.operators import trade as TR
+from tillstream.operators import upserts as U
 from tillstream.operators.joins import bounded_broadcast
-from tillstream.plans.layers import build_together, materialized, topic_inputs
-from tillstream.plans.outputs import dead_letters_and_read, publish_and_read, routed_and_read, serve_and_read
+from tillstream.plans.layers import build_together, fingerprint, log_identity, materialized, topic_inputs
+from tillstream.plans.outputs import dead_letters_and_read, lasting_topic, publish_and_read, routed_and_read, serve_and_read
 from tillstream.session import use_utc
 from tillstream.sources.cdc import ROW_OPS, image, nonempty, parse_changes
+from tillstream.sources.topic_store import publish_up_to_date
 from tillstream.sources.topics import once_per_seq, read_topic
 
 
@@ -161,25 +163,42 @@ def order_detail_facts(spark: SparkSession, data_dir: str) -> DataFrame:
                         lambda: X.order_detail(changes(spark, data_dir)))
 
 
+def order_detail_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every upsert and tombstone of the order-detail table, from its topic, brought up to date first.
+
+    The topic belongs to this change log: when the log has grown, only messages of the new changes are added.
+    """
+    cdc = changes(spark, data_dir)
+    topic = lasting_topic(spark, f"order_detail/{log_identity(spark, topic_inputs(data_dir, 'change_log')[0])}")
+    messages = U.order_detail_messages(cdc)
+    publish_up_to_date(topic, messages, cdc.agg(F.max("seq")).first()[0], "id")
+    return topic.read(messages.schema)
+
+
+def _published(spark: SparkSession, data_dir: str, name: str, rows: DataFrame, key: str) -> DataFrame:
+    """Facts of this version of the logs, published to their topic."""
+    return publish_and_read(spark, name, rows, key, fingerprint(spark, topic_inputs(data_dir, "change_log", "dim_change_log")))
+
+
 def cart_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.cart_additions(changes(spark, data_dir))
 
 
 def cart_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cart additions, published to their topic."""
-    return publish_and_read(spark, "cart_add", cart_additions(spark, data_dir), "id")
+    return _published(spark, data_dir, "cart_add", cart_additions(spark, data_dir), "id")
 
 
 def order_cancel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = X.order_cancellations(changes(spark, data_dir), order_detail_facts(spark, data_dir))
-    return publish_and_read(spark, "order_cancel", rows, "id")
+    return _published(spark, data_dir, "order_cancel", rows, "id")
 
 
 def payment_success_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Paid order lines, published to their topic."""
     rows = X.payment_success(changes(spark, data_dir), order_detail_facts(spark, data_dir),
                              dictionary(spark, data_dir))
-    return publish_and_read(spark, "payment_success", rows, "order_detail_id")
+    return _published(spark, data_dir, "payment_success", rows, "order_detail_id")
 
 
 def payment_within_window(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,13 +212,13 @@ def order_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_refund_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund requests, published to their topic."""
-    return publish_and_read(spark, "order_refund", order_refunds(spark, data_dir), "id")
+    return _published(spark, data_dir, "order_refund", order_refunds(spark, data_dir), "id")
 
 
 def refund_payment_success_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completed refund payments, published to their topic."""
     rows = X.refund_payments_done(changes(spark, data_dir), dictionary(spark, data_dir))
-    return publish_and_read(spark, "refund_payment_success", rows, "id")
+    return _published(spark, data_dir, "refund_payment_success", rows, "id")
 
 
 def comments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +227,7 @@ def comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comment_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New reviews, published to their topic."""
-    return publish_and_read(spark, "comment", comments(spark, data_dir), "id")
+    return _published(spark, data_dir, "comment", comments(spark, data_dir), "id")
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,9 +305,9 @@ def cart_add_user_window(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def favor_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products added to favourites, published to their topic."""
-    return publish_and_read(spark, "favor_add", X.favourites_added(changes(spark, data_dir)), "id")
+    return _published(spark, data_dir, "favor_add", X.favourites_added(changes(spark, data_dir)), "id")
 
 
 def user_register_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New user sign-ups, published to their topic."""
-    return publish_and_read(spark, "user_register", X.user_sign_ups(changes(spark, data_dir)), "user_id")
+    return _published(spark, data_dir, "user_register", X.user_sign_ups(changes(spark, data_dir)), "user_id")
