@@ -11,9 +11,14 @@ back per batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: State is summed up after so many micro-batches.
+SUM_EVERY = 16
+
 
 class BatchTables:
     """Batch-versioned tables under one folder."""
@@ -43,13 +48,34 @@ class BatchTables:
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
         return self.all(name).where(F.col("batch_id") < batch_id)
 
+    def state(self, name: str, batch_id: int, schema: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What all batches before ``batch_id`` add up to under ``fold``, which keeps the columns (``batch_id`` included).
+
+        After every few batches the sum is written, so a batch reads that and what came since, not all history.
+        """
+        rows = self.before(name, batch_id, schema)
+        start = batch_id - batch_id % SUM_EVERY
+        if start:
+            path = self.path(f"sums/{name}/before={start}")
+            if not self.exists(f"sums/{name}/before={start}/_SUCCESS"):
+                self.state(name, start - 1, schema, fold).unionByName(rows.where(F.col("batch_id") == start - 1)).transform(fold).write.mode("overwrite").parquet(path)
+            rows = self.spark.read.parquet(path).unionByName(rows.where(F.col("batch_id") >= start))
+        return fold(rows)
+
     def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Messages of a micro-batch whose ``seq`` no earlier one held: a topic may deliver copies much later.
 
+        Only messages from before the end of earlier batches are looked up, among those of the same stretch.
         What is kept is one number per message; a replayed batch is held against earlier batches only.
         """
-        fresh = batch.join(self.before("seen", batch_id, "seq bigint").select("seq"), "seq", "left_anti")
+        reached = self.before("reached", batch_id, "seq bigint").agg(F.max("seq")).first()[0]
+        ends = batch.agg(F.min("seq"), F.max("seq")).first()
+        fresh = batch
+        if reached is not None and ends[0] is not None and ends[0] <= reached:
+            seen = self.before("seen", batch_id, "seq bigint").where(F.col("seq").between(*ends)).select("seq")
+            fresh = batch.join(seen, "seq", "left_anti")
         self.write("seen", fresh.select("seq").distinct(), batch_id)
+        self.write("reached", self.spark.createDataFrame([(ends[1],)], "seq bigint"), batch_id)
         return fresh
 
     def all(self, name: str) -> DataFrame:

@@ -37,3 +37,16 @@ FROM kept GROUP BY w
 """
 
 ORDER_DETAIL_FACTS_STREAM = R.ORDER_DETAIL_FACTS
+
+TRAFFIC_LOG_SPLIT_STREAM = "WITH " + R.LOG_ROWS.replace(
+    "row_number() OVER (PARTITION BY mid ORDER BY ts, seq)", "row_number() OVER (PARTITION BY mid ORDER BY seq)") + """
+SELECT 'dirty' AS output, seq, 0 AS position, NULL::VARCHAR AS mid, NULL::VARCHAR AS is_new, NULL::VARCHAR AS page_id, NULL::VARCHAR AS item,
+       NULL::BIGINT AS ts, value FROM msg WHERE seq NOT IN (SELECT seq FROM logs)
+UNION ALL SELECT 'err', seq, 0, mid, is_new, page_id, NULL, ts, NULL FROM repaired WHERE has_err
+UNION ALL SELECT 'start', seq, 0, mid, is_new, page_id, NULL, ts, NULL FROM repaired WHERE has_start
+UNION ALL SELECT 'page', seq, 0, mid, is_new, page_id, item, ts, NULL FROM pages
+UNION ALL SELECT 'display', seq, CAST(i - 1 AS INTEGER), mid, is_new, page_id, j->'displays'->(i - 1)->>'item', ts, NULL
+FROM repaired, range(1, CAST(COALESCE(json_array_length(j->'displays'), 0) AS BIGINT) + 1) AS r(i) WHERE NOT has_start AND json_type(j->'displays') = 'ARRAY'
+UNION ALL SELECT 'action', seq, CAST(i - 1 AS INTEGER), mid, is_new, page_id, j->'actions'->(i - 1)->>'item', NULL, NULL
+FROM repaired, range(1, CAST(COALESCE(json_array_length(j->'actions'), 0) AS BIGINT) + 1) AS r(i) WHERE NOT has_start AND json_type(j->'actions') = 'ARRAY'
+"""

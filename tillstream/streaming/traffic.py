@@ -42,9 +42,10 @@ def _late_flags(rows: DataFrame, prev_max, size_ms: int, delay_ms: int) -> DataF
 
 def _key_state(tables: BatchTables, name: str, batch_id: int, key: str) -> DataFrame:
     """Per key: first-visit date (from the key's first batch) and latest day seen."""
-    deltas = tables.before(name, batch_id, f"{key} string, first_date date, last_date date")
-    return deltas.groupBy(key).agg(F.min_by("first_date", "batch_id").alias("first_date"),
-                                   F.max("last_date").alias("last_date"))
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key).agg(F.min_by("first_date", "batch_id").alias("first_date"), F.max("last_date").alias("last_date"), F.min("batch_id").alias("batch_id"))
+
+    return tables.state(name, batch_id, f"{key} string, first_date date, last_date date", fold).drop("batch_id")
 
 
 def device_first_dates(logs: DataFrame, state: DataFrame) -> DataFrame:
