@@ -111,12 +111,16 @@ def order_cancellations(cdc: DataFrame, detail: DataFrame, status: str = ORDER_C
     cancels = once_per_seq(status_transition(cdc, "order_info", "order_status", status).select(
         "seq", F.col("after")["id"].alias("order_id"), F.col("after")["operate_time"].alias("operate_time"),
         F.col("ts_ms").alias("cancel_ts")))
-    joined = detail.join(cancels, "order_id").where(F.abs(F.col("ts_ms") - F.col("cancel_ts")) <= within_ms)
-    return joined.select(
+    return cancelled_lines(detail.join(cancels, "order_id"), within_ms)
+
+
+def cancelled_lines(joined: DataFrame, within_ms: int, *more: str) -> DataFrame:
+    """Cancellation facts from order lines beside their cancellation, for lines captured within ``within_ms`` of it."""
+    return joined.where(F.abs(F.col("ts_ms") - F.col("cancel_ts")) <= within_ms).select(
         "id", "order_id", "user_id", "sku_id", "sku_name", "province_id", "activity_id", "activity_rule_id",
         "coupon_id", ms_date("operate_time").alias("date_id"), ms_time("operate_time").alias("cancel_time"),
         "sku_num", "split_original_amount", "split_activity_amount", "split_coupon_amount",
-        "split_total_amount", F.col("cancel_ts").alias("ts"))
+        "split_total_amount", F.col("cancel_ts").alias("ts"), *more)
 
 
 def payments_done(cdc: DataFrame) -> DataFrame:

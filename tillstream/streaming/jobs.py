@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import run_dir
-from tillstream.streaming import expiry, logtopics, orders, province, traffic
+from tillstream.streaming import cancellations, expiry, logtopics, orders, province, traffic
 from tillstream.streaming.demographics import profile_join_stream
 from tillstream.streaming.replay import TOPIC_SCHEMA, replayed, stretches
 
@@ -35,6 +35,11 @@ def traffic_log_split_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return logtopics.log_topics_result(replayed(spark, data_dir, "app_log", logtopics.log_topics_batch))
 
 
+def order_cancel_facts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cancelled order lines, each as last revised."""
+    return cancellations.cancellations_result(replayed(spark, data_dir, "change_log", cancellations.cancellations_batch))
+
+
 def user_demographic_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users joined to their measurements by Spark's own stream-stream join."""
     work = run_dir(spark, "streams/demographics")
