@@ -7,7 +7,7 @@ import json
 
 import pytest
 
-from tillstream.operators import archive, facts
+from tillstream.operators import archive, dims, facts
 from tillstream.plans import trade
 from tillstream.sources.cdc import parse_changes
 
@@ -62,3 +62,10 @@ def empty_folder(spark, tmp_path):
 @pytest.mark.parametrize("job", [trade.merge_dim_changes, trade.current_dim_rules, trade.dim_tables_from_changes, trade.order_detail_facts, trade.payment_success_facts])
 def test_empty_logs_give_empty_results(spark, empty_folder, job):
     assert job(spark, empty_folder).collect() == []
+
+
+def test_a_live_rule_has_a_table_before_it_has_rows(spark):
+    rules = spark.createDataFrame([("sku_info", "dim_sku"), ("spu_info", "dim_spu")], "source_table string, sink_table string")
+    rows = spark.createDataFrame([("dim_sku", "1", {"id": "1"})], "sink_table string, row_key string, cells map<string,string>")
+    found = dims.with_empty_tables(rows, rules)
+    assert {r.sink_table for r in found.collect()} == {"dim_sku", "dim_spu"} and found.where("row_key is not null").count() == 1

@@ -113,24 +113,19 @@ def test_streamed_scores_cover_every_window_and_replay_cleanly(spark):
     assert once.where("pv < 1").count() == 0
 
 
-def test_dimension_stream_equals_batch_tables(spark):
+def test_dimension_tables_whichever_log_is_ahead(spark):
     from tillstream.plans import trade
     from tillstream.streaming import dims as SD
 
     folder = data_dir("sf0.001")
-    rules = trade.current_dim_rules(spark, folder)
-    tables = BatchTables(spark, tempfile.mkdtemp(prefix="stream-test-"))
-    batch_id = 0
-    for log, name in ((0, "dim_change_log"), (1, "change_log")):
-        for b in _batches(spark, name, parts=2):
-            SD.dim_batch(b, batch_id, tables, rules, log)
-            batch_id += 1
-    SD.dim_batch(_batches(spark, "change_log", parts=2)[1], batch_id - 1, tables, rules, 1)  # a replay
-    got = SD.dim_state(tables, rules)
-    want = trade.dim_tables_from_changes(spark, folder)
-    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
-
-
+    want = normalized_rows(trade.dim_tables_from_changes(spark, folder).collect())
+    logs = {name: [b.withColumn("log", F.lit(name)) for b in _batches(spark, name, 2)] for name in (*SD.SOURCES, SD.RULES)}
+    dim, biz, rules = logs.values()
+    for order in ([rules[0].union(rules[1]), dim[0], dim[1].union(biz[0]), biz[1]], [dim[0].union(dim[1]), biz[0], rules[0], biz[1].union(rules[1])]):
+        tables = _run(spark, SD.dims_batch, order, replay_last=False)
+        SD.dims_batch(order[-1], len(order) - 1, tables)  # a repeated micro-batch
+        assert normalized_rows(SD.dims_result(tables).collect()) == want
+        assert {r.sink_table for r in SD.live_tables(tables).collect()} == {r.sink_table for r in trade.current_dim_rules(spark, folder).collect()}
 def test_fact_routing_stream_equals_batch(spark):
     from tillstream.plans import trade
     from tillstream.streaming import facts as SF

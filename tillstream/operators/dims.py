@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillstream.operators.joins import bounded_broadcast
 from tillstream.sources.cdc import ROW_OPS, image, nonempty
 
 RULE_DIM_FIELDS = ("source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key")
@@ -156,12 +157,16 @@ def dim_tables(changes: DataFrame, rules: DataFrame) -> DataFrame:
     of which one may carry a third of all changes; the rules (one row per
     table) are therefore broadcast after a size check, never shuffled against.
     """
-    from tillstream.operators.joins import bounded_broadcast
-
     routed = routed_dim_changes(changes, bounded_broadcast(rules, 10_000))
     return merge_cells(routed, ["sink_table", "row_key"]).select("sink_table", "row_key", "cells")
 
 
+def with_empty_tables(tables: DataFrame, rules: DataFrame) -> DataFrame:
+    """``tables`` with one keyless row for each live rule, so that a table is there before it has rows."""
+    keyless = rules.select("sink_table", F.lit(None).cast("string").alias("row_key"), F.create_map().cast("map<string,string>").alias("cells"))
+    return tables.unionByName(keyless.where(F.col("sink_table").isNotNull()))
+
+
 def hashed_key_rows(dim_cdc: DataFrame, table: str = "sku_info", key_field: str = "id") -> DataFrame:
     """Dimension rows keyed by the MD5 of the business key; deletes ignored and
     every non-empty field kept, so writes spread evenly over row keys."""

@@ -72,8 +72,8 @@ def dim_tables_from_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     rules = current_dim_rules(spark, data_dir)
     return materialized(spark, "dim_tables", topic_inputs(data_dir, "dim_change_log", "change_log",
                                                            "rule_change_log"),
-                        lambda: D.dim_tables(all_dim_source_changes(spark, data_dir), rules),
-                        partition_by=["sink_table"]).select("sink_table", "row_key", "cells")
+                        lambda: D.with_empty_tables(D.dim_tables(all_dim_source_changes(spark, data_dir), rules), rules),
+                        partition_by=["sink_table"]).where(F.col("row_key").isNotNull()).select("sink_table", "row_key", "cells")
 
 
 def rebuild_dims_on_rule_change(spark: SparkSession, data_dir: str) -> DataFrame:

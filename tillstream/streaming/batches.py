@@ -62,20 +62,21 @@ class BatchTables:
             rows = self.spark.read.parquet(path).unionByName(rows.where(F.col("batch_id") >= start))
         return fold(rows)
 
-    def first_arrivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def first_arrivals(self, batch: DataFrame, batch_id: int, log: str = "") -> DataFrame:
         """Messages of a micro-batch whose ``seq`` no earlier one held: a topic may deliver copies much later.
 
         Only messages from before the end of earlier batches are looked up, among those of the same stretch.
-        What is kept is one number per message; a replayed batch is held against earlier batches only.
+        What is kept is one number per message; a replayed batch is held against earlier batches only.  A job that
+        reads several logs names the ``log``.
         """
-        reached = self.before("reached", batch_id, "seq bigint").agg(F.max("seq")).first()[0]
+        reached = self.before("reached" + log, batch_id, "seq bigint").agg(F.max("seq")).first()[0]
         ends = batch.agg(F.min("seq"), F.max("seq")).first()
         fresh = batch
         if reached is not None and ends[0] is not None and ends[0] <= reached:
-            seen = self.before("seen", batch_id, "seq bigint").where(F.col("seq").between(*ends)).select("seq")
+            seen = self.before("seen" + log, batch_id, "seq bigint").where(F.col("seq").between(*ends)).select("seq")
             fresh = batch.join(seen, "seq", "left_anti")
-        self.write("seen", fresh.select("seq").distinct(), batch_id)
-        self.write("reached", self.spark.createDataFrame([(ends[1],)], "seq bigint"), batch_id)
+        self.write("seen" + log, fresh.select("seq").distinct(), batch_id)
+        self.write("reached" + log, self.spark.createDataFrame([(ends[1],)], "seq bigint"), batch_id)
         return fresh
 
     def all(self, name: str) -> DataFrame:

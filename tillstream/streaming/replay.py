@@ -8,6 +8,8 @@ in the shared folder, and Spark writes them all in parallel.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +34,27 @@ def stretches(spark: SparkSession, data_dir: str, topic: str, parts: int) -> lis
     return [messages.where(F.col("seq").between(start, start + width - 1)) for start in range(low, high + 1, width)]
 
 
-def follow(spark: SparkSession, source: str, handler: Handler, work: str) -> BatchTables:
-    """Run ``handler`` on all new files of the topic folder ``source`` as micro-batches, then stop; ``work`` keeps state and checkpoint."""
+def follow(spark: SparkSession, sources: dict[str, str], handler: Handler, work: str) -> BatchTables:
+    """Run ``handler`` on all new files of some topic folders as micro-batches, then stop; ``work`` keeps state and checkpoint.
+
+    Messages bear the name of their topic as ``log``.
+    """
     tables = BatchTables(spark, f"{work}/state")
-    query = (spark.readStream.schema(TOPIC_SCHEMA).parquet(source).writeStream.option("checkpointLocation", f"{work}/checkpoint")
+    topics = [spark.readStream.schema(TOPIC_SCHEMA).parquet(path).withColumn("log", F.lit(name)) for name, path in sources.items()]
+    query = (reduce(DataFrame.unionByName, topics).writeStream.option("checkpointLocation", f"{work}/checkpoint")
              .foreachBatch(lambda batch, batch_id: handler(batch, batch_id, tables)).trigger(availableNow=True).start())
     query.awaitTermination()
     return tables
 
 
-def replayed(spark: SparkSession, data_dir: str, topic: str, handler: Handler, parts: int = 4) -> BatchTables:
-    """The tables of a job that has read a whole landed topic, stopping after each of its ``parts``."""
-    work = run_dir(spark, f"streams/{topic}")
-    for stretch in stretches(spark, data_dir, topic, parts):
-        stretch.write.mode("append").parquet(f"{work}/source")
-        tables = follow(spark, f"{work}/source", handler, work)
+def replayed(spark: SparkSession, data_dir: str, topics: str | tuple[str, ...], handler: Handler, parts: int = 4) -> BatchTables:
+    """The tables of a job that has read whole landed topics side by side, stopping after each of their ``parts``."""
+    topics = (topics,) if isinstance(topics, str) else topics
+    work = run_dir(spark, f"streams/{topics[0]}")
+    sources = {topic: f"{work}/source/{topic}" for topic in topics}
+    for landed in zip_longest(*(stretches(spark, data_dir, topic, parts) for topic in topics)):
+        for path, stretch in zip(sources.values(), landed):
+            if stretch is not None:
+                stretch.write.mode("append").parquet(path)
+        tables = follow(spark, sources, handler, work)
     return tables
