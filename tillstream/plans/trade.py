@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillstream.operators import dims as D
 from tillstream.operators import metrics as M
 from tillstream.operators import facts as X
+from tillstream.operators import lifecycle as LC
 from tillstream.operators import trade as TR
 from tillstream.operators import upserts as U
 from tillstream.operators.joins import bounded_broadcast
@@ -311,3 +312,28 @@ def favor_add_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_register_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """New user sign-ups, published to their topic."""
     return _published(spark, data_dir, "user_register", X.user_sign_ups(changes(spark, data_dir)), "user_id")
+
+
+def favor_cancel_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Favourites that users cancelled, published to their topic."""
+    return _published(spark, data_dir, "favor_cancel", LC.favourites_cancelled(changes(spark, data_dir)), "id")
+
+
+def order_status_log_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged order statuses, published to their topic."""
+    return _published(spark, data_dir, "order_status_log", LC.status_log(changes(spark, data_dir)), "order_id")
+
+
+def coupon_use_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupons and the order lines they were spent on, published to their topic."""
+    rows = LC.coupon_uses(changes(spark, data_dir, "coupon_change_log"), changes(spark, data_dir), order_detail_facts(spark, data_dir))
+    return publish_and_read(spark, "coupon_use", rows, "coupon_use_id", fingerprint(spark, topic_inputs(data_dir, "change_log", "coupon_change_log")))
+
+
+def order_lifecycle_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifecycle of every order, kept as a serving table."""
+    return serve_and_read(spark, "order_lifecycle", LC.order_lifecycles(changes(spark, data_dir)))
+
+
+def order_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.amount_audit(changes(spark, data_dir), order_detail_facts(spark, data_dir))
