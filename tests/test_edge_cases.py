@@ -282,5 +282,5 @@ def test_no_message_stops_the_log_job(spark):
 
 def test_outputs_take_empty_results(spark):
     none = spark.createDataFrame([], "topic_name string, id long")
-    assert outputs.routed_and_read(spark, "none", none, "topic_name").collect() == []
+    assert outputs.routed_and_read(spark, "none", none, "topic_name", None, "first").collect() == []
     assert outputs.dead_letters_and_read(spark, "none", none).collect() == []

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from tests.conftest import normalized_rows
 from tillstream.operators import archive
 from tillstream.plans.outputs import serve_and_read
 from tillstream.session import shared_dir
@@ -42,3 +45,22 @@ def test_messages_with_line_breaks_replay_unchanged(spark, tmp_path):
     lines = archive.replayed_lines(spark, messages, str(tmp_path / "lines")).orderBy("line_no").collect()
     assert [(r.line_no, r.seq, r.value, r.mid) for r in lines] == [
         (i + 1, i, v, mid) for i, (v, mid) in enumerate(zip(values, ("m1", None, "m2", None)))]
+
+
+def test_a_late_event_rewrites_one_day(spark, tmp_path):
+    path, schema = str(tmp_path / "days"), "cur_date date, ch string, users long"
+    first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+
+    def load(rows):
+        before = set((tmp_path / "days").glob("rows/*/cur_date=*"))
+        df = spark.createDataFrame(rows, schema)
+        sinks.load_serving_days(df, path, "cur_date")
+        assert normalized_rows(sinks.read_serving_days(spark, path, df.schema, "cur_date").collect()) == normalized_rows(df.collect())
+        return sorted(p.name.split("=")[1] for p in set((tmp_path / "days").glob("rows/*/cur_date=*")) - before)
+
+    rows = [(first, "web", 1), (first, None, 2), (second, "web", 3)]
+    assert load(rows) == ["2026-03-02", "2026-03-03"]
+    assert load(rows) == []
+    assert load([*rows[:2], (second, "web", 4)]) == ["2026-03-03"]
+    assert load([(first, None, 1), (first, "web", 2)]) == ["2026-03-02"]  # the second day is gone
+    assert load([]) == []

@@ -126,14 +126,18 @@ def test_dimension_tables_whichever_log_is_ahead(spark):
         SD.dims_batch(order[-1], len(order) - 1, tables)  # a repeated micro-batch
         assert normalized_rows(SD.dims_result(tables).collect()) == want
         assert {r.sink_table for r in SD.live_tables(tables).collect()} == {r.sink_table for r in trade.current_dim_rules(spark, folder).collect()}
-def test_fact_routing_stream_equals_batch(spark):
+
+
+def test_fact_routing_whichever_log_is_ahead(spark):
     from tillstream.plans import trade
     from tillstream.streaming import facts as SF
 
     folder = data_dir("sf0.001")
-    rule_cdc = trade.changes(spark, folder, "rule_change_log")
-    batches = _batches(spark, "change_log")
-    tables = _run(spark, lambda b, i, t: SF.route_batch(b, i, t, rule_cdc), batches, replay_last=True)
-    got = SF.routed_output(tables)
-    want = trade.route_changes(trade.changes(spark, folder), rule_cdc)
-    assert normalized_rows(got.collect()) == normalized_rows(want.collect())
+    want = normalized_rows(trade.route_fact_changes(spark, folder).collect())
+    logs = {name: [b.withColumn("log", F.lit(name)) for b in _batches(spark, name, 2)] for name in (SF.CHANGES, SF.RULES)}
+    changes, rules = logs.values()
+    copies = changes[0].union(rules[1])
+    for order in ([rules[0].union(rules[1]), changes[0], changes[1].union(copies)], [changes[0], rules[0], changes[1], rules[1].union(copies)]):
+        tables = _run(spark, SF.route_batch, order)
+        SF.route_batch(order[-1], len(order) - 1, tables)  # a repeated micro-batch
+        assert normalized_rows(SF.routed_facts_result(tables).collect()) == want

@@ -45,6 +45,11 @@ def traffic_channel_window(pages: DataFrame, size_ms: int = 10_000) -> DataFrame
     return total.select(*window_columns("w", size_ms), *dims, "uv_ct", "sv_ct", "pv_ct", "dur_sum")
 
 
+def traffic_days(windows: DataFrame) -> DataFrame:
+    """Traffic windows added up to days; a device is counted in the first window of its day only, so visitors add up too."""
+    return windows.groupBy("cur_date", *TRAFFIC_DIMS).agg(*[F.sum(c).cast("bigint").alias(c) for c in ("uv_ct", "sv_ct", "pv_ct", "dur_sum")])
+
+
 def home_detail_window(pages: DataFrame, size_ms: int = 3_000) -> DataFrame:
     """Per window, devices making their first home and first detail-page visit of the day."""
     visits = first_page_per_day(

@@ -7,11 +7,10 @@ caller sees exactly what downstream consumers see.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillstream.session import run_dir, shared_dir
 from tillstream.sources import sinks
-from tillstream.sources.topic_store import Topic
+from tillstream.sources.topic_store import RoutedTopics, Topic
 
 
 def lasting_topic(spark: SparkSession, name: str) -> Topic:
@@ -35,18 +34,24 @@ def serve_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     return sinks.read_serving(spark, path, sinks.load_serving(df, path))
 
 
+def serve_days_and_read(spark: SparkSession, name: str, df: DataFrame, day: str) -> DataFrame:
+    """As ``serve_and_read``, for a table kept by the dates in column ``day``: only days that changed are written."""
+    path = f"{shared_dir(spark)}/serving_tables/{name}"
+    sinks.load_serving_days(df, path, day)
+    return sinks.read_serving_days(spark, path, df.schema, day)
+
+
 def dead_letters_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     path = run_dir(spark, f"dead_letters/{name}")
     sinks.write_dead_letters(df, path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def routed_and_read(spark: SparkSession, name: str, df: DataFrame, topic_col: str, key_col: str | None = None,
-                    ) -> DataFrame:
-    """Write each row to the topic its ``topic_col`` names; read all topics back."""
-    path = run_dir(spark, f"routed/{name}")
-    sinks.publish_routed(df, path, topic_col, key_col)
-    schema = df.drop(topic_col).schema
-    raw = spark.read.schema("key string, value string, topic string").parquet(path)
-    return raw.select(F.col("topic").alias(topic_col), F.from_json("value", schema).alias("r")).select(
-        "r.*", topic_col).select(*df.columns)
+def routed_and_read(spark: SparkSession, name: str, df: DataFrame, topic_col: str, key_col: str | None, batch: str) -> DataFrame:
+    """Publish each row to the lasting topic that its ``topic_col`` names; read that batch back from all topics.
+
+    ``batch`` names the input version, as for ``publish_and_read``.
+    """
+    topics = RoutedTopics(spark, f"{shared_dir(spark)}/topics/{name}", topic_col)
+    topics.publish(df, batch, key_col)
+    return topics.read(df.drop(topic_col).schema, batch).select(*df.columns)

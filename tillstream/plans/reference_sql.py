@@ -135,6 +135,11 @@ SELECT strftime(epoch_ms(w), '%Y-%m-%d %H:%M:%S') AS stt, strftime(epoch_ms(w +
 FROM flagged GROUP BY w, vc, ch, ar, is_new
 """)
 
+TRAFFIC_CHANNEL_WINDOW_DAILY_ROLLUP = """
+SELECT cur_date, vc, ch, ar, is_new, CAST(sum(uv_ct) AS BIGINT) AS uv_ct, CAST(sum(sv_ct) AS BIGINT) AS sv_ct,
+       CAST(sum(pv_ct) AS BIGINT) AS pv_ct, CAST(sum(dur_sum) AS BIGINT) AS dur_sum
+FROM (""" + TRAFFIC_CHANNEL_WINDOW + ") GROUP BY cur_date, vc, ch, ar, is_new"
+
 HOME_DETAIL_VISITOR_WINDOW = _with(""",
 visits AS (
   SELECT *, ts - (ts % 3000) AS w FROM (

@@ -131,29 +131,37 @@ def dirty_change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return dead_letters_and_read(spark, "change_log", dirty)
 
 
-def route_changes(cdc: DataFrame, rule_cdc: DataFrame) -> DataFrame:
-    """Business changes matched to the fact rule live at their time, pruned to its columns.
+def routable_changes(cdc: DataFrame) -> DataFrame:
+    """Changes of the shop's tables that a fact rule may name: ``seq, source_table, op, img, ts_ms``."""
+    rows = cdc.where((F.col("db") == "shop") & F.col("op").isNotNull() & ~F.col("op").startswith("bootstrap-"))
+    return rows.select("seq", "source_table", "op", image().alias("img"), "ts_ms")
+
+
+def route_by_rules(rows: DataFrame, rule_cdc: DataFrame) -> DataFrame:
+    """Routable changes matched to the fact rule live at their time, pruned to its columns.
 
     The rule versions (a handful per source table and change type) are
     broadcast after a size check; each change meets at most one version.
     """
-    versions = D.fact_rule_versions(rule_cdc).where(F.col("op") != "d")
-    rows = cdc.where((F.col("db") == "shop") & F.col("op").isNotNull() & ~F.col("op").startswith("bootstrap-"))
-    rows = rows.select("seq", "source_table", "op", image().alias("img"), "ts_ms")
-    versions = bounded_broadcast(versions.drop("op"), 10_000)
+    versions = bounded_broadcast(D.fact_rule_versions(rule_cdc).where(F.col("op") != "d").drop("op"), 10_000)
     j = rows.join(versions,
                   (rows["source_table"] == versions["source_table"]) & (rows["op"] == versions["source_type"])
                   & (rows["ts_ms"] >= versions["valid_from"])
                   & (versions["valid_to"].isNull() | (rows["ts_ms"] < versions["valid_to"])))
-    out = j.select("seq", rows["source_table"], "op", "sink_table",
-                   D.keep_listed(F.col("img"), F.col("sink_columns")).alias("data"), "ts_ms")
-    return once_per_seq(out)
+    return j.select("seq", rows["source_table"], "op", "sink_table",
+                    D.keep_listed(F.col("img"), F.col("sink_columns")).alias("data"), "ts_ms")
+
+
+def route_changes(cdc: DataFrame, rule_cdc: DataFrame) -> DataFrame:
+    """Business changes routed by the fact rules, each once."""
+    return once_per_seq(route_by_rules(routable_changes(cdc), rule_cdc))
 
 
 def route_fact_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Business changes routed by the live fact rules, written to the topic each rule names."""
     routed = route_changes(changes(spark, data_dir), changes(spark, data_dir, "rule_change_log"))
-    return routed_and_read(spark, "facts", routed, "sink_table", "seq").select(
+    version = fingerprint(spark, topic_inputs(data_dir, "change_log", "rule_change_log"))
+    return routed_and_read(spark, "routed_facts", routed, "sink_table", "seq", version).select(
         "seq", "source_table", "op", "sink_table", "data", "ts_ms")
 
 

@@ -9,7 +9,7 @@ from tillstream.functions.times import as_timestamp, utc_date
 from tillstream.operators import logs as L
 from tillstream.operators import metrics as M
 from tillstream.plans.layers import build_together, materialized, topic_inputs
-from tillstream.plans.outputs import serve_and_read
+from tillstream.plans.outputs import serve_and_read, serve_days_and_read
 from tillstream.session import use_utc
 from tillstream.sources.applog import dirty_messages, flat_log
 from tillstream.sources.topics import once_per_seq, read_topic
@@ -97,6 +97,11 @@ def traffic_channel_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(spark, "traffic_channel_window", M.traffic_channel_window(page_output(spark, data_dir)), data_dir)
 
 
+def traffic_channel_window_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic by version, channel, area and visitor flag; late events replace only the days they touch."""
+    return serve_days_and_read(spark, "traffic_channel_days", M.traffic_days(traffic_channel_window(spark, data_dir)), "cur_date")
+
+
 def home_detail_visitor_window(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = M.home_detail_window(L.page_rows(_logs(spark, data_dir), repair=False))
     return _serve(spark, "home_detail_visitor_window", rows, data_dir)

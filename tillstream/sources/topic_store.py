@@ -46,6 +46,32 @@ class Topic:
         return raw.select(F.from_json("value", schema).alias("row")).select("row.*")
 
 
+class RoutedTopics(Topic):
+    """Several topics under one folder, filled together: each row names its topic in the column ``topic_column``.
+
+    A batch reaches all topics at once or none.  A batch without rows is kept by name only.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, topic_column: str):
+        super().__init__(spark, path)
+        self.topic_column = topic_column
+
+    def publish(self, rows: DataFrame, batch: str, key: str | Column | None = None) -> None:
+        if batch in self.batches():
+            return
+        key = F.lit(None) if key is None else F.col(key) if isinstance(key, str) else key
+        payload = [c for c in rows.columns if c != self.topic_column]
+        messages = rows.select(self.topic_column, key.cast("string").alias("key"), F.to_json(F.struct(*payload)).alias("value"))
+        messages.write.partitionBy(self.topic_column).parquet(f"{self.path}/batch={batch}/attempt={uuid.uuid4().hex}")
+
+    def read(self, schema: T.StructType, batch: str | None = None) -> DataFrame:
+        """The rows of all topics, in all complete batches or in one, after the name of the topic they are in."""
+        folders = [folder for name, folder in self.batches().items() if batch in (None, name)]
+        columns = T.StructType([*MESSAGE.fields, *[T.StructField(c, T.StringType()) for c in ("batch", "attempt", self.topic_column)]])
+        raw = self.spark.read.schema(columns).option("basePath", self.path).parquet(*folders) if folders else self.spark.createDataFrame([], columns)
+        return raw.select(self.topic_column, F.from_json("value", schema).alias("row")).select(self.topic_column, "row.*")
+
+
 def publish_up_to_date(topic: Topic, messages: DataFrame, end: int | None, key: str, order: str = "seq") -> None:
     """Add the messages of a log that the topic doesn't have yet, given the log's last ``order`` value.
 

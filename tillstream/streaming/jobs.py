@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.session import run_dir
-from tillstream.streaming import cancellations, dims, expiry, logtopics, orders, province, traffic
+from tillstream.streaming import cancellations, dims, expiry, facts, logtopics, orders, province, traffic
 from tillstream.streaming.demographics import profile_join_stream
 from tillstream.streaming.replay import TOPIC_SCHEMA, replayed, stretches
 
@@ -45,6 +45,11 @@ def dim_tables_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return dims.dims_result(replayed(spark, data_dir, (*dims.SOURCES, dims.RULES), dims.dims_batch, parts=3))
 
 
+def route_fact_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business changes in the topics that their rules name, after both logs."""
+    return facts.routed_facts_result(replayed(spark, data_dir, (facts.CHANGES, facts.RULES), facts.route_batch, parts=3))
+
+
 def user_demographic_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users joined to their measurements by Spark's own stream-stream join."""
     work = run_dir(spark, "streams/demographics")
