@@ -85,32 +85,27 @@ def test_log_split_stream_keeps_every_row_once(spark):
     assert len({r.seq for r in dirty}) == len(dirty)
 
 
-def test_streamed_scores_cover_every_window_and_replay_cleanly(spark):
-    from tillstream.operators import profiles as PR
+def test_streamed_scores_count_each_record_once(spark, monkeypatch):
+    from tests.conftest import duckdb_rows
     from tillstream.operators.dims import category_hierarchy
-    from tillstream.plans.profiles import _compare, running_user_profile
+    from tillstream.plans.profiles import category_classes, user_age_band_scores
     from tillstream.plans.trade import merged_dims
     from tillstream.streaming import profiles as SP
+    from tillstream.streaming.reference_sql import USER_AGE_BAND_SCORES_STREAM
 
+    monkeypatch.setattr(SP, "BLOCK", 100)  # so that users have several blocks
     folder = data_dir("sf0.001")
-    hierarchy = category_hierarchy(merged_dims(spark, folder))
-    compare = _compare(spark, folder)
-    batches = _batches(spark, "app_log")
-
-    def run(replay):
-        tables = BatchTables(spark, tempfile.mkdtemp(prefix="stream-test-"))
-        for i, b in enumerate(batches):
-            SP.score_batch(b, i, tables, hierarchy, compare)
-        if replay:
-            SP.score_batch(batches[1], 1, tables, hierarchy, compare)
-        return SP.latest_scores(tables)
-
-    once, twice = run(False), run(True)
-    assert normalized_rows(once.collect()) == normalized_rows(twice.collect())
-    keys = ["window_start", "uid"]
-    want = PR.latest_per_window(running_user_profile(spark, folder)).select(*keys)
-    assert normalized_rows(once.select(*keys).collect()) == normalized_rows(want.collect())
-    assert once.where("pv < 1").count() == 0
+    hierarchy, classes = category_hierarchy(merged_dims(spark, folder)), category_classes(spark, folder)
+    first, middle, last = _batches(spark, "app_log")
+    # Made-up copies: the same records under new numbers, long after the first ones.
+    again = first.withColumn("seq", F.col("seq") + 10_000_000)
+    tables = _run(spark, lambda b, i, t: SP.score_batch(b, i, t, hierarchy, classes), [first, middle, last.union(first), again], replay_last=True)
+    scores = SP.latest_scores(tables)
+    names, want = duckdb_rows(USER_AGE_BAND_SCORES_STREAM, folder)
+    assert scores.columns == names
+    assert normalized_rows(scores.collect()) == normalized_rows(want)
+    final = scores.groupBy("uid").agg(F.max_by(F.struct(*names[3:]), "seq").alias("r")).select("uid", "r.*")
+    assert normalized_rows(final.collect()) == normalized_rows(user_age_band_scores(spark, folder).select(*final.columns).collect())
 
 
 def test_dimension_tables_whichever_log_is_ahead(spark):

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.operators.dims import category_hierarchy
+from tillstream.plans.profiles import category_classes
+from tillstream.plans.trade import merged_dims
 from tillstream.session import run_dir
-from tillstream.streaming import cancellations, dims, expiry, facts, logtopics, orders, province, traffic
+from tillstream.streaming import cancellations, dims, expiry, facts, logtopics, orders, profiles, province, traffic
 from tillstream.streaming.demographics import profile_join_stream
 from tillstream.streaming.replay import TOPIC_SCHEMA, replayed, stretches
 
@@ -50,6 +53,13 @@ def route_fact_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.routed_facts_result(replayed(spark, data_dir, (facts.CHANGES, facts.RULES), facts.route_batch, parts=3))
 
 
+def user_age_band_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scores of every active user after each two minutes, under the current categories."""
+    hierarchy, classes = category_hierarchy(merged_dims(spark, data_dir)), category_classes(spark, data_dir)
+    return profiles.latest_scores(replayed(
+        spark, data_dir, "app_log", lambda batch, batch_id, tables: profiles.score_batch(batch, batch_id, tables, hierarchy, classes), parts=3))
+
+
 def user_demographic_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users joined to their measurements by Spark's own stream-stream join."""
     work = run_dir(spark, "streams/demographics")

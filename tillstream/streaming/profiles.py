@@ -1,11 +1,8 @@
-"""Streaming age-band scores: the latest scores of each active user every 2 minutes.
-
-Per user the running profile (page count and the sets of systems, channels,
-models, brands and search phrases) is mergeable state: each micro-batch adds,
-under its batch id, the count and value sets its rows contributed.  Rows of
-a batch continue the profile folded from earlier batches, the newest profile
-of each user in each 2-minute window is scored, and the scores are written
-under the batch id (a replay rewrites them).
+"""Streaming age-band scores: every two minutes, fresh scores for each user who was active.
+
+The scores follow from three things that are known of a user so far: the number of records, the first system
+in alphabetical order and the first searched phrase that names a category.  All three add up from parts, so a
+user's profile is one row however long the history is, and a micro-batch only adds its own part to it.
 """
 
 from __future__ import annotations
@@ -14,49 +11,74 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tillstream.functions.times import window_start_ms
 from tillstream.operators import logs as L
 from tillstream.operators import profiles as PR
 from tillstream.sources.applog import flat_log
 from tillstream.streaming.batches import BatchTables
 
-SETS = PR.PROFILE_SETS
-STATE_SCHEMA = "uid string, n bigint, " + ", ".join(f"{c} array<string>" for c in SETS)
-
-
-def _clean(c: str) -> Column:
-    return F.when(F.col(c).isNotNull() & (F.col(c) != ""), F.col(c))
-
-
-def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy: DataFrame, compare: DataFrame,
-                size_ms: int = 120_000) -> None:
-    pages = L.page_rows(flat_log(tables.first_arrivals(batch, batch_id)), repair=False)
-    records = PR.dedupe_records(PR.device_search_context(pages)).select(
-        "seq", "uid", "ts", *[_clean(c).alias(c) for c in SETS]).persist()
-    prior = tables.before("profiles", batch_id, STATE_SCHEMA).groupBy("uid").agg(
-        F.sum("n").alias("prior_n"), *[F.array_distinct(F.flatten(F.collect_list(c))).alias(f"prior_{c}")
-                                      for c in SETS])
-    upto = Window.partitionBy("uid").orderBy("ts", "seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = records.select("seq", "uid", "ts", F.count(F.lit(1)).over(upto).alias("n"),
-                             *[F.collect_set(c).over(upto).alias(c) for c in SETS])
-    j = running.join(prior, "uid", "left")
-    empty = F.array().cast("array<string>")
-    profile = j.select(
-        "seq", "uid", "ts", (F.coalesce("prior_n", F.lit(0)) + F.col("n")).alias("pv"),
-        *[F.array_join(F.array_sort(F.array_distinct(F.concat(F.coalesce(f"prior_{c}", empty), F.col(c)))),
-                       ",").alias(c) for c in SETS])
-    latest = PR.latest_per_window(profile, size_ms).drop("seq")
-    keys = ["window_start", "uid"]
-    cats = PR.search_categories(latest, hierarchy, compare, keys=keys)
-    tables.write("scores", PR.age_band_scores(latest, cats, keys=keys), batch_id)
-    tables.write("profiles", records.groupBy("uid").agg(
-        F.count(F.lit(1)).alias("n"), *[F.collect_set(c).alias(c) for c in SETS]), batch_id)
-    records.unpersist()
+PROFILE_SCHEMA = "uid string, pv bigint, os string, phrase string"
+RECORD_SCHEMA = "ts bigint, record string"
+#: Running values are worked out in stretches of so many ``seq`` numbers, so that a busy user is spread over many tasks.
+BLOCK = 100_000
+
+
+def _sum_up() -> list[Column]:
+    return [F.sum("pv").alias("pv"), F.min("os").alias("os"), F.min("phrase").alias("phrase")]
+
+
+def _profiles(tables: BatchTables, batch_id: int) -> DataFrame:
+    """The profile of each user after all earlier micro-batches."""
+    return tables.state("profiles", batch_id, PROFILE_SCHEMA, lambda rows: rows.groupBy("uid").agg(*_sum_up(), F.max("batch_id").alias("batch_id"))).drop("batch_id")
+
+
+def first_copies(batch: DataFrame) -> DataFrame:
+    """``seq, uid, os, search_item, ts, record`` of the profiling records of a micro-batch; of equal ones the first."""
+    context = PR.device_search_context(L.page_rows(flat_log(batch), repair=False))
+    digest = F.md5(F.to_json(F.struct(*[c for c in PR.CONTEXT_COLUMNS if c != "seq"])))
+    return context.groupBy("ts", digest.alias("record")).agg(F.min(F.struct("seq", "uid", "os", "search_item")).alias("r")).select("ts", "record", "r.*")
+
+
+def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy: DataFrame, compare: DataFrame, size_ms: int = 120_000) -> None:
+    """Score the users of one micro-batch at the end of each window of ``arrival``."""
+    batch = tables.first_arrivals(batch, batch_id)
+    sent = first_copies(batch).persist()
+    times = sent.agg(F.min("ts"), F.max("ts")).first()
+    known = tables.before("records", batch_id, RECORD_SCHEMA).where(F.col("ts").between(*times)).select("ts", "record")
+    records = sent.join(known, ["ts", "record"], "left_anti").join(batch.select("seq", "arrival").dropDuplicates(["seq"]), "seq")
+    typed = records.select("search_item").where("search_item <> ''").distinct()
+    named = typed.select("search_item", F.explode(F.split("search_item", ",")).alias("phrase")).join(
+        hierarchy.select(F.col("b3name").alias("phrase")).distinct(), "phrase").groupBy("search_item").agg(F.min("phrase").alias("phrase"))
+    rows = records.join(named, "search_item", "left").select(
+        "seq", "uid", "ts", "record", window_start_ms(F.unix_millis("arrival"), size_ms).alias("w"), F.floor(F.col("seq") / BLOCK).alias("block"),
+        F.lit(1).cast("bigint").alias("pv"), F.when(F.col("os") != "", F.col("os")).alias("os"), "phrase").persist()
+
+    inside = Window.partitionBy("uid", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.select("seq", "uid", "w", "block", F.sum("pv").over(inside).alias("pv"), *[F.min(c).over(inside).alias(c) for c in ("os", "phrase")])
+    ends = running.groupBy("w", "uid").agg(F.max(F.struct("seq", "block", "pv", "os", "phrase")).alias("end")).select("w", "uid", "end.*")
+    earlier = Window.partitionBy("uid").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("uid", "block").agg(*_sum_up()).select(
+        "uid", "block", F.sum("pv").over(earlier).alias("block_pv"), *[F.min(c).over(earlier).alias(f"block_{c}") for c in ("os", "phrase")])
+    before = _profiles(tables, batch_id).select("uid", *[F.col(c).alias(f"before_{c}") for c in ("pv", "os", "phrase")])
+    none = F.lit(None).cast("string")
+    profile = ends.join(blocks, ["uid", "block"]).join(before, "uid", "left").select(
+        F.timestamp_millis("w").alias("window_start"), "uid", "seq",
+        (F.col("pv") + F.coalesce("block_pv", F.lit(0)) + F.coalesce("before_pv", F.lit(0))).alias("pv"),
+        F.least("os", "block_os", "before_os").alias("os"), F.least("phrase", "block_phrase", "before_phrase").alias("search_item"),
+        *[none.alias(c) for c in ("ch", "md", "ba")])
+
+    keys = ("window_start", "uid", "seq")
+    scores = PR.age_band_scores(profile, PR.search_categories(profile, hierarchy, compare, keys=keys), keys=keys)
+    tables.write("scores", scores.drop("os", "ch", "md", "ba", "search_item"), batch_id)
+    tables.write("profiles", rows.groupBy("uid").agg(*_sum_up()), batch_id)
+    tables.write("records", rows.select("ts", "record"), batch_id)
+    rows.unpersist()
+    sent.unpersist()
 
 
 def latest_scores(tables: BatchTables) -> DataFrame:
-    """The latest emitted scores of each (window, user): a window cut by a
-    micro-batch boundary is emitted again by the later batch, which wins."""
+    """The scores of each user at the end of each window; where a window went on in a later micro-batch, that one's count."""
     rows = tables.all("scores")
-    cols = [c for c in rows.columns if c not in ("window_start", "uid", "batch_id")]
-    last = rows.groupBy("window_start", "uid").agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return last.select("window_start", "uid", *[F.col(f"r.{c}").alias(c) for c in cols])
+    columns = [c for c in rows.columns if c not in ("window_start", "uid", "batch_id")]
+    last = rows.groupBy("window_start", "uid").agg(F.max_by(F.struct(*columns), "seq").alias("r"))
+    return last.select("window_start", "uid", "r.*")

@@ -50,3 +50,23 @@ FROM repaired, range(1, CAST(COALESCE(json_array_length(j->'displays'), 0) AS BI
 UNION ALL SELECT 'action', seq, CAST(i - 1 AS INTEGER), mid, is_new, page_id, j->'actions'->(i - 1)->>'item', NULL, NULL
 FROM repaired, range(1, CAST(COALESCE(json_array_length(j->'actions'), 0) AS BIGINT) + 1) AS r(i) WHERE NOT has_start AND json_type(j->'actions') = 'ARRAY'
 """
+
+# Scores at each user's last record of every two minutes of arrival, from all the user's records up to it.
+USER_AGE_BAND_SCORES_STREAM = "WITH " + R.LOG_ROWS + R._SEARCH_LOOKUP.split("final AS")[0] + """
+ends AS (
+  SELECT epoch_ms(arrival) - epoch_ms(arrival) % 120000 AS w, uid, max(seq) AS seq
+  FROM records JOIN (SELECT DISTINCT seq, arrival FROM app_log) USING (seq) GROUP BY ALL
+),
+final AS (
+  SELECT e.w, e.uid, e.seq, CAST(count(*) AS BIGINT) AS pv, COALESCE(split_part(array_to_string(list_sort(list_distinct(list(NULLIF(r.os, '')))), ','), ',', 1), '') AS judge_os,
+         array_to_string(list_distinct(list(NULLIF(r.search_item, ''))), ',') AS search_item
+  FROM ends e JOIN records r ON r.uid = e.uid AND r.seq <= e.seq GROUP BY e.w, e.uid, e.seq
+),
+matched AS (
+  SELECT w, uid, min(phrase) AS phrase FROM (SELECT w, uid, unnest(string_split(search_item, ',')) AS phrase FROM final) JOIN names ON phrase = b3name GROUP BY w, uid
+)
+SELECT epoch_ms(f.w) AS window_start, f.uid, f.seq, f.pv, f.judge_os, n.b1name AS b1_category, c.search_category,
+  """ + R._band_scores("device", "f.judge_os", "0.1", R._DEVICE_W, "NULL") + """,
+  """ + R._band_scores("search", "c.search_category", "0.15", R._SEARCH_W, "0.0") + """
+FROM final f LEFT JOIN matched m ON m.w = f.w AND m.uid = f.uid LEFT JOIN names n ON n.b3name = m.phrase LEFT JOIN classes c ON c.category_name = n.b1name
+"""
