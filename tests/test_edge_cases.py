@@ -8,6 +8,7 @@ import json
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tillstream.functions.labels import age_on, decade, zodiac
@@ -189,8 +190,12 @@ def test_retractions_net_to_latest_version(spark):
     assert got == {"1": 12.5, "2": 3.0}
 
 
-def test_holds_match_brute_force(spark):
-    ts = [1000, 3000, 6000, 6500, 12000, 11000, 30000]
+@pytest.mark.parametrize("ts", [
+    [1000, 3000, 6000, 6500, 12000, 11000, 30000],
+    [9000, 1000, 15000, 14000, 14000, 20001, 3000, 19000, 19001],
+    random.Random(5).choices(range(60_000), k=300),
+], ids=["in order", "going back", "many"])
+def test_holds_match_brute_force(spark, ts):
     values = [_line(i, 1, f"{i}.00", t) for i, t in enumerate(ts)]
     got = sorted((r.hold_start_ms, r.seq) for r in TR.latest_after_delay(parse_changes(topic(spark, values)))
                  .collect())

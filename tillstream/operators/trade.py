@@ -7,6 +7,7 @@ Amount sums are exact decimals; a null amount counts as 0.
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,21 +115,22 @@ HOLD_SCHEMA = T.StructType([
 
 
 def _hold_versions(delay_ms: int):
-    def holds(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Greedy holds over one line's versions in ``seq`` order."""
-        pdf = pdf.sort_values("seq", kind="stable").reset_index(drop=True)
-        ts, seqs = pdf["ts_ms"].tolist(), pdf["seq"].tolist()
-        held = [False] * len(pdf)
-        out = []
-        for i in range(len(pdf)):
-            if held[i]:
-                continue
-            members = [j for j in range(i, len(pdf)) if not held[j] and ts[j] <= ts[i] + delay_ms]
-            for j in members:
-                held[j] = True
-            best = max(members, key=lambda j: (ts[j], seqs[j]))
-            out.append((pdf["id"].iat[0], ts[i], seqs[best], ts[best], pdf["split_total_amount"].iat[best]))
-        return pd.DataFrame(out, columns=["id", "hold_start_ms", "seq", "ts_ms", "split_total_amount"])
+    def holds(versions: pd.DataFrame) -> pd.DataFrame:
+        """The holds of one line.
+
+        All versions up to the end of a hold are in it or in an earlier one, so in order of time each hold is
+        the stretch from the end of the last one to its own; the first version by ``seq`` after that opens the next.
+        """
+        versions = versions.sort_values(["ts_ms", "seq"]).reset_index(drop=True)
+        ts, seq = versions["ts_ms"].to_numpy(), versions["seq"].to_numpy()
+        place = pd.Series(range(len(seq)), index=seq)
+        opening = ts[place[np.minimum.accumulate(seq[::-1])[::-1]].to_numpy()]
+        starts, newest, start = [], [], 0
+        while start < len(ts):
+            starts.append(opening[start])
+            start = int(np.searchsorted(ts, opening[start] + delay_ms, side="right"))
+            newest.append(start - 1)
+        return versions.iloc[newest].assign(hold_start_ms=starts)[HOLD_SCHEMA.names]
     return holds
 
 

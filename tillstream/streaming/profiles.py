@@ -46,10 +46,7 @@ def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy:
     times = sent.agg(F.min("ts"), F.max("ts")).first()
     known = tables.before("records", batch_id, RECORD_SCHEMA).where(F.col("ts").between(*times)).select("ts", "record")
     records = sent.join(known, ["ts", "record"], "left_anti").join(batch.select("seq", "arrival").dropDuplicates(["seq"]), "seq")
-    typed = records.select("search_item").where("search_item <> ''").distinct()
-    named = typed.select("search_item", F.explode(F.split("search_item", ",")).alias("phrase")).join(
-        hierarchy.select(F.col("b3name").alias("phrase")).distinct(), "phrase").groupBy("search_item").agg(F.min("phrase").alias("phrase"))
-    rows = records.join(named, "search_item", "left").select(
+    rows = PR.with_category_phrase(records, hierarchy).select(
         "seq", "uid", "ts", "record", window_start_ms(F.unix_millis("arrival"), size_ms).alias("w"), F.floor(F.col("seq") / BLOCK).alias("block"),
         F.lit(1).cast("bigint").alias("pv"), F.when(F.col("os") != "", F.col("os")).alias("os"), "phrase").persist()
 
