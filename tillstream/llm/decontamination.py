@@ -25,6 +25,10 @@ ONE_IN = 20
 #: Benchmark characters searched for at once; a larger benchmark is searched in several rounds.
 BLOCK_CHARS = 32_000_000
 
+#: A suffix of the benchmark is looked up in a shard only if its first words, so many, occur there together.
+HEAD = 8
+HEAD_BITS = 22
+
 MATCH = T.StructType([
     T.StructField("item_id", T.StringType()), T.StructField("item_word", T.LongType()),
     T.StructField("doc_word", T.LongType()), T.StructField("n_words", T.LongType())])
@@ -49,10 +53,21 @@ def benchmark_suffixes(items: list[tuple[str, str]], window: int) -> SimpleNames
     beyond = np.arange(window) >= length[:, None]
     low, high = _keys(np.where(beyond, 0, grid)), _keys(np.where(beyond, 2**32 - 1, grid))
     shortest = int(length.min()) if len(at) else 0
-    return SimpleNamespace(window=window, names=[name for name, _ in items], vocabulary=vocabulary, item=item, word=word,
+    short = np.flatnonzero(length < HEAD)
+    long = np.flatnonzero(length >= HEAD)
+    return SimpleNamespace(short=short, long=long, heads=_heads(padded, at[long]),
+                           window=window, names=[name for name, _ in items], vocabulary=vocabulary, item=item, word=word,
                            length=length, low=low, high=high, shortest=shortest)
 
 
+def _heads(numbers: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """A small code of the first words from each position on."""
+    code = np.zeros(len(at), dtype=np.uint64)
+    for offset in range(HEAD):
+        code = texts.mixed(code + numbers[at + offset].astype(np.uint64) + np.uint64(offset + 1))
+    return (code >> np.uint64(64 - HEAD_BITS)).astype(np.int32)
+
+
 def search(suffixes: SimpleNamespace, numbers: np.ndarray, doc: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(position, suffix) of all matches in a shard of numbered words; 0 is a word no item has."""
     n = len(numbers)
@@ -66,11 +81,14 @@ def search(suffixes: SimpleNamespace, numbers: np.ndarray, doc: np.ndarray, ends
     keys = _keys(np.where(offsets < run[at][:, None], padded[at[:, None] + offsets], 0))
     order = np.argsort(keys, kind="stable")
     array = keys[order]
-    left, right = np.searchsorted(array, suffixes.low, side="left"), np.searchsorted(array, suffixes.high, side="right")
+    present = np.zeros(1 << HEAD_BITS, dtype=bool)
+    present[_heads(padded, at[run[at] >= HEAD])] = True
+    wanted = np.concatenate([suffixes.short, suffixes.long[present[suffixes.heads]]])
+    left, right = np.searchsorted(array, suffixes.low[wanted], side="left"), np.searchsorted(array, suffixes.high[wanted], side="right")
     count = right - left
-    suffix = np.repeat(np.arange(len(count)), count)
-    within = np.arange(len(suffix)) - np.repeat(np.cumsum(count) - count, count)
-    return at[order[left[suffix] + within]], suffix
+    found = np.repeat(np.arange(len(count)), count)
+    within = np.arange(len(found)) - np.repeat(np.cumsum(count) - count, count)
+    return at[order[left[found] + within]], wanted[found]
 
 
 def _flat(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
