@@ -183,6 +183,8 @@ def test_url_verdicts(spark):
         "http://a.net/freedom/bonusline": ("a.net", "/freedom/bonusline", None, "allow"), "no address": ("", "", None, "allow"), None: ("", "", None, "allow")}
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     assert [tuple(r)[1:] for r in sorted(url_filter.judge_urls(pages).collect())] == list(urls.values())
+    own = url_filter.judge_urls(pages, rules=(), strict=("free",), soft=("a", "net", "bonus"), soft_hits=3).collect()
+    assert {r.page_id for r in own if r.verdict == "block"} == {4, 5}
 
 
 def test_token_counts_share_prefixes(docs, empty):
@@ -221,6 +223,8 @@ def test_toxicity_on_held_out_documents(spark, empty):
     labels = spark.createDataFrame([(i, int(i % 3 > 0), int(i % 4 == 0)) for i in range(200)] + [(None, 1, 1), (3, None, 1)], "doc_id long, quality int, toxic int")
     found = {r.row.doc_id: r.result.toxic >= 0.5 for r in toxicity.score_toxicity(docs, labels).collect()}
     assert sum(found[i] == (i % 4 == 0) for i in range(200, 400)) >= 195
+    once, again = ({r.row.doc_id: r.result.toxic for r in toxicity.score_toxicity(docs.repartition(n), labels).collect()} for n in (1, 7))
+    assert once == again
     assert toxicity.score_toxicity(empty, labels).collect() == []
     assert not any(r.result.toxic >= 0.5 for r in toxicity.score_toxicity(docs, labels.limit(0)).collect())
 

@@ -119,13 +119,16 @@ def train(docs: DataFrame, labels: DataFrame, categories: dict[str, str], max_la
         surplus = F.col(name) - F.col("n") * ((totals[name] or 0) / max(1, totals["n"]))
         chosen |= {r[0] for r in counts.orderBy((surplus * surplus / F.col("n")).desc(), "feature").limit(FEATURES).select("feature").collect()}
     features = np.array(sorted(chosen), dtype=np.int64)
-    rows = labelled.select(F.array(*[f"row.{n}" for n in names]), F.array_intersect("result.features", F.lit(features.tolist()))).collect() if len(features) else []
+    # In one order, however the table is partitioned, so that the same rows always give the same folds and models.
+    place = F.xxhash64("row.doc_id", "row.text")
+    rows = labelled.select(place, F.array(*[f"row.{n}" for n in names]), F.array_intersect("result.features", F.lit(features.tolist()))).collect() if len(features) else []
+    rows.sort(key=lambda r: (r[0], r[1]))
     if not rows:
         return features, [np.append(np.zeros(len(features) + k), -30.0) for k in range(len(names))]
     x = np.zeros((len(rows), len(features)))
-    for i, (_, present) in enumerate(rows):
+    for i, (_, _, present) in enumerate(rows):
         x[i, np.searchsorted(features, present)] = 1
-    return features, fit_chain(x, np.array([r[0] for r in rows]))
+    return features, fit_chain(x, np.array([r[1] for r in rows]))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, categories: dict[str, str] | None = None) -> DataFrame:

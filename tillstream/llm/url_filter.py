@@ -61,10 +61,12 @@ def vocabulary_verdict(url: Column, strict: tuple[str, ...] = STRICT, soft: tupl
     return F.pandas_udf(judge, "string")(url)
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, strict: tuple[str, ...] = STRICT, soft: tuple[str, ...] = SOFT,
+               soft_hits: int = SOFT_HITS) -> DataFrame:
     """(page_id, host, path, rule, verdict) for every row of ``pages`` (page_id, url).
 
-    The longest rule that fits decides; without one, ``rule`` is null and the vocabulary decides.  A null or
+    The longest rule that fits decides; without one, ``rule`` is null and the vocabulary decides: one term of
+    ``strict`` blocks, as do ``soft_hits`` different ones of ``soft``.  Terms are in lower case.  A null or
     malformed address has neither host nor path and is judged by its terms alone (none: allowed).
     Repeated rows are judged each; an empty table gives an empty result.
     """
@@ -73,6 +75,6 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     fits = F.coalesce(*[
         F.when(((F.col("host") == h) | F.col("host").endswith("." + h)) & F.col("path").startswith(p), F.struct(F.lit(h + p).alias("rule"), F.lit(v).alias("verdict")))
         for h, p, v in sorted(rules, key=lambda r: (-len(r[0] + r[1]), -len(r[0]), r))
-    ])
-    return parts.withColumn("fit", fits).withColumn("terms", vocabulary_verdict(F.col("url"))).select(
+    ], F.lit(None).cast("struct<rule:string,verdict:string>"))
+    return parts.withColumn("fit", fits).withColumn("terms", vocabulary_verdict(F.col("url"), strict, soft, soft_hits)).select(
         "page_id", "host", "path", "fit.rule", F.coalesce("fit.verdict", "terms").alias("verdict"))
