@@ -37,6 +37,11 @@ def test_replayed_lines_with_trailing_text_are_not_parsed(spark, tmp_path):
     assert {r.seq: r.parsed for r in lines.collect()} == {0: True, 1: False}
 
 
+def test_a_line_that_breaks_off_has_no_device(spark, tmp_path):
+    lines = archive.replayed_lines(spark, topic(spark, ['{"common":{"mid":"m"},"displays":[{"item"']), str(tmp_path / "lines"))
+    assert [(r.mid, r.parsed) for r in lines.select("mid", "parsed").collect()] == [(None, False)]
+
+
 def test_a_refund_payment_takes_the_line_that_was_paid_back(spark):
     def line(i, status, amount):
         return {"id": i, "order_id": 1, "sku_id": 5, "user_id": 9, "refund_num": 1, "refund_amount": amount, "refund_status": status}

@@ -47,6 +47,12 @@ def test_messages_with_line_breaks_replay_unchanged(spark, tmp_path):
         (i + 1, i, v, mid) for i, (v, mid) in enumerate(zip(values, ("m1", None, "m2", None)))]
 
 
+def test_copies_of_a_message_become_one_line(spark, tmp_path):
+    messages = spark.createDataFrame([(i % 20, f'{{"common": {{"mid": "m{i % 20}"}}}}') for i in range(60)], "seq long, value string")
+    lines = archive.replayed_lines(spark, messages, str(tmp_path / "lines")).orderBy("line_no").collect()
+    assert [(r.line_no, r.seq, r.mid) for r in lines] == [(i + 1, i, f"m{i}") for i in range(20)]
+
+
 def test_a_late_event_rewrites_one_day(spark, tmp_path):
     path, schema = str(tmp_path / "days"), "cur_date date, ch string, users long"
     first, second = dt.date(2026, 3, 2), dt.date(2026, 3, 3)

@@ -17,6 +17,7 @@ from tillstream.functions.text import is_one_object
 from tillstream.functions.times import event_ms, utc_date
 from tillstream.operators.state import rank_by
 from tillstream.sources.applog import LOG_SCHEMA
+from tillstream.sources.topics import once_per_seq
 
 ERROR_BUCKET = "error_bucket"
 ARCHIVE_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("value", T.StringType()),
@@ -87,8 +88,9 @@ def _as_sent(line: Column) -> Column:
 
 def write_jsonl(messages: DataFrame, path: str) -> None:
     """One line per message in ``seq`` order: files hold consecutive ``seq``
-    ranges, and part numbers follow the ranges."""
-    (messages.where(F.col("value").isNotNull()).repartitionByRange("seq").sortWithinPartitions("seq")
+    ranges, and part numbers follow the ranges.  Copies of a message fall into
+    the same range and are dropped there, so texts are shuffled once."""
+    (once_per_seq(messages.where(F.col("value").isNotNull()).repartitionByRange("seq")).sortWithinPartitions("seq")
      .select(_one_line(F.col("value")).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path))
 
 
@@ -105,22 +107,20 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     splits = lines.groupBy("f", "b").agg(F.count(F.lit(1)).alias("n"), F.min("m").alias("m0"))
     earlier = Window.orderBy("f", "b").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select("f", "b", "m0", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-    j = lines.join(splits, ["f", "b"])
+    j = lines.join(F.broadcast(splits), ["f", "b"])  # one row per split of a file
     return j.select((F.col("before") + F.col("m") - F.col("m0") + 1).cast("bigint").alias("line_no"), "value")
 
 
 def replayed_lines(spark: SparkSession, messages: DataFrame, path: str) -> DataFrame:
     """Write messages as a JSON-lines file, read it back line by line with the
-    event schema and pair each line with the message it came from."""
+    event schema and pair each line with the message it came from.  A message may be there several times."""
     write_jsonl(messages, path)
     lines = read_jsonl_lines(spark, path)
-    ranked = rank_by(messages.where(F.col("value").isNotNull()).select("seq"), "seq", out_col="line_no")
-    parsed = lines.select("line_no", F.from_json("value", LOG_SCHEMA).alias("j"),
-                          is_one_object(F.col("value")).alias("obj"), "value")
-    out = parsed.join(ranked, "line_no")
-    return out.select("line_no", "seq", F.col("j.common.mid").alias("mid"),
-                      F.coalesce(F.col("obj") & F.col("j.common").isNotNull(), F.lit(False)).alias("parsed"),
-                      "value")
+    ranked = rank_by(once_per_seq(messages.where(F.col("value").isNotNull()).select("seq")), "seq", out_col="line_no")
+    out = lines.join(ranked, "line_no").select("line_no", "seq", "value", F.from_json("value", LOG_SCHEMA).alias("j"),
+                                               is_one_object(F.col("value")).alias("obj"))
+    parsed = F.coalesce(F.col("obj") & F.col("j.common").isNotNull(), F.lit(False))
+    return out.select("line_no", "seq", F.when(parsed, F.col("j.common.mid")).alias("mid"), parsed.alias("parsed"), "value")
 
 
 RAW_IMAGES = T.StructType([

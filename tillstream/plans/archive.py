@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstream.operators import archive as A
 from tillstream.session import run_dir, use_utc
@@ -44,13 +45,16 @@ def hash_bucketed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_log_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed messages written as a JSON-lines file, read back and republished line by line."""
+    """Landed messages written as a JSON-lines file, read back and republished line by line.
+
+    What a line was found to hold is kept beside its message, so the file is read only once.
+    """
+    use_utc(spark)
     folder = run_dir(spark, "replay")
-    lines = A.replayed_lines(spark, _messages(spark, data_dir), f"{folder}/file")
-    lines.select(F.col("seq").cast("string").alias("key"), "value").write.mode("overwrite").parquet(
-        f"{folder}/topic")
-    published = spark.read.schema(TOPIC_SCHEMA).parquet(f"{folder}/topic").select(F.col("key").cast("bigint").alias("seq"))
-    return lines.join(published, "seq", "left_semi").select("line_no", "seq", "mid", "parsed")
+    lines = A.replayed_lines(spark, read_topic(spark, data_dir, "app_log").select("seq", "value"), f"{folder}/file")
+    lines.select(F.col("seq").cast("string").alias("key"), "value", "line_no", "mid", "parsed").write.mode("overwrite").parquet(f"{folder}/topic")
+    published = spark.read.schema(T.StructType([*TOPIC_SCHEMA.fields, *lines.select("line_no", "mid", "parsed").schema.fields])).parquet(f"{folder}/topic")
+    return published.select("line_no", F.col("key").cast("bigint").alias("seq"), "mid", "parsed")
 
 
 def cdc_snapshot_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
