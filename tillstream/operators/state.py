@@ -71,3 +71,12 @@ def rank_by(df: DataFrame, order_col: str = "seq", block: int = 100_000, out_col
     inside = rows.withColumn("_pos", F.row_number().over(Window.partitionBy("_blk").orderBy(order_col)))
     return inside.join(prefix, "_blk").withColumn(out_col, (F.col("_before") + F.col("_pos")).cast("bigint")).drop(
         "_blk", "_before", "_pos")
+
+
+def in_order(df: DataFrame, key: str, order_col: str = "seq") -> DataFrame:
+    """Rows dealt over the cluster by ``key``, those of each key in order, for a step that takes long for each row.
+
+    The number of partitions is given, as adaptive execution goes by size and would leave small rows to a few tasks.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(partitions, key).sortWithinPartitions(key, order_col)

@@ -7,7 +7,9 @@ Amount sums are exact decimals; a null amount counts as 0.
 
 from __future__ import annotations
 
-import numpy as np
+from bisect import bisect_left
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.window import Window
 
 from tillstream.functions.times import utc_date, window_columns, window_start_ms
 from tillstream.operators.dims import category_hierarchy, dim_rows
+from tillstream.operators.state import in_order
 from tillstream.sources.cdc import table_changes
 from tillstream.sources.topics import once_per_seq
 
@@ -115,22 +118,27 @@ HOLD_SCHEMA = T.StructType([
 
 
 def _hold_versions(delay_ms: int):
-    def holds(versions: pd.DataFrame) -> pd.DataFrame:
-        """The holds of one line.
+    def holds(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """The holds of all lines; versions come by line and ``seq``.
 
-        All versions up to the end of a hold are in it or in an earlier one, so in order of time each hold is
-        the stretch from the end of the last one to its own; the first version by ``seq`` after that opens the next.
+        A version opens a hold only when it is beyond the end of all earlier ones, so the ends of a line's holds
+        rise and the first that is late enough takes the version.
         """
-        versions = versions.sort_values(["ts_ms", "seq"]).reset_index(drop=True)
-        ts, seq = versions["ts_ms"].to_numpy(), versions["seq"].to_numpy()
-        place = pd.Series(range(len(seq)), index=seq)
-        opening = ts[place[np.minimum.accumulate(seq[::-1])[::-1]].to_numpy()]
-        starts, newest, start = [], [], 0
-        while start < len(ts):
-            starts.append(opening[start])
-            start = int(np.searchsorted(ts, opening[start] + delay_ms, side="right"))
-            newest.append(start - 1)
-        return versions.iloc[newest].assign(hold_start_ms=starts)[HOLD_SCHEMA.names]
+        line, ends, newest = None, [], []
+        for versions in batches:
+            done = []
+            for id, seq, ts, amount in zip(*(versions[c] for c in ("id", "seq", "ts_ms", "split_total_amount"))):
+                if id != line:
+                    done += newest
+                    line, ends, newest = id, [], []
+                at = bisect_left(ends, ts)
+                if at == len(ends):
+                    ends.append(ts + delay_ms)
+                    newest.append((id, ts, seq, ts, amount))
+                elif ts >= newest[at][3]:
+                    newest[at] = (id, newest[at][1], seq, ts, amount)
+            yield pd.DataFrame(done, columns=["id", "hold_start_ms", "seq", "ts_ms", "split_total_amount"])
+        yield pd.DataFrame(newest, columns=["id", "hold_start_ms", "seq", "ts_ms", "split_total_amount"])
     return holds
 
 
@@ -138,11 +146,12 @@ def latest_after_delay(cdc: DataFrame, delay_ms: int = 5_000) -> DataFrame:
     """Per order line, hold versions for ``delay_ms`` from the first one and emit
     only the newest; the next version outside opens a new hold.
 
-    Each line's versions (a handful) are one pandas group, hash-partitioned
-    by line id across the cluster.
+    Lines are dealt over the cluster by id and pass through Python in order,
+    many in one batch, as most have only a handful of versions.
     """
     v = line_versions(cdc).where(F.col("id").isNotNull() & F.col("ts_ms").isNotNull())
-    return v.groupBy("id").applyInPandas(_hold_versions(delay_ms), HOLD_SCHEMA)
+    return in_order(v, "id").select(
+        "id", "seq", "ts_ms", "split_total_amount").mapInPandas(_hold_versions(delay_ms), HOLD_SCHEMA)
 
 
 def top_skus_per_day(detail: DataFrame, merged: DataFrame, k: int = 10) -> DataFrame:
