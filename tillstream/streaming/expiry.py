@@ -13,12 +13,16 @@ device's state in arrival order, and those behind the watermark are marked late.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterator
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.times import MS_PER_DAY
 from tillstream.operators.logs import PAGE_COLUMNS
+from tillstream.operators.state import in_order
 from tillstream.sources.applog import flat_log
 from tillstream.streaming.batches import BatchTables
 from tillstream.streaming.traffic import _global_before, _late_flags
@@ -28,33 +32,37 @@ OUTPUT_SCHEMA = ("seq long, mid string, ts long, visit_date date, is_new_sent st
 STATE_SCHEMA = "first_day long, first_written long, last_day long, last_written long"
 STATE_COLUMNS = ["first_day", "first_written", "last_day", "last_written"]
 
+EPOCH = dt.date(1970, 1, 1)
 FIRST_VISIT_TTL_MS = 10_000
 DAILY_VISITOR_TTL_MS = MS_PER_DAY
 JOIN_STATE_TTL_MS = 1_805_000  # cancellation join state: 30 minutes 5 seconds
 
 
 def _expiring_state(first_ttl_ms: int, daily_ttl_ms: int):
-    def step(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("seq", kind="stable")
-        first_day, first_written, last_day, last_written = [
-            None if pd.isna(v) else int(v) for v in rows[STATE_COLUMNS].iloc[0]]
-        out = []
-        for r in rows.itertuples(index=False):
-            day = int(r.ts // MS_PER_DAY)
-            expired = first_written is not None and r.ts - first_written > first_ttl_ms
-            if first_day is None or expired:
-                first_day = day if r.is_new == "1" else day - 1
-                first_written = r.ts
-            if last_written is not None and r.ts - last_written > daily_ttl_ms:
-                last_day = None
-            uv = last_day is None or day > last_day
-            if uv:
-                last_day, last_written = day, r.ts
-            repaired = "0" if (r.is_new == "1" and day != first_day) else r.is_new
-            out.append((r.seq, r.mid, r.ts, pd.Timestamp(day * MS_PER_DAY, unit="ms").date(), r.is_new, repaired,
-                        uv, bool(expired), r.late, first_day, first_written, last_day, last_written))
-        return pd.DataFrame(out, columns=["seq", "mid", "ts", "visit_date", "is_new_sent", "is_new", "uv",
-                                          "first_visit_expired", "late", *STATE_COLUMNS])
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Flag the rows, which come by device and ``seq``; the state of a device begins with what its first row brings."""
+        device = object()
+        for rows in batches:
+            out = []
+            for r in rows.itertuples(index=False):
+                if r.mid != device:
+                    device = r.mid
+                    first_day, first_written, last_day, last_written = [None if pd.isna(v) else int(v) for v in r[-4:]]
+                day = int(r.ts // MS_PER_DAY)
+                expired = first_written is not None and r.ts - first_written > first_ttl_ms
+                if first_day is None or expired:
+                    first_day = day if r.is_new == "1" else day - 1
+                    first_written = r.ts
+                if last_written is not None and r.ts - last_written > daily_ttl_ms:
+                    last_day = None
+                uv = last_day is None or day > last_day
+                if uv:
+                    last_day, last_written = day, r.ts
+                repaired = "0" if (r.is_new == "1" and day != first_day) else r.is_new
+                out.append((r.seq, r.mid, r.ts, EPOCH + dt.timedelta(days=day), r.is_new, repaired,
+                            uv, bool(expired), r.late, first_day, first_written, last_day, last_written))
+            yield pd.DataFrame(out, columns=["seq", "mid", "ts", "visit_date", "is_new_sent", "is_new", "uv",
+                                             "first_visit_expired", "late", *STATE_COLUMNS])
     return step
 
 
@@ -71,8 +79,9 @@ def expiry_batch(batch: DataFrame, batch_id: int, tables: BatchTables, first_ttl
                             > prev_max - delay_ms)
     rows = _late_flags(pages, prev_max, 1, delay_ms)
     rows = rows.join(state, rows["mid"].eqNullSafe(state["_smid"]), "left").drop("_smid")
-    rows = rows.groupBy("mid").applyInPandas(_expiring_state(first_ttl_ms, daily_ttl_ms),
-                                             f"{OUTPUT_SCHEMA}, {STATE_SCHEMA}").persist()
+    rows = in_order(rows, "mid").select(
+        "seq", "mid", "ts", "is_new", "late", *STATE_COLUMNS).mapInPandas(
+        _expiring_state(first_ttl_ms, daily_ttl_ms), f"{OUTPUT_SCHEMA}, {STATE_SCHEMA}").persist()
     tables.write("flags", rows.drop(*STATE_COLUMNS), batch_id)
     tables.write("devices", rows.groupBy("mid").agg(F.max_by(F.struct(*STATE_COLUMNS), "seq").alias("s")).select(
         "mid", "s.*"), batch_id)
