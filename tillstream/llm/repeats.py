@@ -85,8 +85,10 @@ def _settle(t: dict[str, np.ndarray], final: bool) -> dict[str, np.ndarray]:
     these keeps asking, for the other batches.
     """
     order = np.lexsort((t["doc"], t["run"], t["sample"]))
-    t = {c: v[order] for c, v in t.items()}
+    for c in t:  # one by one, so that only one column is there twice
+        t[c] = t[c][order]
     n = len(order)
+    del order
     new_sample = np.ones(n, dtype=bool)
     new_sample[1:] = t["sample"][1:] != t["sample"][:-1]
     new_run = new_sample.copy()
@@ -131,7 +133,7 @@ def marked_runs(docs: DataFrame, unit: str, length: int, half: int) -> DataFrame
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, key = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc", "row_key"))
-            found = []
+            found = [[] for _ in _COLUMNS]
             if marked:
                 row, begin, many = _apart(batch.column("marks"))
             for at, data, bounds in texts.pieces(_texts(batch)):
@@ -145,15 +147,21 @@ def marked_runs(docs: DataFrame, unit: str, length: int, half: int) -> DataFrame
                     asked = np.zeros(len(codes), dtype=bool)
                     asked[_spread(first[row[here] - at] + begin[here], many[here])] = True
                 text, start, n, code, run = _runs(codes, first, length, half, asked)
-                found.append((code, run, doc[at + text], key[at + text], start, n, np.zeros(len(n))))
-            if not found:
+                run_columns = (code, run, doc[at + text], key[at + text], start, n, np.zeros(len(n), dtype=np.int8))
+                for parts, kind, column in zip(found, _TYPES, run_columns):
+                    parts.append(column.astype(kind, copy=False))
+            if not found[0]:
                 continue
-            table = _settle({c: np.concatenate(v).astype(t) for c, t, v in zip(_COLUMNS, _TYPES, zip(*found))}, final=False)
+            table = {}
+            for c in reversed(_COLUMNS):  # parts are let go as soon as they are joined
+                table[c] = np.concatenate(found.pop())
+            table = _settle(table, final=False)
             asks = table.pop("asks")
             # Marks travel with the rows of their document, questions by their sample.
             bucket = np.where(asks, table["sample"], table["row_key"]).view(np.uint64) % np.uint64(buckets)
             order = np.lexsort((table["start"], table["row_key"], ~asks, bucket))
-            bucket, table, asks = bucket[order], {c: v[order] for c, v in table.items()}, asks[order]
+            bucket, asks = bucket[order], asks[order]
+            table = {c: table.pop(c)[order] for c in _COLUMNS}
             head = np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets)))
             ends = pa.array(np.append(head, len(bucket)).astype(np.int32))
             lists = [pa.ListArray.from_arrays(ends, pa.array(v)) for v in (*table.values(), asks.astype(np.int8))]
