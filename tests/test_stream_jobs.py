@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_as_sql, data_dir, normalized_rows
-from tillstream.streaming import batches, jobs, logtopics, reference_sql
+from tillstream.streaming import batches, jobs, logtopics, reference_sql, replay
 from tillstream.streaming.batches import BatchTables
 from tillstream.streaming.replay import stretches
 
@@ -38,3 +38,21 @@ def test_state_sums_equal_the_whole_history(spark, tmp_path, monkeypatch):
         state = {r.k: r.v for r in tables.state("counts", number, "k string, v long", fold).collect()}
         assert state == ({"a": number, "b": sum(range(number))} if number else {})
         tables.write("counts", spark.createDataFrame([("a", 1), ("b", number)], "k string, v long"), number)
+
+
+def test_a_stretch_that_lies_in_one_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(replay, "ROW_GROUP_BYTES", 100_000)
+    # Made-up messages, one file for each quarter of the log.
+    text = F.concat(*[F.sha2(F.concat("id", F.lit(f":{i}")), 256) for i in range(8)])
+    spark.range(0, 8_000, 1, 4).select(
+        F.col("id").alias("seq"), F.lit(0).alias("partition"), F.timestamp_seconds("id").alias("arrival"), F.lit("k").alias("msg_key"), text.alias("value")
+    ).write.parquet(str(tmp_path / "app_log.parquet"))
+    most = []
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300k")
+    try:
+        replay.replayed(spark, str(tmp_path), "app_log", lambda batch, number, tables: most.append(
+            batch.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(most) == 4 and max(most) <= 1_000

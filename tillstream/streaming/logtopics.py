@@ -53,7 +53,7 @@ def log_topic(tables: BatchTables, output: str) -> Topic:
 
 def log_topics_batch(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
     """One micro-batch of raw app-log messages."""
-    batch = tables.first_arrivals(batch, batch_id).persist()
+    batch = tables.first_arrivals(batch, batch_id)
     logs = flat_log(batch).persist()
     state = _key_state(tables, "devices", batch_id, "mid").withColumnRenamed("mid", "_smid")
     firsts = device_first_dates(logs.select("seq", "mid", "is_new", "ts"), state).persist()
@@ -62,8 +62,8 @@ def log_topics_batch(batch: DataFrame, batch_id: int, tables: BatchTables) -> No
     for output, messages in split_events(repaired, dirty_messages(batch).dropDuplicates(["seq"])).items():
         log_topic(tables, output).publish(messages, f"{batch_id:010d}", "mid")
     tables.write("devices", firsts.select(F.col("_kmid").alias("mid"), "first_date", F.lit(None).cast("date").alias("last_date")), batch_id)
-    for table in (firsts, logs, batch):
-        table.unpersist()
+    firsts.unpersist()
+    logs.unpersist()
 
 
 def log_topics_result(tables: BatchTables) -> DataFrame:

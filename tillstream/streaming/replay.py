@@ -20,6 +20,9 @@ from tillstream.streaming.batches import BatchTables
 
 TOPIC_SCHEMA = "seq bigint, partition int, arrival timestamp, msg_key string, value string"
 
+#: Row groups of the source files.  A task reads whole ones, and most of a stretch may lie in a few files.
+ROW_GROUP_BYTES = 4 << 20
+
 Handler = Callable[[DataFrame, int, BatchTables], None]
 
 
@@ -55,6 +58,6 @@ def replayed(spark: SparkSession, data_dir: str, topics: str | tuple[str, ...],
     for landed in zip_longest(*(stretches(spark, data_dir, topic, parts) for topic in topics)):
         for path, stretch in zip(sources.values(), landed):
             if stretch is not None:
-                stretch.write.mode("append").parquet(path)
+                stretch.write.mode("append").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
         tables = follow(spark, sources, handler, work)
     return tables
