@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_as_sql, data_dir, normalized_rows
-from tillstream.streaming import batches, jobs, logtopics, reference_sql, replay
+from tillstream.sources.cdc import parse_changes, row_changes
+from tillstream.streaming import batches, jobs, logtopics, orders, reference_sql, replay
 from tillstream.streaming.batches import BatchTables
 from tillstream.streaming.replay import stretches
 
@@ -56,3 +60,37 @@ def test_a_stretch_that_lies_in_one_file_is_read_by_many_tasks(spark, tmp_path,
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len(most) == 4 and max(most) <= 1_000
+
+
+def _change(seq: int, table: str, ts_ms: int, op: str = "c", **row: str) -> tuple:
+    """A made-up change message."""
+    image = {"before" if op == "d" else "after": row}
+    return seq, dt.datetime(2026, 1, 1), json.dumps({"source": {"db": "shop", "table": table}, "op": op, "ts_ms": ts_ms, **image})
+
+
+def _changes(spark, *rows: tuple):
+    return spark.createDataFrame(rows, "seq long, arrival timestamp, value string")
+
+
+LINE = {"id": "7", "order_id": "1", "sku_num": "2", "order_price": "5.00"}
+
+
+def test_all_that_belongs_to_an_order_line_is_one_row_of_state(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path))
+    activity = _change(0, "order_detail_activity", 1_000, order_detail_id="7", activity_id="a", activity_rule_id="r")
+    line = _change(1, "order_detail", 1_000, **LINE, split_total_amount="10.00")
+    coupon = _change(2, "order_detail_coupon", 1_000, order_detail_id="7", coupon_id="c")
+    orders.order_detail_batch(_changes(spark, activity, line, line, coupon), 0, tables)
+    assert tables.all("sides").count() == 1 and orders.order_detail_result(tables).count() == 0
+    orders.order_detail_batch(_changes(spark, _change(3, "order_info", 2_000, id="1", user_id="u", province_id="p")), 1, tables)
+    found = orders.order_detail_result(tables).collect()
+    assert [(r.id, r.user_id, r.province_id, r.activity_id, r.coupon_id, str(r.split_total_amount), r.ts_ms) for r in found] == [("7", "u", "p", "a", "c", "10.00", 1_000)]
+    orders.order_detail_batch(_changes(spark, _change(4, "order_detail_coupon", 3_000, "d", order_detail_id="7", coupon_id="c")), 2, tables)
+    assert [(r.activity_id, r.coupon_id) for r in orders.order_detail_result(tables).collect()] == [("a", None)]
+    orders.order_detail_batch(_changes(spark, _change(5, "order_detail", 4_000, "d", **LINE)), 3, tables)
+    assert orders.order_detail_result(tables).count() == 0
+
+
+def test_filters_on_changes_parse_no_message_again(spark):
+    changes = row_changes(parse_changes(_changes(spark, _change(0, "order_info", 1_000, id="1")))).where("source_table = 'order_info'").select("seq", "after")
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1

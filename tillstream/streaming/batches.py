@@ -48,12 +48,14 @@ class BatchTables:
             return self.spark.createDataFrame([], schema + ", batch_id bigint")
         return self.all(name).where(F.col("batch_id") < batch_id)
 
-    def state(self, name: str, batch_id: int, schema: str, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def state(self, name: str, batch_id: int, schema: str, fold: Callable[[DataFrame], DataFrame], current: bool = False) -> DataFrame:
         """What all batches before ``batch_id`` add up to under ``fold``, which keeps the columns (``batch_id`` included).
 
+        With ``current``, the rows that the batch itself has written are added.
+
         After every few batches the sum is written, so a batch reads that and what came since, not all history.
         """
-        rows = self.before(name, batch_id, schema)
+        rows = self.before(name, batch_id + current, schema)
         start = batch_id - batch_id % SUM_EVERY
         if start:
             path = self.path(f"sums/{name}/before={start}")
@@ -76,7 +78,7 @@ class BatchTables:
             seen = self.before("seen" + log, batch_id, "seq bigint").where(F.col("seq").between(*ends)).select("seq")
             fresh = batch.join(seen, "seq", "left_anti")
         self.write("seen" + log, fresh.select("seq").distinct(), batch_id)
-        self.write("reached" + log, self.spark.createDataFrame([(ends[1],)], "seq bigint"), batch_id)
+        self.write("reached" + log, self.spark.range(1).select(F.lit(ends[1]).cast("bigint").alias("seq")), batch_id)
         return fresh
 
     def all(self, name: str) -> DataFrame:

@@ -15,11 +15,13 @@ from tillstream.sources.cdc import image, parse_changes, row_changes, status_tra
 from tillstream.sources.topic_store import Topic
 from tillstream.sources.topics import once_per_seq
 from tillstream.streaming.batches import BatchTables
-from tillstream.streaming.orders import CHANGE_SCHEMA, SIDE_KEYS, _side_key
+from tillstream.streaming.orders import SIDE_KEYS, _side_key
 
 OPEN_MS = 1_805_000
 #: Capture times may go back a little along the log, so state is kept somewhat longer.
 SLACK_MS = 60_000
+CHANGE_SCHEMA = ("seq bigint, arrival timestamp, value string, is_object boolean, db string, source_table string, "
+                 "op string, before map<string,string>, after map<string,string>, ts_ms bigint")
 CANCEL_SCHEMA = "cancel_seq bigint, order_id string, operate_time string, cancel_ts bigint"
 
 

@@ -1,13 +1,14 @@
 """Streaming order-detail upserts.
 
-Each join side (order lines, orders, line activities, line coupons) is kept
-as a keyed change table: every micro-batch adds, under its batch id, the last
-change of each key it touched (deletes included).  The lines a batch touches
-(their own changes, their order's, their activity's or coupon's) are
-re-joined from the folded sides and upserted into the result with a
-tombstone where a line no longer exists.  Replaying a batch rewrites its own
-partitions, so the final table is the same after any stop and restart, and
-whatever the arrival order of the sides.
+The join sides are kept as one keyed table: under the id of an order line the
+last versions of the line, its activity and its coupon, and under the id of an
+order that of the order (deletes included).  Every micro-batch adds, under its
+batch id, what it changes there.  The lines a batch touches (by their own
+change, their order's, their activity's or coupon's) are joined to their order
+again and upserted into the result, with a tombstone where a line no longer
+exists.  Replaying a batch rewrites its own partitions, so the final table is
+the same after any stop and restart, and whatever the arrival order of the
+sides.
 """
 
 from __future__ import annotations
@@ -15,15 +16,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.operators.facts import ORDER_FACT_COLUMNS, order_detail
+from tillstream.operators.facts import ORDER_DETAIL_FIELDS, ORDER_FACT_COLUMNS, order_fact
 from tillstream.sources.cdc import image, parse_changes, row_changes
-from tillstream.sources.topics import once_per_seq
 from tillstream.streaming.batches import BatchTables
 
 SIDE_KEYS = {"order_detail": "id", "order_info": "id", "order_detail_activity": "order_detail_id",
              "order_detail_coupon": "order_detail_id"}
-CHANGE_SCHEMA = ("seq bigint, arrival timestamp, value string, is_object boolean, db string, source_table string, "
-                 "op string, before map<string,string>, after map<string,string>, ts_ms bigint")
+SIDE_FIELDS = {"order_detail": ORDER_DETAIL_FIELDS, "order_info": ("user_id", "province_id"),
+               "order_detail_activity": ("activity_id", "activity_rule_id"), "order_detail_coupon": ("coupon_id",)}
+SIDES_SCHEMA = "is_order boolean, key string, " + ", ".join(
+    f"{table} struct<seq:bigint,gone:boolean,ts_ms:bigint,{','.join(f'{c}:string' for c in fields)}>" for table, fields in SIDE_FIELDS.items())
 
 
 def _side_key() -> F.Column:
@@ -34,43 +36,34 @@ def _side_key() -> F.Column:
     return out
 
 
-def _last_per_key(changes: DataFrame) -> DataFrame:
-    """Last change of each (table, key) in these changes, deletes kept."""
-    keyed = changes.withColumn("_k", _side_key()).where(F.col("_k").isNotNull())
-    last = keyed.groupBy("source_table", "_k").agg(F.max_by(F.struct(*changes.columns), "seq").alias("c"))
-    return last.select("c.*")
+def _versions(changes: DataFrame) -> DataFrame:
+    """Each change as a version of its side, under the id of its line or order."""
+    def version(table: str) -> F.Column:
+        fields = [F.col("after")[c].alias(c) for c in SIDE_FIELDS[table]]
+        return F.when(F.col("source_table") == table, F.struct("seq", (F.col("op") == "d").alias("gone"), "ts_ms", *fields)).alias(table)
+
+    rows = changes.where(F.col("source_table").isin(*SIDE_KEYS))
+    return rows.select((F.col("source_table") == "order_info").alias("is_order"), _side_key().alias("key"), *map(version, SIDE_KEYS)).where(F.col("key").isNotNull())
+
+
+def _last_versions(versions: DataFrame) -> DataFrame:
+    """The last version of each side by ``seq``, which comes first in it; copies of a change make no difference."""
+    return versions.groupBy("is_order", "key").agg(*[F.max(c).alias(c) for c in versions.columns if c not in ("is_order", "key")])
 
 
 def order_detail_batch(batch: DataFrame, batch_id: int, tables: BatchTables) -> None:
-    cdc = once_per_seq(parse_changes(batch).drop("value").withColumn("value", F.lit(None).cast("string")))
-    mine = row_changes(cdc).where(F.col("source_table").isin(*SIDE_KEYS))
-    delta = _last_per_key(mine).persist()
-    tables.write("sides", delta, batch_id)
-    sides = tables.before("sides", batch_id + 1, CHANGE_SCHEMA).drop("batch_id")
-    state = _last_per_key(sides).persist()
-    img = image()
-    line_of = state.where(F.col("source_table") == "order_detail").select(
-        img["id"].alias("id"), img["order_id"].alias("order_id"))
-    touched_orders = delta.where(F.col("source_table") == "order_info").select(img["id"].alias("order_id"))
-    touched = (delta.where(F.col("source_table") == "order_detail").select(img["id"].alias("id"))
-               .unionByName(delta.where(F.col("source_table").isin("order_detail_activity", "order_detail_coupon"))
-                            .select(img["order_detail_id"].alias("id")))
-               .unionByName(line_of.join(touched_orders, "order_id").select("id"))).distinct()
-    orders_of_touched = line_of.join(touched, "id").select("order_id").distinct()
-    relevant = (state.where(F.col("source_table") == "order_detail").join(touched, img["id"] == touched["id"],
-                                                                          "left_semi")
-                .unionByName(state.where(F.col("source_table") == "order_info").join(
-                    orders_of_touched, img["id"] == orders_of_touched["order_id"], "left_semi"))
-                .unionByName(state.where(F.col("source_table").isin("order_detail_activity", "order_detail_coupon"))
-                             .join(touched, img["order_detail_id"] == touched["id"], "left_semi")))
-    rows = order_detail(relevant)
-    upserts = rows.withColumn("deleted", F.lit(False))
-    gone = touched.join(rows.select("id"), "id", "left_anti")
-    tombstones = gone.select("id", *[F.lit(None).alias(c) for c in ORDER_FACT_COLUMNS if c != "id"]).select(
-        *[F.col(c).cast(rows.schema[c].dataType) for c in ORDER_FACT_COLUMNS]).withColumn("deleted", F.lit(True))
-    tables.write("facts", upserts.unionByName(tombstones), batch_id)
-    state.unpersist()
-    delta.unpersist()
+    tables.write("sides", _last_versions(_versions(row_changes(parse_changes(batch)))), batch_id)
+    state = tables.state("sides", batch_id, SIDES_SCHEMA, _last_versions, current=True)
+    lines = state.where(~F.col("is_order")).select(
+        F.col("key").alias("id"), F.col("order_detail.order_id").alias("order_id"), "order_detail", "order_detail_activity", "order_detail_coupon",
+        F.col("batch_id").alias("line_batch"))
+    heads = state.where("is_order").select(F.col("key").alias("order_id"), "order_info", F.col("batch_id").alias("order_batch"))
+    touched = lines.join(heads, "order_id", "left").where((F.col("line_batch") == batch_id) | (F.col("order_batch") == batch_id))
+
+    live = F.coalesce(~F.col("order_detail.gone") & ~F.col("order_info.gone"), F.lit(False))
+    values = [F.when(live & ~F.col(table)["gone"], F.col(table)[c]).alias(c) for table, fields in SIDE_FIELDS.items() for c in fields]
+    rows = touched.select("id", *values, F.when(live, F.col("order_detail.ts_ms")).alias("ts_ms"), (~live).alias("deleted"))
+    tables.write("facts", order_fact(rows, "deleted"), batch_id)
 
 
 def order_detail_result(tables: BatchTables) -> DataFrame:
