@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_as_sql, data_dir, normalized_rows
 from tillstream.sources.cdc import parse_changes, row_changes
-from tillstream.streaming import batches, jobs, logtopics, orders, reference_sql, replay
+from tillstream.streaming import batches, jobs, logtopics, orders, province, reference_sql, replay
 from tillstream.streaming.batches import BatchTables
 from tillstream.streaming.replay import stretches
 
@@ -94,3 +94,11 @@ def test_all_that_belongs_to_an_order_line_is_one_row_of_state(spark, tmp_path):
 def test_filters_on_changes_parse_no_message_again(spark):
     changes = row_changes(parse_changes(_changes(spark, _change(0, "order_info", 1_000, id="1")))).where("source_table = 'order_info'").select("seq", "after")
     assert changes._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+
+
+def test_province_window_takes_back_the_earlier_version_of_a_line(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path))
+    province.province_batch(_changes(
+        spark, _change(0, "order_info", 1_000, id="1", province_id="p"), _change(1, "order_detail", 1_000, **LINE, split_total_amount="10.00")), 0, tables)
+    province.province_batch(_changes(spark, _change(2, "order_detail", 2_000, "u", **LINE, split_total_amount="12.50")), 1, tables)
+    assert [(r.province_id, str(r.order_amount), r.line_count) for r in province.province_result(tables).collect()] == [("p", "12.50", 1)]

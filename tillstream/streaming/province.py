@@ -24,18 +24,12 @@ SIZE_MS = 10_000
 
 def province_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms: int = SIZE_MS) -> None:
     order_detail_batch(batch, batch_id, tables)
-    facts = tables.all("facts").where(F.col("batch_id") <= batch_id)
-    new = facts.where(F.col("batch_id") == batch_id)
-    prev = facts.where(F.col("batch_id") < batch_id).groupBy("id").agg(
-        F.max_by(F.struct("province_id", "split_total_amount", "ts_ms", "deleted"), "batch_id").alias("p"))
-    prev = prev.where(~F.col("p.deleted")).select("id", F.col("p.province_id").alias("province_id"),
-                                                  F.col("p.split_total_amount").alias("amount"),
-                                                  F.col("p.ts_ms").alias("ts_ms"))
-    minus = prev.join(new.select("id"), "id", "left_semi").select(
-        "id", "province_id", (-F.coalesce("amount", F.lit(0))).alias("amount"), "ts_ms", F.lit(-1).alias("sign"))
-    plus = new.where(~F.col("deleted")).select("id", "province_id", F.coalesce(
-        "split_total_amount", F.lit(0)).alias("amount"), "ts_ms", F.lit(1).alias("sign"))
-    signed = minus.unionByName(plus)
+    line = F.struct("batch_id", "deleted", "province_id", F.coalesce("split_total_amount", F.lit(0)).alias("amount"), "ts_ms")
+    facts = tables.all("facts").where(F.col("batch_id") <= batch_id).select("id", line.alias("line"))
+    is_new = F.col("line.batch_id") == batch_id
+    changed = facts.groupBy("id").agg(F.max(F.when(~is_new, F.col("line"))).alias("old"), F.max(F.when(is_new, F.col("line"))).alias("new")).where("new is not null")
+    versions = changed.select("id", F.explode(F.map_from_arrays(F.array(F.lit(-1), F.lit(1)), F.array("old", "new"))).alias("sign", "line"))
+    signed = versions.where(~F.col("line.deleted")).select("id", "line.province_id", (F.col("sign") * F.col("line.amount")).alias("amount"), "line.ts_ms", "sign")
     clock = tables.before("clock", batch_id, "max_et bigint").agg(F.max("max_et")).first()[0]
     late = (window_start_ms("ts_ms", size_ms) + size_ms <= F.lit(clock)) if clock is not None else F.lit(False)
     flagged = signed.withColumn("late", F.coalesce(late, F.lit(False))).persist()
@@ -44,7 +38,7 @@ def province_batch(batch: DataFrame, batch_id: int, tables: BatchTables, size_ms
     tables.write("windows", out, batch_id)
     batch_max = flagged.agg(F.max("ts_ms")).first()[0]
     new_clock = max([v for v in (clock, batch_max) if v is not None], default=None)
-    tables.write("clock", tables.spark.createDataFrame([(new_clock,)], "max_et bigint"), batch_id)
+    tables.write("clock", tables.spark.range(1).select(F.lit(new_clock).cast("bigint").alias("max_et")), batch_id)
     tables.write("late", flagged.agg(F.count_if("late").alias("late_rows"), F.count(F.lit(1)).alias("rows")),
                  batch_id)
     flagged.unpersist()
