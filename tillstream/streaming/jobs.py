@@ -55,9 +55,10 @@ def route_fact_changes_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_age_band_scores_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every active user after each two minutes, under the current categories."""
-    hierarchy, classes = category_hierarchy(merged_dims(spark, data_dir)), category_classes(spark, data_dir)
-    return profiles.latest_scores(replayed(
-        spark, data_dir, "app_log", lambda batch, batch_id, tables: profiles.score_batch(batch, batch_id, tables, hierarchy, classes), parts=3))
+    hierarchy, classes = category_hierarchy(merged_dims(spark, data_dir)).persist(), category_classes(spark, data_dir)
+    tables = replayed(spark, data_dir, "app_log", lambda batch, batch_id, tables: profiles.score_batch(batch, batch_id, tables, hierarchy, classes), parts=3)
+    hierarchy.unpersist()
+    return profiles.latest_scores(tables)
 
 
 def user_demographic_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:

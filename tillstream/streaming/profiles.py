@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 from tillstream.functions.times import window_start_ms
 from tillstream.operators import logs as L
 from tillstream.operators import profiles as PR
+from tillstream.operators.joins import bounded_broadcast
 from tillstream.sources.applog import flat_log
 from tillstream.streaming.batches import BatchTables
 
@@ -33,44 +34,67 @@ def _profiles(tables: BatchTables, batch_id: int) -> DataFrame:
 
 
 def first_copies(batch: DataFrame) -> DataFrame:
-    """``seq, uid, os, search_item, ts, record`` of the profiling records of a micro-batch; of equal ones the first."""
-    context = PR.device_search_context(L.page_rows(flat_log(batch), repair=False))
-    digest = F.md5(F.to_json(F.struct(*[c for c in PR.CONTEXT_COLUMNS if c != "seq"])))
-    return context.groupBy("ts", digest.alias("record")).agg(F.min(F.struct("seq", "uid", "os", "search_item")).alias("r")).select("ts", "record", "r.*")
+    """``seq, arrival, uid, os, search_item, ts, record`` of the profiling records of a micro-batch; of equal ones the first.
 
+    Copies of a message are equal records too, so one pass drops both.
+    """
+    context = PR.device_search_context(L.page_rows(flat_log(batch, copies=False), repair=False, also=("arrival",)), also=("arrival",))
+    values = [c for c in PR.CONTEXT_COLUMNS if c != "seq"]
+    firsts = context.groupBy(*values).agg(F.min("seq").alias("seq"), F.min_by("arrival", "seq").alias("arrival"))
+    return firsts.select("seq", "arrival", "uid", "os", "search_item", "ts", F.md5(F.to_json(F.struct(*values))).alias("record"))
 
-def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy: DataFrame, compare: DataFrame, size_ms: int = 120_000) -> None:
-    """Score the users of one micro-batch at the end of each window of ``arrival``."""
-    batch = tables.first_arrivals(batch, batch_id)
-    sent = first_copies(batch).persist()
+
+def _new_records(sent: DataFrame, batch_id: int, tables: BatchTables) -> DataFrame:
+    """Records that no earlier micro-batch held; only those from times that earlier ones reached are looked up."""
     times = sent.agg(F.min("ts"), F.max("ts")).first()
     known = tables.before("records", batch_id, RECORD_SCHEMA).where(F.col("ts").between(*times)).select("ts", "record")
-    records = sent.join(known, ["ts", "record"], "left_anti").join(batch.select("seq", "arrival").dropDuplicates(["seq"]), "seq")
-    rows = PR.with_category_phrase(records, hierarchy).select(
-        "seq", "uid", "ts", "record", window_start_ms(F.unix_millis("arrival"), size_ms).alias("w"), F.floor(F.col("seq") / BLOCK).alias("block"),
-        F.lit(1).cast("bigint").alias("pv"), F.when(F.col("os") != "", F.col("os")).alias("os"), "phrase").persist()
-
-    inside = Window.partitionBy("uid", "block").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    running = rows.select("seq", "uid", "w", "block", F.sum("pv").over(inside).alias("pv"), *[F.min(c).over(inside).alias(c) for c in ("os", "phrase")])
-    ends = running.groupBy("w", "uid").agg(F.max(F.struct("seq", "block", "pv", "os", "phrase")).alias("end")).select("w", "uid", "end.*")
-    earlier = Window.partitionBy("uid").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = rows.groupBy("uid", "block").agg(*_sum_up()).select(
-        "uid", "block", F.sum("pv").over(earlier).alias("block_pv"), *[F.min(c).over(earlier).alias(f"block_{c}") for c in ("os", "phrase")])
+    shared = known.agg(F.min("ts"), F.max("ts")).first()
+    if shared[0] is None:
+        return sent
+    both = F.col("ts").between(*shared)
+    return sent.where(~both).unionByName(sent.where(both).join(known, ["ts", "record"], "left_anti")).persist()
+
+
+def phrase_categories(hierarchy: DataFrame, compare: DataFrame) -> DataFrame:
+    """The level-1 category and interest class of each phrase that names a level-3 category: few rows, whatever was searched."""
+    names = hierarchy.select(F.col("b3name").alias("search_item")).where("search_item is not null").distinct()
+    return bounded_broadcast(PR.search_categories(names, hierarchy, compare, keys=("search_item",)).drop("matched_keyword"))
+
+
+def score_batch(batch: DataFrame, batch_id: int, tables: BatchTables, hierarchy: DataFrame, compare: DataFrame, size_ms: int = 120_000) -> None:
+    """Score the users of one micro-batch at the end of each window of ``arrival``.
+
+    Running values are needed only where a user's next record lies in another window or block.  These rows are
+    few even for a user with a large share of the log, and all that follows is worked out from them.
+    """
+    sent = first_copies(tables.first_arrivals(batch, batch_id)).persist()
+    records = _new_records(sent, batch_id, tables)
+    tables.write("records", records.select("ts", "record"), batch_id)
+    rows = PR.with_category_phrase(records.select("seq", "arrival", "uid", "os", "search_item"), hierarchy).select(
+        "seq", "uid", window_start_ms(F.unix_millis("arrival"), size_ms).alias("w"), F.floor(F.col("seq") / BLOCK).alias("block"),
+        F.when(F.col("os") != "", F.col("os")).alias("os"), "phrase")
+
+    in_block = Window.partitionBy("uid", "block").orderBy("seq")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    ends = rows.select("seq", "uid", "w", "block", F.count(F.lit(1)).over(so_far).alias("pv"), *[F.min(c).over(so_far).alias(c) for c in ("os", "phrase")],
+                       F.lead("w").over(in_block).alias("next_w")).where("next_w is null or next_w <> w").persist()
+    block_ends = F.col("next_w").isNull()
+
+    earlier = Window.partitionBy("uid").orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    running = ends.select("seq", "uid", "w", (F.col("pv") + F.coalesce(F.sum(F.when(block_ends, F.col("pv"))).over(earlier), F.lit(0))).alias("pv"),
+                          *[F.least(c, F.min(c).over(earlier)).alias(c) for c in ("os", "phrase")])
+    last = running.groupBy("uid", "w").agg(F.max(F.struct("seq", "pv", "os", "phrase")).alias("end")).select("uid", "w", "end.*")
     before = _profiles(tables, batch_id).select("uid", *[F.col(c).alias(f"before_{c}") for c in ("pv", "os", "phrase")])
-    none = F.lit(None).cast("string")
-    profile = ends.join(blocks, ["uid", "block"]).join(before, "uid", "left").select(
-        F.timestamp_millis("w").alias("window_start"), "uid", "seq",
-        (F.col("pv") + F.coalesce("block_pv", F.lit(0)) + F.coalesce("before_pv", F.lit(0))).alias("pv"),
-        F.least("os", "block_os", "before_os").alias("os"), F.least("phrase", "block_phrase", "before_phrase").alias("search_item"),
-        *[none.alias(c) for c in ("ch", "md", "ba")])
-
-    keys = ("window_start", "uid", "seq")
-    scores = PR.age_band_scores(profile, PR.search_categories(profile, hierarchy, compare, keys=keys), keys=keys)
+    profile = last.join(before, "uid", "left").select(
+        F.timestamp_millis("w").alias("window_start"), "uid", "seq", (F.col("pv") + F.coalesce("before_pv", F.lit(0))).alias("pv"),
+        F.least("os", "before_os").alias("os"), F.least("phrase", "before_phrase").alias("search_item"),
+        *[F.lit(None).cast("string").alias(c) for c in ("ch", "md", "ba")])
+
+    scores = PR.band_scores(profile.join(phrase_categories(hierarchy, compare), "search_item", "left"), keys=("window_start", "uid", "seq"))
     tables.write("scores", scores.drop("os", "ch", "md", "ba", "search_item"), batch_id)
-    tables.write("profiles", rows.groupBy("uid").agg(*_sum_up()), batch_id)
-    tables.write("records", rows.select("ts", "record"), batch_id)
-    rows.unpersist()
-    sent.unpersist()
+    tables.write("profiles", ends.where(block_ends).groupBy("uid").agg(*_sum_up()), batch_id)
+    for kept in (ends, records, sent):
+        kept.unpersist()
 
 
 def latest_scores(tables: BatchTables) -> DataFrame:
